@@ -1,0 +1,214 @@
+"""Daily pipelines: table ingestion, feed ingestion, the mart build and backfills.
+
+Each function runs Spark jobs against a ``Warehouse``. Tables of one
+database load independently and concurrently: a merge that fails leaves its
+landing table as it was and does not stop the others.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from martlake.entities import Entity, entity
+from martlake.operators.upsert import latest_per_key
+from martlake.plans.checks.model_checks import run_checks
+from martlake.plans.models import Models, dim_calendar
+from martlake.plans.reports import business as R
+from martlake.sources.http_feed import read_feed_bodies
+from martlake.sources.warehouse import MergeConflictError, Warehouse
+
+
+@dataclass(frozen=True)
+class TableLoad:
+    table_name: str
+    merge_failed: bool
+    snapshot_rows: int
+    landing_rows: int
+    error: str | None = None
+
+
+LOAD_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType(), True),
+    T.StructField("merge_failed", T.BooleanType(), True),
+    T.StructField("snapshot_rows", T.LongType(), True),
+    T.StructField("landing_rows", T.LongType(), True),
+])
+
+
+def load_table(wh: Warehouse, table: str, source: DataFrame, ds: str | _dt.date,
+               ent: Entity | None = None) -> TableLoad:
+    """Snapshot, stage, ensure the landing table and merge one source for run date ``ds``."""
+    ent = ent or entity(table)
+    wh.write_snapshot(source, table, ds)
+    stage = wh.load_stage(table, ds)
+    wh.ensure_landing(table, stage)
+    failed, error = False, None
+    try:
+        wh.upsert(table, stage, ent.keys, ent.merge_columns)
+    except MergeConflictError as exc:
+        failed, error = True, str(exc)
+    return TableLoad(
+        table,
+        failed,
+        wh.spark.read.parquet(wh.snapshot_path(table, ds)).count(),
+        wh.landing(table).count(),
+        error,
+    )
+
+
+def ingest_tables(
+    wh: Warehouse,
+    sources: Mapping[str, DataFrame],
+    ds: str | _dt.date,
+    max_parallel: int = 4,
+) -> DataFrame:
+    """Load every source for run date ``ds``: ``table_name, merge_failed, snapshot_rows, landing_rows``.
+
+    ``sources`` maps a table name (an entity's source or landing name) to its
+    full or windowed extract. Tables load concurrently on the shared cluster.
+    """
+    wh.ensure_database(wh.stage_db)
+    wh.ensure_database(wh.landing_db)
+    names = list(sources)
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(names)))) as pool:
+        loads = list(pool.map(lambda n: load_table(wh, n, sources[n], ds), names))
+    rows = [(x.table_name, x.merge_failed, x.snapshot_rows, x.landing_rows) for x in loads]
+    return wh.spark.createDataFrame(rows, LOAD_SCHEMA)
+
+
+def backfill(
+    wh: Warehouse,
+    table: str,
+    start: str | _dt.date,
+    end: str | _dt.date,
+    ent: Entity | None = None,
+) -> DataFrame:
+    """Catch a landing table up over the snapshots dated ``start``..``end``; the latest date wins per key.
+
+    Only the snapshot folders in the range are listed and read. Equal to
+    merging the days one by one when no day repeats a key.
+    """
+    ent = ent or entity(table)
+    snaps = wh.read_snapshots(table, ent.schema, start, end)
+    chosen = latest_per_key(snaps, ent.keys, "dt").drop("dt")
+    return wh.upsert(table, chosen, ent.keys, ent.merge_columns)
+
+
+# -- feeds -------------------------------------------------------------------
+
+FEED_SCHEMAS = {
+    "sellers": T.StructType([
+        T.StructField("seller_id", T.StringType(), True),
+        T.StructField("seller_zip_code_prefix", T.StringType(), True),
+        T.StructField("seller_city", T.StringType(), True),
+        T.StructField("seller_state", T.StringType(), True),
+    ]),
+    "order_payments": T.StructType([
+        T.StructField("order_id", T.StringType(), True),
+        T.StructField("payment_sequential", T.LongType(), True),
+        T.StructField("payment_type", T.StringType(), True),
+        T.StructField("payment_installments", T.LongType(), True),
+        T.StructField("payment_value", T.DecimalType(18, 2), True),
+    ]),
+}
+
+
+def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parse archived feed CSV: one header row per file, doubled quotes, quoted line breaks."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+
+def ingest_feed(
+    wh: Warehouse,
+    urls: Sequence[str],
+    feed: str,
+    ds: str | _dt.date,
+    schema: T.StructType | None = None,
+    timeout: float = 60.0,
+) -> DataFrame:
+    """Fetch a CSV feed once, archive the day's bodies, and replace the feed table from the archive.
+
+    The fetch is checkpointed before anything is written, so an HTTP error
+    fails the job with the table and the archive as they were, and later
+    steps never call the endpoint again.
+    """
+    bodies = read_feed_bodies(wh.spark, urls, timeout).checkpoint(eager=True)
+    bodies.select("body").write.mode("overwrite").text(wh.archive_path(feed, ds))
+    return load_feed_from_archive(wh, feed, ds, schema)
+
+
+def load_feed_from_archive(
+    wh: Warehouse, feed: str, ds: str | _dt.date, schema: T.StructType | None = None
+) -> DataFrame:
+    """Replace the feed table with the archived CSV of ``ds``; no request is made."""
+    rows = read_feed_csv(wh.spark, wh.archive_path(feed, ds), schema or FEED_SCHEMAS[feed])
+    return wh.replace_table(wh.feeds_db, feed, rows)
+
+
+# -- marts ---------------------------------------------------------------------
+
+REPORT_VIEWS = {
+    "v_top_customers": lambda m: R.top_customers(m["fact_orders"], m["fact_order_items"]),
+    "v_avg_orders_per_customer": lambda m: R.avg_orders_per_customer(m["fact_orders"]),
+    "v_highest_ltv_customer": lambda m: R.highest_ltv_customer(
+        m["fact_order_items"], m["fact_orders"], m["dim_customers"]),
+    "v_top_products_by_qty": lambda m: R.top_products_by_qty(m["fact_order_items"], m["dim_products"]),
+    "v_revenue_by_category": lambda m: R.revenue_by_category(m["fact_order_items"], m["dim_products"]),
+    "v_avg_delivery_by_category": lambda m: R.avg_delivery_by_category(
+        m["fact_orders"], m["fact_order_items"], m["dim_products"]),
+    "v_monthly_orders_trend": lambda m: R.monthly_orders_trend(m["fact_orders"]),
+    "v_on_time_vs_delayed": lambda m: R.on_time_vs_delayed(m["fact_orders"]),
+    "v_orders_by_region": lambda m: R.orders_by_region(m["fact_orders"], m["dim_customers"]),
+    "v_payment_methods_distribution": lambda m: R.payment_methods_distribution(m["fact_payments"]),
+    "v_revenue_by_payment_method": lambda m: R.revenue_by_payment_method(m["fact_payments"]),
+    "v_monthly_revenue_trend": lambda m: R.monthly_revenue_trend(m["fact_orders"], m["fact_order_items"]),
+    "v_top_sellers_by_order_volume": lambda m: R.top_sellers_by_item_volume(
+        m["fact_order_items"], m["dim_sellers"]),
+    "v_avg_product_review_by_category": lambda m: R.avg_review_by_category(
+        m["dim_products"], m["fact_order_items"], m["fact_orders"], m["stg_order_reviews"]),
+}
+
+
+def build_marts(
+    wh: Warehouse,
+    models: Models,
+    as_of: str | _dt.date | None = None,
+    max_parallel: int = 4,
+) -> DataFrame:
+    """Store the dimensions and facts, register the report views, then run the eleven checks.
+
+    Models are written concurrently; reports are views over the stored
+    tables. Returns ``model, column_name, check_name, failures``.
+    """
+    spark = wh.spark
+    built = {
+        "fact_orders": models.fact_orders,
+        "fact_order_items": models.fact_order_items,
+        "fact_payments": models.fact_payments,
+        "dim_customers": models.dim_customers,
+        "dim_products": models.dim_products,
+        "dim_sellers": models.dim_sellers,
+        "dim_calendar": dim_calendar(spark, as_of=as_of),
+    }
+    wh.ensure_database(wh.marts_db)
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        stored = dict(zip(built, pool.map(lambda n: wh.save_mart(n, built[n]), built)))
+    stored["stg_order_reviews"] = models.stg_order_reviews
+    for name, make in REPORT_VIEWS.items():
+        wh.register_view(name, make(stored))
+    return run_checks(stored)
