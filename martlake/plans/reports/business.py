@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from martlake.functions import month_label
 from martlake.functions.expressions import LINE_TOTAL_TYPE
 
-_ONE = F.lit(1)
+
+def _rows():
+    """``count(1)``: every row, NULLs included."""
+    return F.count(F.lit(1))
 
 
 def order_totals(fact_order_items: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def highest_ltv_customer(
         order_totals(fact_order_items), "order_id"
     )
     people = dim_customers.groupBy("customer_id", "customer_unique_id").agg(
-        F.count(_ONE).alias("dim_rows")
+        _rows().alias("dim_rows")
     )
     joined = per_order.join(people, "customer_id")
     value = F.col("order_total") * F.col("dim_rows").cast("decimal(20,0)")
@@ -135,7 +138,7 @@ def ltv_by_customer_segment(
     return (
         segmented.groupBy("customer_state", "frequency_segment")
         .agg(
-            F.count(_ONE).alias("customers"),
+            _rows().alias("customers"),
             F.sum("ltv").cast(LINE_TOTAL_TYPE).alias("total_ltv"),
             F.avg("ltv").cast("double").alias("avg_ltv"),
             F.avg("orders").cast("double").alias("avg_orders"),
@@ -180,7 +183,7 @@ def approx_orders_by_state(fact_orders: DataFrame, customers: DataFrame, rsd: fl
 
 def top_products_by_qty(fact_order_items: DataFrame, dim_products: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` products with the most item rows (one row is one unit), with their category."""
-    counts = fact_order_items.groupBy("product_id").agg(F.count(_ONE).alias("n"))
+    counts = fact_order_items.groupBy("product_id").agg(_rows().alias("n"))
     joined = counts.join(_product_categories(dim_products), "product_id")
     return (
         joined.groupBy("product_id", "product_category_name")
@@ -203,7 +206,7 @@ def revenue_by_category(fact_order_items: DataFrame, dim_products: DataFrame) ->
 
 def _items_with_delivery(fact_orders: DataFrame, fact_order_items: DataFrame) -> DataFrame:
     """Per (order, product): item rows times order rows, with the order's delivery days."""
-    items = fact_order_items.groupBy("order_id", "product_id").agg(F.count(_ONE).alias("items"))
+    items = fact_order_items.groupBy("order_id", "product_id").agg(_rows().alias("items"))
     days = fact_orders.select("order_id", "delivery_days")
     return items.join(days, "order_id")
 
@@ -266,9 +269,9 @@ def _review_weights(fact_orders: DataFrame, order_reviews: DataFrame) -> DataFra
     reviews = order_reviews.groupBy("order_id").agg(
         F.sum("review_score").alias("score_sum"),
         F.count("review_score").alias("score_n"),
-        F.count(_ONE).alias("review_rows"),
+        _rows().alias("review_rows"),
     )
-    orders = fact_orders.groupBy("order_id").agg(F.count(_ONE).alias("order_rows"))
+    orders = fact_orders.groupBy("order_id").agg(_rows().alias("order_rows"))
     return reviews.join(orders, "order_id")
 
 
@@ -284,7 +287,7 @@ def avg_review_by_category(
     order rows are reduced per order and items per (order, product), and
     the pair counts are multiplied out, so no pair row is ever built.
     """
-    items = fact_order_items.groupBy("order_id", "product_id").agg(F.count(_ONE).alias("items"))
+    items = fact_order_items.groupBy("order_id", "product_id").agg(_rows().alias("items"))
     weighted = items.join(_review_weights(fact_orders, order_reviews), "order_id")
     mult = F.col("items") * F.col("order_rows")
     per_product = weighted.groupBy("product_id").agg(
@@ -333,7 +336,7 @@ def on_time_vs_delayed(fact_orders: DataFrame) -> DataFrame:
     counts = fact_orders.agg(
         F.count_if(delivered <= estimate).alias("on_time_orders"),
         F.count_if(delivered > estimate).alias("delayed_orders"),
-        F.count(_ONE).alias("orders"),
+        _rows().alias("orders"),
     )
     return counts.select(
         "on_time_orders",
@@ -371,7 +374,7 @@ def payment_type_counts(fact_payments: DataFrame) -> DataFrame:
     The share divides by a total over the aggregated rows, one per payment
     type, so the unpartitioned window sees a handful of rows.
     """
-    counts = fact_payments.groupBy("payment_type").agg(F.count(_ONE).alias("payments"))
+    counts = fact_payments.groupBy("payment_type").agg(_rows().alias("payments"))
     return counts.select(
         "payment_type",
         "payments",
@@ -384,7 +387,7 @@ def payment_type_counts(fact_payments: DataFrame) -> DataFrame:
 
 def top_sellers_by_item_volume(fact_order_items: DataFrame, dim_sellers: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` sellers with the most item rows (not distinct orders), with city and state."""
-    counts = fact_order_items.groupBy("seller_id").agg(F.count(_ONE).alias("n"))
+    counts = fact_order_items.groupBy("seller_id").agg(_rows().alias("n"))
     joined = counts.join(dim_sellers.select("seller_id", "seller_city", "seller_state"), "seller_id")
     return (
         joined.groupBy("seller_id", "seller_city", "seller_state")
