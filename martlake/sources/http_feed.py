@@ -10,8 +10,10 @@ parsed in Python.
 from __future__ import annotations
 
 import json
+import sys
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -64,7 +66,13 @@ class HttpCsvFeed(DataSource):
 
 
 def read_feed_bodies(spark: SparkSession, urls: list[str], timeout: float = 60.0) -> DataFrame:
-    """One ``(url, body)`` row per URL, fetched on executors when the frame is evaluated."""
+    """One ``(url, body)`` row per URL, fetched on executors when the frame is evaluated.
+
+    This module imports nothing else from the package, so it is shipped to
+    the executors by value and works whether or not the package is installed
+    there.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(HttpCsvFeed)
     return (
         spark.read.format(FORMAT)
