@@ -58,11 +58,12 @@ def upsert(
     src = source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in keys + columns])
 
     complete = all_not_null(keys)
-    by_key = Window.partitionBy(*keys)
-    matchable = src.where(complete).select(
-        *[F.col(c).alias(_S + c) for c in keys + columns],
-        F.count(F.lit(1)).over(by_key).alias(_N),
-        F.lit(True).alias(_IN_S),
+    by_key = Window.partitionBy(*[_S + k for k in keys])
+    matchable = (
+        src.where(complete)
+        .select(*[F.col(c).alias(_S + c) for c in keys + columns])
+        .withColumn(_N, F.count(F.lit(1)).over(by_key))
+        .withColumn(_IN_S, F.lit(True))
     )
     tgt = target.withColumn(_IN_T, F.lit(True))
 
