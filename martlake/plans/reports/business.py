@@ -150,11 +150,12 @@ def ltv_by_customer_segment(
 def orders_by_region(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders per customer state, largest first.
 
-    ``customers`` needs ``customer_id`` and ``customer_state``; it is reduced to
-    distinct pairs first, so a customer repeated by the geolocation fan-out
-    of the dimension adds no rows to the join.
+    ``customers`` needs ``customer_id`` and ``customer_state``. A customer
+    repeated by the geolocation fan-out of the dimension repeats pairs, which
+    the distinct count absorbs; pass the staged customers to avoid the
+    repeats altogether.
     """
-    states = customers.select("customer_id", "customer_state").distinct()
+    states = customers.select("customer_id", "customer_state")
     pairs = fact_orders.select("order_id", "customer_id").join(states, "customer_id")
     return (
         pairs.groupBy("customer_state")
@@ -169,7 +170,7 @@ def approx_orders_by_state(fact_orders: DataFrame, customers: DataFrame, rsd: fl
     Each task folds its order ids into one sketch per state, so only
     sketches are shuffled, not the ids.
     """
-    states = customers.select("customer_id", "customer_state").distinct()
+    states = customers.select("customer_id", "customer_state")
     pairs = fact_orders.select("order_id", "customer_id").join(states, "customer_id")
     return (
         pairs.groupBy("customer_state")
@@ -205,8 +206,12 @@ def revenue_by_category(fact_order_items: DataFrame, dim_products: DataFrame) ->
 
 
 def _items_with_delivery(fact_orders: DataFrame, fact_order_items: DataFrame) -> DataFrame:
-    """Per (order, product): item rows times order rows, with the order's delivery days."""
-    items = fact_order_items.groupBy("order_id", "product_id").agg(_rows().alias("items"))
+    """Item x order row pairs: product id and the order's delivery days, ``items`` = 1 each.
+
+    Both sides are shuffled once on the order id; the per-product sums that
+    follow are partially aggregated before their shuffle.
+    """
+    items = fact_order_items.select("order_id", "product_id", F.lit(1).alias("items"))
     days = fact_orders.select("order_id", "delivery_days")
     return items.join(days, "order_id")
 
@@ -284,12 +289,13 @@ def avg_review_by_category(
     """Mean review score per category over item x review pairs, highest first (NULL last).
 
     An order with 3 items and 2 reviews contributes 6 pairs. Reviews and
-    order rows are reduced per order and items per (order, product), and
-    the pair counts are multiplied out, so no pair row is ever built.
+    order rows are reduced per order and joined to the item rows on the
+    order id, and the pair counts are multiplied out, so no pair row is
+    ever built.
     """
-    items = fact_order_items.groupBy("order_id", "product_id").agg(_rows().alias("items"))
+    items = fact_order_items.select("order_id", "product_id")
     weighted = items.join(_review_weights(fact_orders, order_reviews), "order_id")
-    mult = F.col("items") * F.col("order_rows")
+    mult = F.col("order_rows")
     per_product = weighted.groupBy("product_id").agg(
         F.sum(mult * F.col("score_sum")).alias("score_sum"),
         F.sum(mult * F.col("score_n")).alias("score_n"),
@@ -401,22 +407,19 @@ def avg_seller_rating(fact_order_items: DataFrame, order_reviews: DataFrame) ->
     """Mean review score per seller over the reviews of orders holding the seller's items.
 
     Each review of such an order counts once per seller however many of the
-    seller's items the order holds. Items are reduced to distinct (order,
-    seller) links and reviews to per-order sums before the join; the link
-    shuffle is keyed by order and seller, so a seller with a large share of
-    items is spread across tasks.
+    seller's items the order holds. Reviews are reduced to per-order sums and
+    joined to the item rows on the order id; the (order, seller) links are
+    then deduplicated inside that order-partitioned output without another
+    shuffle, and the per-seller sums are partially aggregated, so a seller
+    with a large share of items is spread across tasks.
     """
-    links = (
-        fact_order_items.where(F.col("seller_id").isNotNull())
-        .select("order_id", "seller_id")
-        .distinct()
-    )
+    items = fact_order_items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id")
     reviews = order_reviews.groupBy("order_id").agg(
         F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_n")
     )
-    joined = links.join(reviews, "order_id")
+    links = items.join(reviews, "order_id").dropDuplicates(["order_id", "seller_id"])
     return (
-        joined.groupBy("seller_id")
+        links.groupBy("seller_id")
         .agg(
             _safe_ratio(F.sum("score_sum"), F.sum("score_n")).alias("avg_review_score"),
             F.sum("score_n").cast("long").alias("review_count"),
