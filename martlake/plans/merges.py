@@ -1,0 +1,72 @@
+"""The eleven landing merges: the keyed upsert configured per operational table.
+
+Each takes the current landing rows and the day's stage rows and returns the
+landing after the merge; ``Warehouse.upsert`` stores it safely.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from martlake import entities as E
+from martlake.operators.upsert import upsert
+
+
+def merge_entity(landing: DataFrame, stage: DataFrame, ent: E.Entity) -> DataFrame:
+    """Upsert ``stage`` into ``landing`` on the entity's key, overwriting its merge columns."""
+    return upsert(landing, stage, ent.keys, ent.merge_columns)
+
+
+def merge_orders(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """Customer, status and the five lifecycle timestamps, by ``order_id``."""
+    return merge_entity(landing, stage, E.ORDERS)
+
+
+def merge_order_items(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """Product, seller, shipping limit, price and freight, by ``order_id, order_item_id``."""
+    return merge_entity(landing, stage, E.ORDER_ITEMS)
+
+
+def merge_order_payments(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """Type, installments and value, by ``order_id, payment_sequential``."""
+    return merge_entity(landing, stage, E.ORDER_PAYMENTS)
+
+
+def merge_order_reviews(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """Order, score, title, message and the two timestamps, by ``review_id``."""
+    return merge_entity(landing, stage, E.ORDER_REVIEWS)
+
+
+def merge_products(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """Category and the seven measures, by ``product_id``."""
+    return merge_entity(landing, stage, E.PRODUCTS)
+
+
+def merge_category_translation(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """The English category name, by ``product_category_name``."""
+    return merge_entity(landing, stage, E.CATEGORY_TRANSLATION)
+
+
+def merge_sellers(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """Zip prefix, city and state, by ``seller_id``."""
+    return merge_entity(landing, stage, E.SELLERS)
+
+
+def merge_customers(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """Person id, zip prefix, city and state, by ``customer_id``."""
+    return merge_entity(landing, stage, E.CUSTOMERS)
+
+
+def merge_geolocation(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """Coordinates, city and state, by ``geolocation_zip_code_prefix``."""
+    return merge_entity(landing, stage, E.GEOLOCATION)
+
+
+def merge_leads_qualified(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """First contact date, landing page and origin, by ``mql_id``."""
+    return merge_entity(landing, stage, E.LEADS_QUALIFIED)
+
+
+def merge_leads_closed(landing: DataFrame, stage: DataFrame) -> DataFrame:
+    """The thirteen deal attributes, by ``mql_id``."""
+    return merge_entity(landing, stage, E.LEADS_CLOSED)

@@ -21,6 +21,7 @@ from martlake.plans.checks.model_checks import run_checks
 from martlake.plans.models import Models, dim_calendar
 from martlake.plans.reports import business as R
 from martlake.sources.http_feed import read_feed_bodies
+from martlake.sources.jdbc import extract_window
 from martlake.sources.warehouse import MergeConflictError, Warehouse
 
 
@@ -66,15 +67,20 @@ def ingest_tables(
     wh: Warehouse,
     sources: Mapping[str, DataFrame],
     ds: str | _dt.date,
-    max_parallel: int = 4,
+    ts_column: str | None = None,
+    max_parallel: int = 8,
 ) -> DataFrame:
     """Load every source for run date ``ds``: ``table_name, merge_failed, snapshot_rows, landing_rows``.
 
     ``sources`` maps a table name (an entity's source or landing name) to its
-    full or windowed extract. Tables load concurrently on the shared cluster.
+    extract. With ``ts_column`` each extract is first cut to the day before
+    ``ds`` by that column, a filter the source scan receives. Tables load
+    concurrently on the shared cluster.
     """
     wh.ensure_database(wh.stage_db)
     wh.ensure_database(wh.landing_db)
+    if ts_column is not None:
+        sources = {n: extract_window(df, ts_column, ds) for n, df in sources.items()}
     names = list(sources)
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(names)))) as pool:
         loads = list(pool.map(lambda n: load_table(wh, n, sources[n], ds), names))
@@ -119,10 +125,16 @@ FEED_SCHEMAS = {
 }
 
 
-def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Parse archived feed CSV: one header row per file, doubled quotes, quoted line breaks."""
+def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Parse archived feed CSV: one header row per file, doubled quotes, quoted line breaks.
+
+    Without a schema the column types are inferred, which costs an extra pass
+    and reads a zip prefix such as ``01037`` as the number 1037; pass a schema
+    wherever the columns are known.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
     return (
-        spark.read.schema(schema)
+        reader
         .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
@@ -156,7 +168,7 @@ def load_feed_from_archive(
     wh: Warehouse, feed: str, ds: str | _dt.date, schema: T.StructType | None = None
 ) -> DataFrame:
     """Replace the feed table with the archived CSV of ``ds``; no request is made."""
-    rows = read_feed_csv(wh.spark, wh.archive_path(feed, ds), schema or FEED_SCHEMAS[feed])
+    rows = read_feed_csv(wh.spark, wh.archive_path(feed, ds), schema or FEED_SCHEMAS.get(feed))
     return wh.replace_table(wh.feeds_db, feed, rows)
 
 

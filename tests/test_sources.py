@@ -122,3 +122,19 @@ def test_ingest_reports_each_table_and_isolates_failures(spark):
     assert first == {"sellers": ("sellers", False, 2, 2), "products": ("products", False, 2, 2)}
     again = {r["table_name"]: tuple(r) for r in pipelines.ingest_tables(wh, sources, "2025-08-23").collect()}
     assert again == {"sellers": ("sellers", True, 2, 2), "products": ("products", False, 2, 3)}
+
+
+def test_windowed_ingest_lands_only_the_day_and_survives_an_empty_day(spark):
+    wh = Warehouse.create(spark)
+    orders = frame(spark, E.ORDERS, [
+        dict(order_id="a", updated_at_timestamp=ts("2025-08-22 09:00:00")),
+        dict(order_id="b", updated_at_timestamp=ts("2025-08-23 00:00:00")),
+        dict(order_id="c"),
+    ])
+    got = pipelines.ingest_tables(wh, {"shop_orders": orders}, "2025-08-23",
+                                  ts_column="updated_at_timestamp").collect()
+    assert [tuple(r) for r in got] == [("shop_orders", False, 1, 1)]
+    assert [r["order_id"] for r in wh.landing("shop_orders").collect()] == ["a"]
+    quiet = pipelines.ingest_tables(wh, {"shop_orders": orders}, "2025-08-30",
+                                    ts_column="updated_at_timestamp").collect()
+    assert [tuple(r) for r in quiet] == [("shop_orders", False, 0, 1)]

@@ -73,3 +73,15 @@ def test_upsert_plan_shuffles_each_side_once(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_named_merges_use_their_entity_keys(spark):
+    from martlake import entities as E
+    from martlake.plans import merges
+    from tests.frames import frame
+
+    landing = frame(spark, E.SELLERS, [dict(seller_id="s1", seller_city="old")])
+    stage = frame(spark, E.SELLERS, [dict(seller_id="s1", seller_city="new"),
+                                     dict(seller_id="s2", seller_city="x")])
+    got = sorted((r["seller_id"], r["seller_city"]) for r in merges.merge_sellers(landing, stage).collect())
+    assert got == [("s1", "new"), ("s2", "x")]
