@@ -12,11 +12,21 @@ Rules kept:
    target row matched by two or more source rows is an error.
 6. Repeated target rows matched by one source row are all updated.
 
-Plan: the source rows with complete keys are counted per key with a window
-(one shuffle on the key), then full-outer joined with the target (one
-shuffle of the target; the source side is already partitioned and sorted on
-the key). Source rows with a NULL key component skip the shuffle entirely and
-are appended. The conflict test of rule 5 is a filter that calls
+Two plans give the same rows.
+
+Large source (a full re-extract): the source rows with complete keys are
+counted per key with a window (one shuffle on the key), then full-outer
+joined with the target (one shuffle of the target; the source side is
+already partitioned and sorted on the key).
+
+Small source (a day's changes into a large table), chosen by the caller
+after measuring the source: the counted source is broadcast and the target
+streams through a broadcast left join, so the target is never shuffled.
+Inserts are the source rows whose key a broadcast semi-join finds in no
+target row. The target is read twice, once whole and once for its keys.
+
+In both plans source rows with a NULL key component skip the joins and are
+appended. The conflict test of rule 5 is a filter that calls
 ``raise_error``, so it is checked on the executors while the result is
 written and costs no extra pass; a failed merge never reaches the target.
 """
@@ -43,12 +53,14 @@ def upsert(
     source: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
+    small_source: bool = False,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``, overwriting ``columns``; returns the new target.
 
     The result has the target's columns in the target's order. Evaluating it
     fails with ``CONFLICT_MESSAGE`` when a target row matches two or more
-    source rows.
+    source rows. Pass ``small_source=True`` only when the source's size has
+    been measured to fit in a broadcast.
     """
     keys = list(keys)
     columns = list(columns)
@@ -65,16 +77,36 @@ def upsert(
         .withColumn(_N, F.count(F.lit(1)).over(by_key))
         .withColumn(_IN_S, F.lit(True))
     )
-    tgt = target.withColumn(_IN_T, F.lit(True))
+    never_match = src.where(~complete).select(*_as_insert(target, keys, columns, ""))
+    if small_source:
+        merged = _merge_small_source(target, matchable, keys, columns)
+    else:
+        merged = _merge_full_outer(target, matchable, keys, columns)
+    return merged.unionByName(never_match)
 
-    cond = [tgt[k] == matchable[_S + k] for k in keys]
-    joined = tgt.join(matchable, on=cond, how="full_outer")
 
-    both = F.col(_IN_T).isNotNull() & F.col(_IN_S).isNotNull()
-    joined = joined.where(
-        F.when(both & (F.col(_N) > 1), F.raise_error(F.lit(CONFLICT_MESSAGE))).otherwise(F.lit(True))
+def _conflict_guard(matched):
+    """A filter that passes every row but fails the job on a conflicting match."""
+    return F.when(matched & (F.col(_N) > 1), F.raise_error(F.lit(CONFLICT_MESSAGE))).otherwise(
+        F.lit(True)
     )
 
+
+def _as_insert(target: DataFrame, keys, columns, prefix: str):
+    """Target-shaped columns for a source row: unlisted columns NULL."""
+    return [
+        (F.col(prefix + f.name) if f.name in keys or f.name in columns else F.lit(None))
+        .cast(f.dataType)
+        .alias(f.name)
+        for f in target.schema.fields
+    ]
+
+
+def _merge_full_outer(target: DataFrame, matchable: DataFrame, keys, columns) -> DataFrame:
+    tgt = target.withColumn(_IN_T, F.lit(True))
+    cond = [tgt[k] == matchable[_S + k] for k in keys]
+    joined = tgt.join(matchable, on=cond, how="full_outer")
+    joined = joined.where(_conflict_guard(F.col(_IN_T).isNotNull() & F.col(_IN_S).isNotNull()))
     out = []
     for field in target.schema.fields:
         c = field.name
@@ -85,17 +117,30 @@ def upsert(
         else:
             value = F.when(F.col(_IN_T).isNotNull(), F.col(c))
         out.append(value.cast(field.dataType).alias(c))
-    merged = joined.select(*out)
-
-    never_match = src.where(~complete).select(
-        *[
-            (F.col(f.name) if f.name in keys or f.name in columns else F.lit(None))
-            .cast(f.dataType)
-            .alias(f.name)
+    return joined.select(*out)
+
+
+def _merge_small_source(target: DataFrame, matchable: DataFrame, keys, columns) -> DataFrame:
+    small = F.broadcast(matchable)
+    cond = [target[k] == small[_S + k] for k in keys]
+    updated = (
+        target.join(small, on=cond, how="left")
+        .where(_conflict_guard(F.col(_IN_S).isNotNull()))
+        .select(*[
+            (F.when(F.col(_IN_S).isNotNull(), F.col(_S + f.name)).otherwise(F.col(f.name))
+             if f.name in columns else F.col(f.name)).cast(f.dataType).alias(f.name)
             for f in target.schema.fields
-        ]
+        ])
     )
-    return merged.unionByName(never_match)
+    source_keys = F.broadcast(matchable.select(*[_S + k for k in keys]).distinct())
+    hit = [target[k] == source_keys[_S + k] for k in keys]
+    matched_keys = (
+        target.join(source_keys, on=hit, how="left_semi")
+        .select(*[F.col(k).alias(_S + k) for k in keys])
+        .distinct()
+    )
+    inserts = matchable.join(F.broadcast(matched_keys), on=[_S + k for k in keys], how="left_anti")
+    return updated.unionByName(inserts.select(*_as_insert(target, keys, columns, _S)))
 
 
 def latest_per_key(snapshots: DataFrame, keys: Sequence[str], order_column: str = "dt") -> DataFrame:

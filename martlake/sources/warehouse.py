@@ -26,6 +26,11 @@ from pyspark.sql import types as T
 from martlake.operators.upsert import CONFLICT_MESSAGE, upsert
 
 
+# Largest source an upsert broadcasts: a day's changes of a wide table stay
+# well under a few hundred megabytes at this many rows.
+SMALL_SOURCE_ROWS = 200_000
+
+
 class MergeConflictError(RuntimeError):
     """A landing row matched more than one source row; the landing table is unchanged."""
 
@@ -195,9 +200,17 @@ class Warehouse:
         keys: Sequence[str],
         columns: Sequence[str],
         tag: str | None = None,
+        broadcast_rows: int = SMALL_SOURCE_ROWS,
     ) -> DataFrame:
-        """Merge ``source`` into the landing table; on a key conflict the table is unchanged."""
-        merged = upsert(self.landing(table), source, keys, columns)
+        """Merge ``source`` into the landing table; on a key conflict the table is unchanged.
+
+        The source is counted first. At most ``broadcast_rows`` rows (a day's
+        changes) are broadcast so the landing table is merged without being
+        shuffled; a larger source (a full re-extract) is merged with a
+        shuffled full outer join. ``broadcast_rows=0`` always shuffles.
+        """
+        small = broadcast_rows > 0 and source.limit(broadcast_rows + 1).count() <= broadcast_rows
+        merged = upsert(self.landing(table), source, keys, columns, small_source=small)
         try:
             return self.replace_table(self.landing_db, table, merged, tag)
         except Exception as exc:

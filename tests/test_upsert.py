@@ -85,3 +85,34 @@ def test_named_merges_use_their_entity_keys(spark):
                                      dict(seller_id="s2", seller_city="x")])
     got = sorted((r["seller_id"], r["seller_city"]) for r in merges.merge_sellers(landing, stage).collect())
     assert got == [("s1", "new"), ("s2", "x")]
+
+
+@pytest.mark.parametrize("small", [False, True])
+def test_both_plans_keep_the_rules(spark, small):
+    target = df(spark, [(1, "a", "t0"), (2, "b", "t0"), (2, "b2", "t0"), (3, "c", "t0"),
+                        (None, "n", "t0")])
+    source = df(spark, [(1, None, "t1"), (2, "B", "t1"), (4, "d", "t1"), (4, "d2", "t1"),
+                        (None, "m", "t1")])
+    result = upsert(target, source, ["k"], ["v"], small_source=small)
+    got = sorted(map(tuple, result.collect()), key=repr)
+    assert got == sorted([(1, None, "t0"), (2, "B", "t0"), (2, "B", "t0"), (3, "c", "t0"),
+                          (4, "d", None), (4, "d2", None), (None, "n", "t0"), (None, "m", None)],
+                         key=repr)
+    with pytest.raises(Exception, match=CONFLICT_MESSAGE):
+        upsert(result, source, ["k"], ["v"], small_source=small).collect()
+
+
+def test_small_source_plan_never_shuffles_the_target(spark):
+    target = spark.range(1000).selectExpr("id as k", "'x' as v", "'t' as u")
+    source = spark.range(990, 1010).selectExpr("id as k", "'y' as v", "'s' as u")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        merged = upsert(target, source, ["k"], ["v"], small_source=True)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    for line in plan.splitlines():
+        if "Exchange hashpartitioning" in line:
+            assert "__src_" in line, line
+    assert merged.count() == 1010
