@@ -12,12 +12,18 @@ Rules kept:
    target row matched by two or more source rows is an error.
 6. Repeated target rows matched by one source row are all updated.
 
-Two plans give the same rows.
-
-Large source (a full re-extract): the source rows with complete keys are
-counted per key with a window (one shuffle on the key), then full-outer
-joined with the target (one shuffle of the target; the source side is
-already partitioned and sorted on the key).
+Two plans give the same rows, and neither gathers all rows of one key in
+one task, even when a key holds a large share of the source or the target.
+
+Large source (a full re-extract): source keys are counted with a hash
+aggregate, whose partial phase reduces a heavily repeated key before the
+shuffle, and each source row is tagged with its key's count by a join whose
+buffered side holds one row per key. The target streams through a left
+join with the tagged rows, so a target key repeated many times is never
+buffered and adaptive execution can split it; only a conflicting key, which
+fails the merge, would gather its source rows. Inserts are the tagged rows
+whose key an anti join finds in no target row. The raw source and the
+target are each shuffled once; the other shuffles carry keys only.
 
 Small source (a day's changes into a large table), chosen by the caller
 after measuring the source: the counted source is broadcast and the target
@@ -70,18 +76,16 @@ def upsert(
     src = source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in keys + columns])
 
     complete = all_not_null(keys)
-    by_key = Window.partitionBy(*[_S + k for k in keys])
-    matchable = (
-        src.where(complete)
-        .select(*[F.col(c).alias(_S + c) for c in keys + columns])
-        .withColumn(_N, F.count(F.lit(1)).over(by_key))
-        .withColumn(_IN_S, F.lit(True))
-    )
+    renamed = src.where(complete).select(*[F.col(c).alias(_S + c) for c in keys + columns])
     never_match = src.where(~complete).select(*_as_insert(target, keys, columns, ""))
     if small_source:
+        by_key = Window.partitionBy(*[_S + k for k in keys])
+        matchable = renamed.withColumn(_N, F.count(F.lit(1)).over(by_key)).withColumn(
+            _IN_S, F.lit(True)
+        )
         merged = _merge_small_source(target, matchable, keys, columns)
     else:
-        merged = _merge_full_outer(target, matchable, keys, columns)
+        merged = _merge_large_source(target, renamed, keys, columns)
     return merged.unionByName(never_match)
 
 
@@ -102,22 +106,23 @@ def _as_insert(target: DataFrame, keys, columns, prefix: str):
     ]
 
 
-def _merge_full_outer(target: DataFrame, matchable: DataFrame, keys, columns) -> DataFrame:
-    tgt = target.withColumn(_IN_T, F.lit(True))
-    cond = [tgt[k] == matchable[_S + k] for k in keys]
-    joined = tgt.join(matchable, on=cond, how="full_outer")
-    joined = joined.where(_conflict_guard(F.col(_IN_T).isNotNull() & F.col(_IN_S).isNotNull()))
-    out = []
-    for field in target.schema.fields:
-        c = field.name
-        if c in keys:
-            value = F.when(F.col(_IN_T).isNotNull(), F.col(c)).otherwise(F.col(_S + c))
-        elif c in columns:
-            value = F.when(F.col(_IN_S).isNotNull(), F.col(_S + c)).otherwise(F.col(c))
-        else:
-            value = F.when(F.col(_IN_T).isNotNull(), F.col(c))
-        out.append(value.cast(field.dataType).alias(c))
-    return joined.select(*out)
+def _merge_large_source(target: DataFrame, renamed: DataFrame, keys, columns) -> DataFrame:
+    skeys = [_S + k for k in keys]
+    counts = renamed.groupBy(*skeys).agg(F.count(F.lit(1)).alias(_N))
+    tagged = renamed.join(counts, on=skeys, how="inner").withColumn(_IN_S, F.lit(True))
+    cond = [target[k] == tagged[_S + k] for k in keys]
+    updated = (
+        target.join(tagged, on=cond, how="left")
+        .where(_conflict_guard(F.col(_IN_S).isNotNull()))
+        .select(*[
+            (F.when(F.col(_IN_S).isNotNull(), F.col(_S + f.name)).otherwise(F.col(f.name))
+             if f.name in columns else F.col(f.name)).cast(f.dataType).alias(f.name)
+            for f in target.schema.fields
+        ])
+    )
+    target_keys = target.select(*[F.col(k).alias(_S + k) for k in keys]).distinct()
+    inserts = tagged.join(target_keys, on=skeys, how="left_anti")
+    return updated.unionByName(inserts.select(*_as_insert(target, keys, columns, _S)))
 
 
 def _merge_small_source(target: DataFrame, matchable: DataFrame, keys, columns) -> DataFrame:

@@ -206,13 +206,14 @@ def revenue_by_category(fact_order_items: DataFrame, dim_products: DataFrame) ->
 
 
 def _items_with_delivery(fact_orders: DataFrame, fact_order_items: DataFrame) -> DataFrame:
-    """Item x order row pairs: product id and the order's delivery days, ``items`` = 1 each.
+    """Item rows with their order's delivery days; ``items`` counts the item x order row pairs.
 
-    Both sides are shuffled once on the order id; the per-product sums that
-    follow are partially aggregated before their shuffle.
+    Order rows are first counted per (order, delivery days), so copies of an
+    order row become one weighted row before the join; the per-product sums
+    that follow are partially aggregated before their shuffle.
     """
-    items = fact_order_items.select("order_id", "product_id", F.lit(1).alias("items"))
-    days = fact_orders.select("order_id", "delivery_days")
+    items = fact_order_items.select("order_id", "product_id")
+    days = fact_orders.groupBy("order_id", "delivery_days").agg(_rows().alias("items"))
     return items.join(days, "order_id")
 
 

@@ -64,15 +64,28 @@ def test_latest_per_key_takes_greatest_date_and_keeps_null_keys(spark):
     assert got == sorted([("a", "2"), ("b", "x"), (None, "n1"), (None, "n2")], key=repr)
 
 
-def test_upsert_plan_shuffles_each_side_once(spark):
+def test_large_source_plan_buffers_no_key_group(spark):
     target = spark.range(100).selectExpr("id as k", "'x' as v", "'t' as u")
     source = spark.range(50, 150).selectExpr("id as k", "'y' as v", "'s' as u")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = upsert(target, source, ["k"], ["v"])._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert plan.count("Exchange hashpartitioning") == 2
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "FullOuter" not in plan and "Window" not in plan
+    assert "LeftOuter" in plan and plan.count("Window") == 0
+
+
+def test_heavily_repeated_new_key_is_inserted_whole(spark):
+    target = spark.range(10).selectExpr("id as k", "'x' as v", "'t' as u")
+    hot = spark.range(5000).selectExpr("100L as k", "cast(id as string) as v", "'s' as u")
+    rest = spark.range(20, 30).selectExpr("id as k", "'y' as v", "'s' as u")
+    merged = upsert(target, hot.unionByName(rest), ["k"], ["v"])
+    counts = {r["k"]: r["c"] for r in merged.groupBy("k").agg({"*": "count"})
+              .withColumnRenamed("count(1)", "c").collect()}
+    assert counts[100] == 5000 and sum(counts.values()) == 10 + 5000 + 10
 
 
 def test_named_merges_use_their_entity_keys(spark):
