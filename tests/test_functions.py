@@ -74,3 +74,13 @@ def test_line_total_keeps_nine_decimals(spark):
     assert df.select(line_total()).schema[0].dataType.simpleString() == "decimal(38,9)"
     assert df.select(line_total().alias("t")).first()["t"] == 0
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_scale_settings_aim_at_128_megabyte_partitions():
+    from martlake.session import scale_settings
+
+    small = scale_settings(48 * 1024 * 1024, 8)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    big = scale_settings(100 * 1024**4, 8000)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (128 * 1024**2))
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
