@@ -20,7 +20,7 @@ from martlake.operators.upsert import latest_per_key
 from martlake.plans.checks.model_checks import run_checks
 from martlake.plans.models import Models, dim_calendar
 from martlake.plans.reports import business as R
-from martlake.sources.http_feed import read_feed_bodies
+from martlake.sources.http_feed import read_feed_lines
 from martlake.sources.jdbc import extract_window
 from martlake.sources.warehouse import MergeConflictError, Warehouse
 
@@ -153,14 +153,14 @@ def ingest_feed(
     schema: T.StructType | None = None,
     timeout: float = 60.0,
 ) -> DataFrame:
-    """Fetch a CSV feed once, archive the day's bodies, and replace the feed table from the archive.
+    """Fetch a CSV feed once, archive the day's pages, and replace the feed table from the archive.
 
     The fetch is checkpointed before anything is written, so an HTTP error
     fails the job with the table and the archive as they were, and later
     steps never call the endpoint again.
     """
-    bodies = read_feed_bodies(wh.spark, urls, timeout).checkpoint(eager=True)
-    bodies.select("body").write.mode("overwrite").text(wh.archive_path(feed, ds))
+    lines = read_feed_lines(wh.spark, urls, timeout).checkpoint(eager=True)
+    lines.select("line").write.mode("overwrite").text(wh.archive_path(feed, ds))
     return load_feed_from_archive(wh, feed, ds, schema)
 
 

@@ -43,7 +43,28 @@ def test_fetch_raises_on_error_status(monkeypatch):
 
     monkeypatch.setattr(http_feed.urllib.request, "urlopen", refuse)
     with pytest.raises(urllib.error.HTTPError):
-        http_feed.fetch_text("http://feed.invalid/payments.csv", 60)
+        list(http_feed.feed_lines("http://feed.invalid/payments.csv", 60))
+
+
+def test_error_status_without_exception_still_fails(monkeypatch):
+    class Answer:
+        status = 500
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr(http_feed.urllib.request, "urlopen", lambda url, timeout: Answer())
+    with pytest.raises(http_feed.FeedFetchError):
+        list(http_feed.feed_lines("http://feed.invalid/sellers.csv", 60))
+
+
+def test_feed_lines_rebuild_the_body(spark, tmp_path):
+    # Made-up feed page: CR LF endings, a quoted line break and accented text.
+    body = 'a,b\r\n1,"x\ny"\r\n2,ç\r\n'
+    page = tmp_path / "page.csv"
+    page.write_bytes(body.encode("utf-8"))
+    rows = http_feed.read_feed_lines(spark, [page.as_uri()]).collect()
+    assert "\n".join(r["line"] for r in rows) + "\n" == body
 
 
 def test_feed_csv_keeps_zeros_quotes_and_line_breaks(spark, tmp_path):
