@@ -17,6 +17,7 @@ from martlake.functions import (
     round_half_away_to_long,
     sunday_week_of_year,
 )
+from martlake.entities import entity
 from martlake.plans.models.staging import stage
 from martlake.sources.tables import read_table
 
@@ -173,6 +174,11 @@ class Models:
         """Models over operational tables stored as ``{root}/{source}.parquet``."""
         return cls(lambda name: read_table(spark, root, name), one_geo_per_zip)
 
+    @classmethod
+    def from_warehouse(cls, wh, one_geo_per_zip: bool = False) -> Models:
+        """Models over a warehouse's landing tables, which carry their source names."""
+        return cls(lambda name: wh.landing(entity(name).source), one_geo_per_zip)
+
     def staged(self, name: str) -> DataFrame:
         return stage(self._landing(name), name)
 
