@@ -151,10 +151,10 @@ def _merge_small_source(target: DataFrame, matchable: DataFrame, keys, columns)
 def latest_per_key(snapshots: DataFrame, keys: Sequence[str], order_column: str = "dt") -> DataFrame:
     """One row per complete key: the row with the greatest ``order_column``; NULL-key rows all kept.
 
-    ``max_by`` over a struct is a hash aggregate with a map-side partial
-    phase, so a key repeated across many snapshots is reduced before the
-    shuffle. When the latest value holds several different rows, any one of
-    them is taken.
+    ``max_by`` is an aggregate with a map-side partial phase (sort based,
+    as its buffer holds a struct), so a key repeated across many snapshots
+    is reduced before the shuffle. When the latest value holds several
+    different rows, any one of them is taken.
     """
     keys = list(keys)
     rest = [c for c in snapshots.columns if c not in keys]
