@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from martlake.entities import FIRST_DATABASE, SECOND_DATABASE
-from martlake.plans import jobs, pipelines
+from martlake.plans import daily, jobs
 from martlake.plans.models import Models
 from martlake.sources.tables import read_table
 from martlake.sources.warehouse import Warehouse
@@ -60,8 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     wh = Warehouse(spark, args.warehouse, args.namespace)
     for database in (FIRST_DATABASE, SECOND_DATABASE):
         sources = {e.source: read_table(spark, args.tables, e.source) for e in database}
-        pipelines.ingest_tables(wh, sources, args.ds, ts_column=args.window_column).show(truncate=False)
-    checks = pipelines.build_marts(wh, Models.from_warehouse(wh), as_of=args.ds)
+        daily.ingest_tables(wh, sources, args.ds, ts_column=args.window_column).show(truncate=False)
+    checks = daily.build_marts(wh, Models.from_warehouse(wh), as_of=args.ds)
     checks.show(truncate=False)
     return 0
 

@@ -1 +1 @@
-"""Logical plans of the warehouse: staging, models, reports, checks and pipelines."""
+"""Logical plans of the warehouse: staging, models, reports, checks and daily."""

@@ -1,4 +1,4 @@
-"""Daily pipelines: table ingestion, feed ingestion, the mart build and backfills.
+"""Daily runs: table ingestion, feed ingestion, the mart build and backfills.
 
 Each function runs Spark jobs against a ``Warehouse``. Tables of one
 database load independently and concurrently: a merge that fails leaves its

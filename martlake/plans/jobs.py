@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake.entities import ORDERS, SECOND_DATABASE, FIRST_DATABASE
-from martlake.plans import extracts, pipelines
+from martlake.plans import daily, extracts
 from martlake.plans.checks import model_checks
 from martlake.plans.models import Models, dim_calendar_for
 from martlake.plans.reports import business as R
@@ -193,18 +193,18 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     return model_checks.relationships(_keyed_models(_m(spark, root)))
 
 
-# -- pipelines -------------------------------------------------------------------------
+# -- loads and builds ----------------------------------------------------------------
 
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Build every model and report from the tables as landed, then run the checks."""
-    return pipelines.build_marts(Warehouse.create(spark), _m(spark, root))
+    return daily.build_marts(Warehouse.create(spark), _m(spark, root))
 
 
 def _ingest(spark: SparkSession, root: str, entities, ds: str) -> DataFrame:
     wh = Warehouse.create(spark)
     sources = {e.source: read_table(spark, root, e.source) for e in entities}
-    return pipelines.ingest_tables(wh, sources, ds).select("table_name", "snapshot_rows",
+    return daily.ingest_tables(wh, sources, ds).select("table_name", "snapshot_rows",
                                                           "landing_rows")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from martlake import entities as E
-from martlake.plans import pipelines
+from martlake.plans import daily
 from martlake.plans.models import Models
 from martlake.sources.warehouse import Warehouse
 from tests.frames import frame, money, ts
@@ -31,7 +31,7 @@ def test_two_days_of_loads_reach_the_reports(spark):
         ]),
         "geolocation": frame(spark, E.GEOLOCATION, []),
     }
-    first = pipelines.ingest_tables(wh, day1, "2025-08-23").collect()
+    first = daily.ingest_tables(wh, day1, "2025-08-23").collect()
     assert all(not r["merge_failed"] for r in first)
     day2 = {
         "shop_orders": frame(spark, E.ORDERS, [
@@ -46,9 +46,9 @@ def test_two_days_of_loads_reach_the_reports(spark):
                  freight_value=money(2)),
         ]),
     }
-    pipelines.ingest_tables(wh, day2, "2025-08-24")
+    daily.ingest_tables(wh, day2, "2025-08-24")
     checks = {(r["model"], r["column_name"], r["check_name"]): r["failures"]
-              for r in pipelines.build_marts(wh, Models.from_warehouse(wh), as_of="2025-08-24").collect()}
+              for r in daily.build_marts(wh, Models.from_warehouse(wh), as_of="2025-08-24").collect()}
     assert len(checks) == 11 and not any(checks.values())
     assert sorted(map(tuple, spark.table("v_orders_by_region").collect())) == [("RJ", 1), ("SP", 1)]
     assert [tuple(r) for r in spark.table("v_revenue_by_category").collect()][0][1] == 42

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martlake import entities as E
 from martlake.operators.upsert import upsert
-from martlake.plans import jobs, pipelines
+from martlake.plans import daily, jobs
 from martlake.sources.warehouse import Warehouse
 from tests.frames import frame, money
 
@@ -62,7 +62,7 @@ def test_backfill_equals_merging_day_by_day(spark):
         run = frame(spark, E.ORDERS, runs[day])
         caught_up.write_snapshot(run, "shop_orders", day)
         stepped.upsert("shop_orders", run, E.ORDERS.keys, E.ORDERS.merge_columns)
-    pipelines.backfill(caught_up, "shop_orders", days[0], days[-1])
+    daily.backfill(caught_up, "shop_orders", days[0], days[-1])
     assert _collect(caught_up.landing("shop_orders")) == _collect(stepped.landing("shop_orders"))
 
 

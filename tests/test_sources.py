@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from martlake import entities as E
-from martlake.plans import pipelines
+from martlake.plans import daily
 from martlake.sources import http_feed
 from martlake.sources.jdbc import extract_full, extract_window
 from martlake.sources.warehouse import MergeConflictError, Warehouse
@@ -77,8 +77,8 @@ def test_feed_csv_keeps_zeros_quotes_and_line_breaks(spark, tmp_path):
         's3,,  santos  ,SP\n',
         encoding="utf-8",
     )
-    got = sorted(map(tuple, pipelines.read_feed_csv(
-        spark, str(page), pipelines.FEED_SCHEMAS["sellers"]).collect()))
+    got = sorted(map(tuple, daily.read_feed_csv(
+        spark, str(page), daily.FEED_SCHEMAS["sellers"]).collect()))
     assert got == [("s1", "01037", 'sao "paulo"', "SP"), ("s2", "20000", "rio\nde janeiro", None),
                    ("s3", None, "  santos  ", "SP")]
 
@@ -87,10 +87,10 @@ def test_failed_feed_fetch_leaves_table_and_archive(spark, tmp_path):
     wh = Warehouse.create(spark)
     page = tmp_path / "p.csv"
     page.write_text("seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,1,a,SP\n")
-    pipelines.ingest_feed(wh, [page.as_uri()], "sellers", "2025-08-23")
+    daily.ingest_feed(wh, [page.as_uri()], "sellers", "2025-08-23")
     missing = (tmp_path / "gone.csv").as_uri()
     with pytest.raises(Exception):
-        pipelines.ingest_feed(wh, [missing], "sellers", "2025-08-23")
+        daily.ingest_feed(wh, [missing], "sellers", "2025-08-23")
     assert [r["seller_id"] for r in wh.table(wh.feeds_db, "sellers").collect()] == ["s1"]
     archived = spark.read.text(wh.archive_path("sellers", "2025-08-23")).collect()
     assert any("s1,1,a,SP" in r["value"] for r in archived)
@@ -124,7 +124,7 @@ def test_ensure_landing_never_alters_an_existing_table(spark):
 def test_failed_merge_leaves_landing_unchanged(spark):
     wh = Warehouse.create(spark)
     first = frame(spark, E.SELLERS, [dict(seller_id="s1", seller_city="a")] * 2)
-    result = pipelines.load_table(wh, "sellers", first, "2025-08-23")
+    result = daily.load_table(wh, "sellers", first, "2025-08-23")
     assert not result.merge_failed and result.landing_rows == 2
     before = wh.location(wh.landing_db, "sellers")
     with pytest.raises(MergeConflictError):
@@ -139,9 +139,9 @@ def test_ingest_reports_each_table_and_isolates_failures(spark):
         "sellers": frame(spark, E.SELLERS, [dict(seller_id="s1")] * 2),
         "products": frame(spark, E.PRODUCTS, [dict(product_id="p1"), dict(product_id=None)]),
     }
-    first = {r["table_name"]: tuple(r) for r in pipelines.ingest_tables(wh, sources, "2025-08-23").collect()}
+    first = {r["table_name"]: tuple(r) for r in daily.ingest_tables(wh, sources, "2025-08-23").collect()}
     assert first == {"sellers": ("sellers", False, 2, 2), "products": ("products", False, 2, 2)}
-    again = {r["table_name"]: tuple(r) for r in pipelines.ingest_tables(wh, sources, "2025-08-23").collect()}
+    again = {r["table_name"]: tuple(r) for r in daily.ingest_tables(wh, sources, "2025-08-23").collect()}
     assert again == {"sellers": ("sellers", True, 2, 2), "products": ("products", False, 2, 3)}
 
 
@@ -152,10 +152,10 @@ def test_windowed_ingest_lands_only_the_day_and_survives_an_empty_day(spark):
         dict(order_id="b", updated_at_timestamp=ts("2025-08-23 00:00:00")),
         dict(order_id="c"),
     ])
-    got = pipelines.ingest_tables(wh, {"shop_orders": orders}, "2025-08-23",
+    got = daily.ingest_tables(wh, {"shop_orders": orders}, "2025-08-23",
                                   ts_column="updated_at_timestamp").collect()
     assert [tuple(r) for r in got] == [("shop_orders", False, 1, 1)]
     assert [r["order_id"] for r in wh.landing("shop_orders").collect()] == ["a"]
-    quiet = pipelines.ingest_tables(wh, {"shop_orders": orders}, "2025-08-30",
+    quiet = daily.ingest_tables(wh, {"shop_orders": orders}, "2025-08-30",
                                     ts_column="updated_at_timestamp").collect()
     assert [tuple(r) for r in quiet] == [("shop_orders", False, 0, 1)]
