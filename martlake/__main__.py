@@ -48,7 +48,11 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--window-column", help="load only rows changed the day before --ds")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"martlake-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"martlake-{args.command}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.command == "report":
         df = getattr(jobs, args.name)(spark, args.tables)
         if args.out:
