@@ -15,16 +15,19 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
+def check_unique(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """One row per non-NULL value of ``column`` held by two or more rows: ``key_value, occurrences``.
 
-    The count is a hash aggregate with a map-side partial phase, so a value
+    With ``weight``, each input row stands for that many rows of the checked
+    model, so a model's repeats can be checked without building them. The
+    count is a hash aggregate with a map-side partial phase, so a value
     repeated many times is reduced before the shuffle.
     """
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
     return (
         df.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .agg(rows.cast("long").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
 

@@ -36,20 +36,36 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def not_null_keys(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per keyed model: ``model, column_name, null_rows``."""
+def not_null_keys(models: Mapping[str, DataFrame], weights: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per keyed model: ``model, column_name, null_rows``.
+
+    ``weights`` may name, per model, a column holding how many model rows
+    each given row stands for.
+    """
+    weights = weights or {}
+
+    def nulls(m: str, c: str):
+        if m not in weights:
+            return F.count_if(F.col(c).isNull())
+        return F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col(weights[m]))), F.lit(0)).cast("long")
+
     return _union([
-        models[m].agg(F.count_if(F.col(c).isNull()).alias("null_rows")).select(
+        models[m].agg(nulls(m, c).alias("null_rows")).select(
             F.lit(m).alias("model"), F.lit(c).alias("column_name"), "null_rows"
         )
         for m, c in KEYED_MODELS
     ])
 
 
-def unique_keys(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Key values held by two or more rows: ``model, column_name, key_value, occurrences``."""
+def unique_keys(models: Mapping[str, DataFrame], weights: Mapping[str, str] | None = None) -> DataFrame:
+    """Key values held by two or more rows: ``model, column_name, key_value, occurrences``.
+
+    ``weights`` may name, per model, a column holding how many model rows
+    each given row stands for.
+    """
+    weights = weights or {}
     return _union([
-        check_unique(models[m], c).select(
+        check_unique(models[m], c, weights.get(m)).select(
             F.lit(m).alias("model"),
             F.lit(c).alias("column_name"),
             F.col("key_value").cast("string").alias("key_value"),

@@ -55,7 +55,8 @@ def avg_orders_per_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def highest_ltv_customer(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return R.highest_ltv_customer(m.fact_order_items, m.fact_orders, m.dim_customers)
+    people = R.customer_dimension_rows(m.stg_customers, m.stg_geolocation)
+    return R.highest_ltv_from_weights(m.fact_order_items, m.fact_orders, people)
 
 
 def ltv_by_customer_segment(spark: SparkSession, root: str) -> DataFrame:
@@ -181,12 +182,19 @@ def stage_products(spark: SparkSession, root: str) -> DataFrame:
 # -- checks ------------------------------------------------------------------------
 
 
+def _weighted_customers(m: Models) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Keyed models with the customer dimension as its rows per customer, not its fan-out."""
+    models = _keyed_models(m)
+    models["dim_customers"] = R.customer_dimension_rows(m.stg_customers, m.stg_geolocation)
+    return models, {"dim_customers": "dim_rows"}
+
+
 def check_not_null_keys(spark: SparkSession, root: str) -> DataFrame:
-    return model_checks.not_null_keys(_keyed_models(_m(spark, root)))
+    return model_checks.not_null_keys(*_weighted_customers(_m(spark, root)))
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
-    return model_checks.unique_keys(_keyed_models(_m(spark, root)))
+    return model_checks.unique_keys(*_weighted_customers(_m(spark, root)))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:

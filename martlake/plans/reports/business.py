@@ -90,12 +90,36 @@ def highest_ltv_customer(
     total each, so the fan-out is a multiplication instead of extra rows.
     Ties go to the smallest id.
     """
-    per_order = fact_orders.select("order_id", "customer_id").join(
-        order_totals(fact_order_items), "order_id"
-    )
     people = dim_customers.groupBy("customer_id", "customer_unique_id").agg(
         _rows().alias("dim_rows")
     )
+    return highest_ltv_from_weights(fact_order_items, fact_orders, people)
+
+
+def customer_dimension_rows(stg_customers: DataFrame, stg_geolocation: DataFrame) -> DataFrame:
+    """Rows the customer dimension holds per (customer id, person), without building its fan-out.
+
+    A customer row appears once per geolocation row of its zip prefix, or
+    once when there is none. Geolocation is counted per prefix first, a table
+    bounded by the prefixes, so the multiplication needs no fan-out rows.
+    """
+    per_zip = stg_geolocation.groupBy(
+        F.col("geolocation_zip_code_prefix").alias("__zip")
+    ).agg(_rows().alias("geo_rows"))
+    c = stg_customers
+    joined = c.join(per_zip, c["customer_zip_code_prefix"] == per_zip["__zip"], "left")
+    return joined.groupBy("customer_id", "customer_unique_id").agg(
+        F.sum(F.coalesce(F.col("geo_rows"), F.lit(1))).alias("dim_rows")
+    )
+
+
+def highest_ltv_from_weights(
+    fact_order_items: DataFrame, fact_orders: DataFrame, people: DataFrame
+) -> DataFrame:
+    """``highest_ltv_customer`` given the dimension's rows per (customer id, person) as ``dim_rows``."""
+    per_order = fact_orders.select("order_id", "customer_id").join(
+        order_totals(fact_order_items), "order_id"
+    )
     joined = per_order.join(people, "customer_id")
     value = F.col("order_total") * F.col("dim_rows").cast("decimal(20,0)")
     return (
