@@ -54,6 +54,17 @@ _IN_S = "__in_source"
 _N = "__source_rows"
 
 
+def insert_all(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The upsert of ``source`` into an empty ``target``: every source row, unlisted columns NULL.
+
+    With no target row to match there is nothing to join or to conflict with,
+    so the rows are only reshaped; no shuffle is needed.
+    """
+    keys, columns = list(keys), list(columns)
+    src = source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in keys + columns])
+    return src.select(*_as_insert(target, keys, columns, ""))
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from martlake.operators.upsert import CONFLICT_MESSAGE, upsert
+from martlake.operators.upsert import CONFLICT_MESSAGE, insert_all, upsert
 
 
 # Largest source an upsert broadcasts: a day's changes of a wide table stay
@@ -204,13 +204,19 @@ class Warehouse:
     ) -> DataFrame:
         """Merge ``source`` into the landing table; on a key conflict the table is unchanged.
 
-        The source is counted first. At most ``broadcast_rows`` rows (a day's
-        changes) are broadcast so the landing table is merged without being
-        shuffled; a larger source (a full re-extract) is merged with a
-        shuffled full outer join. ``broadcast_rows=0`` always shuffles.
+        An empty landing table (a first load) takes every source row without
+        a join. Otherwise the source is counted first: at most
+        ``broadcast_rows`` rows (a day's changes) are broadcast so the landing
+        table is merged without being shuffled, and a larger source (a full
+        re-extract) takes the shuffled plan. ``broadcast_rows=0`` always
+        shuffles.
         """
-        small = broadcast_rows > 0 and source.limit(broadcast_rows + 1).count() <= broadcast_rows
-        merged = upsert(self.landing(table), source, keys, columns, small_source=small)
+        target = self.landing(table)
+        if target.limit(1).count() == 0:
+            merged = insert_all(target, source, keys, columns)
+        else:
+            small = broadcast_rows > 0 and source.limit(broadcast_rows + 1).count() <= broadcast_rows
+            merged = upsert(target, source, keys, columns, small_source=small)
         try:
             return self.replace_table(self.landing_db, table, merged, tag)
         except Exception as exc:

@@ -129,3 +129,15 @@ def test_small_source_plan_never_shuffles_the_target(spark):
         if "Exchange hashpartitioning" in line:
             assert "__src_" in line, line
     assert merged.count() == 1010
+
+
+def test_insert_all_equals_upsert_into_empty_target(spark):
+    from martlake.operators.upsert import insert_all
+
+    empty = df(spark, [])
+    source = df(spark, [(1, "a", "s"), (1, "b", "s"), (None, "n", "s")])
+    assert _rows(insert_all(empty, source, ["k"], ["v"])) == _rows(upsert(empty, source, ["k"], ["v"]))
+
+
+def _rows(frame):
+    return sorted(map(tuple, frame.collect()), key=repr)
