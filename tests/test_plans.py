@@ -57,3 +57,19 @@ def test_items_are_aggregated_before_joining_products(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:], "items should reach the join as per-product sums"
+
+
+def test_snapshot_range_reads_only_its_date_folders(spark):
+    from martlake import entities as E
+    from martlake.sources.warehouse import Warehouse
+    from tests.frames import frame
+
+    wh = Warehouse.create(spark)
+    rows = frame(spark, E.ORDERS, [dict(order_id="o1")])
+    for day in ["2025-08-22", "2025-08-23", "2025-08-24", "2025-08-25"]:
+        wh.write_snapshot(rows, "shop_orders", day)
+    ranged = wh.read_snapshots("shop_orders", E.ORDERS.schema, "2025-08-23", "2025-08-24")
+    plan = _plan(ranged)
+    pruning = plan.split("PartitionFilters: ", 1)[1].split("]", 1)[0]
+    assert "2025-08-23" in pruning and "2025-08-24" in pruning
+    assert ranged.count() == 2
