@@ -40,12 +40,17 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     report.add_argument("--out", help="write the result as Parquet here instead of printing it")
     report.add_argument("--rows", type=int, default=50, help="rows to print")
-    daily = sub.add_parser("daily", help="load one run date and rebuild the marts")
-    daily.add_argument("--tables", required=True, help="folder holding <table>.parquet")
-    daily.add_argument("--warehouse", required=True, help="warehouse root folder")
-    daily.add_argument("--ds", required=True, help="run date YYYY-MM-DD")
-    daily.add_argument("--namespace", default="market")
-    daily.add_argument("--window-column", help="load only rows changed the day before --ds")
+    daily_cmd = sub.add_parser("daily", help="load one run date and rebuild the marts")
+    source = daily_cmd.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding <table>.parquet")
+    source.add_argument("--jdbc", nargs=2, metavar=("FIRST_DB_URL", "SECOND_DB_URL"),
+                        help="JDBC URLs of the order-side and the customer/leads databases")
+    daily_cmd.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE",
+                           help="connection property, such as driver or user; repeatable")
+    daily_cmd.add_argument("--warehouse", required=True, help="warehouse root folder")
+    daily_cmd.add_argument("--ds", required=True, help="run date YYYY-MM-DD")
+    daily_cmd.add_argument("--namespace", default="market")
+    daily_cmd.add_argument("--window-column", help="load only rows changed the day before --ds")
     args = parser.parse_args(argv)
 
     spark = (
@@ -62,8 +67,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     wh = Warehouse(spark, args.warehouse, args.namespace)
-    for database in (FIRST_DATABASE, SECOND_DATABASE):
-        sources = {e.source: read_table(spark, args.tables, e.source) for e in database}
+    props = dict(p.split("=", 1) for p in args.jdbc_property)
+    for i, database in enumerate((FIRST_DATABASE, SECOND_DATABASE)):
+        if args.tables:
+            sources = {e.source: read_table(spark, args.tables, e.source) for e in database}
+        else:
+            sources = daily.extract_database(spark, args.jdbc[i], database, props)
         daily.ingest_tables(wh, sources, args.ds, ts_column=args.window_column).show(truncate=False)
     checks = daily.build_marts(wh, Models.from_warehouse(wh), as_of=args.ds)
     checks.show(truncate=False)

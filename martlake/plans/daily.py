@@ -21,7 +21,8 @@ from martlake.plans.checks.model_checks import run_checks
 from martlake.plans.models import Models, dim_calendar
 from martlake.plans.reports import business as R
 from martlake.sources.http_feed import read_feed_lines
-from martlake.sources.jdbc import extract_window
+from martlake.sources.jdbc import extract_full, extract_window
+from martlake.sources.tables import conform
 from martlake.sources.warehouse import MergeConflictError, Warehouse
 
 
@@ -63,6 +64,27 @@ def load_table(wh: Warehouse, table: str, source: DataFrame, ds: str | _dt.date,
     )
 
 
+def extract_database(
+    spark: SparkSession,
+    url: str,
+    entities: Sequence[Entity],
+    properties: Mapping[str, str] | None = None,
+    table_names: Mapping[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    """Full extracts of one operational database, conformed to the entity schemas.
+
+    Keys of the result are the tables' landing names. Database tables are
+    looked up by entity name (``orders``, ``order_items``, ...) unless
+    ``table_names`` maps an entity name to another table.
+    """
+    names = dict(table_names or {})
+    props = dict(properties or {})
+    return {
+        e.source: conform(extract_full(spark, url, names.get(e.name, e.name), props), e)
+        for e in entities
+    }
+
+
 def ingest_tables(
     wh: Warehouse,
     sources: Mapping[str, DataFrame],

@@ -10,3 +10,23 @@ def test_report_command_writes_parquet(spark, sf001, tmp_path):
     assert main(["report", "monthly_orders_trend", "--tables", sf001, "--out", str(out)]) == 0
     rows = spark.read.parquet(str(out)).collect()
     assert rows and set(rows[0].asDict()) == {"month", "total_orders"}
+
+
+def test_daily_command_loads_both_databases_over_jdbc(spark, data_dir, tmp_path):
+    import uuid
+
+    from martlake.entities import FIRST_DATABASE, SECOND_DATABASE
+    from martlake.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    urls = []
+    for database in (FIRST_DATABASE, SECOND_DATABASE):
+        url = f"jdbc:derby:memory:ops{uuid.uuid4().hex[:8]};create=true"
+        for e in database:
+            read_table(spark, root, e.source).write.jdbc(url, e.name, properties={"driver": driver})
+        urls.append(url)
+    assert main(["daily", "--jdbc", *urls, "--jdbc-property", f"driver={driver}",
+                 "--warehouse", str(tmp_path / "wh"), "--ds", "2025-08-23",
+                 "--namespace", f"cli_{uuid.uuid4().hex[:6]}"]) == 0
+    assert spark.table("v_revenue_by_category").count() > 0
