@@ -47,6 +47,10 @@ def main(argv: list[str] | None = None) -> int:
                         help="JDBC URLs of the order-side and the customer/leads databases")
     daily_cmd.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE",
                            help="connection property, such as driver or user; repeatable")
+    daily_cmd.add_argument("--jdbc-split", action="append", default=[],
+                           metavar="ENTITY=COLUMN:PARTITIONS",
+                           help="read a large table in ranges of a numeric, date or timestamp "
+                                "column, e.g. order_items=shipping_limit_date:64; repeatable")
     daily_cmd.add_argument("--warehouse", required=True, help="warehouse root folder")
     daily_cmd.add_argument("--ds", required=True, help="run date YYYY-MM-DD")
     daily_cmd.add_argument("--namespace", default="market")
@@ -68,11 +72,17 @@ def main(argv: list[str] | None = None) -> int:
 
     wh = Warehouse(spark, args.warehouse, args.namespace)
     props = dict(p.split("=", 1) for p in args.jdbc_property)
+    splits = {}
+    for spec in args.jdbc_split:
+        name, rest = spec.split("=", 1)
+        column, n = rest.rsplit(":", 1)
+        splits[name] = (column, int(n))
     for i, database in enumerate((FIRST_DATABASE, SECOND_DATABASE)):
         if args.tables:
             sources = {e.source: read_table(spark, args.tables, e.source) for e in database}
         else:
-            sources = daily.extract_database(spark, args.jdbc[i], database, props)
+            sources = daily.extract_database(spark, args.jdbc[i], database, props,
+                                             partitioning=splits)
         daily.ingest_tables(wh, sources, args.ds, ts_column=args.window_column).show(truncate=False)
     checks = daily.build_marts(wh, Models.from_warehouse(wh), as_of=args.ds)
     checks.show(truncate=False)

@@ -21,7 +21,7 @@ from martlake.plans.checks.model_checks import run_checks
 from martlake.plans.models import Models, dim_calendar
 from martlake.plans.reports import business as R
 from martlake.sources.http_feed import read_feed_lines
-from martlake.sources.jdbc import extract_full, extract_window
+from martlake.sources.jdbc import extract_full, extract_partitioned, extract_window
 from martlake.sources.tables import conform
 from martlake.sources.warehouse import MergeConflictError, Warehouse
 
@@ -70,19 +70,30 @@ def extract_database(
     entities: Sequence[Entity],
     properties: Mapping[str, str] | None = None,
     table_names: Mapping[str, str] | None = None,
+    partitioning: Mapping[str, tuple[str, int]] | None = None,
 ) -> dict[str, DataFrame]:
     """Full extracts of one operational database, conformed to the entity schemas.
 
     Keys of the result are the tables' landing names. Database tables are
     looked up by entity name (``orders``, ``order_items``, ...) unless
-    ``table_names`` maps an entity name to another table.
+    ``table_names`` maps an entity name to another table. ``partitioning``
+    maps an entity name to ``(column, partitions)`` so that a large table is
+    read by that many executors in ranges of a numeric, date or timestamp
+    column; other tables are read by one task each.
     """
     names = dict(table_names or {})
     props = dict(properties or {})
-    return {
-        e.source: conform(extract_full(spark, url, names.get(e.name, e.name), props), e)
-        for e in entities
-    }
+    splits = dict(partitioning or {})
+    out = {}
+    for e in entities:
+        table = names.get(e.name, e.name)
+        if e.name in splits:
+            column, n = splits[e.name]
+            df = extract_partitioned(spark, url, table, column, n, props)
+        else:
+            df = extract_full(spark, url, table, props)
+        out[e.source] = conform(df, e)
+    return out
 
 
 def ingest_tables(

@@ -27,6 +27,7 @@ def test_daily_command_loads_both_databases_over_jdbc(spark, data_dir, tmp_path)
             read_table(spark, root, e.source).write.jdbc(url, e.name, properties={"driver": driver})
         urls.append(url)
     assert main(["daily", "--jdbc", *urls, "--jdbc-property", f"driver={driver}",
+                 "--jdbc-split", "order_items=shipping_limit_date:4",
                  "--warehouse", str(tmp_path / "wh"), "--ds", "2025-08-23",
                  "--namespace", f"cli_{uuid.uuid4().hex[:6]}"]) == 0
     assert spark.table("v_revenue_by_category").count() > 0

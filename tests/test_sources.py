@@ -11,7 +11,7 @@ import pytest
 from martlake import entities as E
 from martlake.plans import daily
 from martlake.sources import http_feed
-from martlake.sources.jdbc import extract_full, extract_window
+from martlake.sources.jdbc import extract_full, extract_partitioned, extract_window
 from martlake.sources.warehouse import MergeConflictError, Warehouse
 from tests.frames import frame, ts
 
@@ -159,3 +159,18 @@ def test_windowed_ingest_lands_only_the_day_and_survives_an_empty_day(spark):
     quiet = daily.ingest_tables(wh, {"shop_orders": orders}, "2025-08-30",
                                     ts_column="updated_at_timestamp").collect()
     assert [tuple(r) for r in quiet] == [("shop_orders", False, 0, 1)]
+
+
+def test_partitioned_extract_asks_the_database_for_its_range(spark):
+    url = f"jdbc:derby:memory:p{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": DERBY}
+    start = _dt.datetime(2025, 8, 1)
+    rows = [(f"o{i}", start + _dt.timedelta(hours=5 * i)) for i in range(200)] + [("none", None)]
+    spark.createDataFrame(rows, "order_id string, updated_at timestamp").write.jdbc(
+        url, "ORDERS_SRC", properties=props)
+    df = extract_partitioned(spark, url, "ORDERS_SRC", "updated_at", 6, props)
+    assert df.rdd.getNumPartitions() == 6
+    assert sorted(r["order_id"] for r in df.collect()) == sorted(r[0] for r in rows)
+    spark.createDataFrame([], "order_id string, updated_at timestamp").write.jdbc(
+        url, "EMPTY_SRC", properties=props)
+    assert extract_partitioned(spark, url, "EMPTY_SRC", "updated_at", 6, props).count() == 0
