@@ -198,7 +198,8 @@ def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
-    return model_checks.relationships(_keyed_models(_m(spark, root)))
+    models, _ = _weighted_customers(_m(spark, root))
+    return model_checks.relationships(models)
 
 
 # -- loads and builds ----------------------------------------------------------------
