@@ -8,6 +8,7 @@ landing table as it was and does not stop the others.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from martlake.sources.jdbc import extract_full, extract_partitioned, extract_win
 from martlake.sources.tables import conform
 from martlake.sources.warehouse import MergeConflictError, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableLoad:
@@ -108,7 +111,9 @@ def ingest_tables(
     ``sources`` maps a table name (an entity's source or landing name) to its
     extract. With ``ts_column`` each extract is first cut to the day before
     ``ds`` by that column, a filter the source scan receives. Tables load
-    concurrently on the shared cluster.
+    concurrently on the shared cluster. A table whose load fails for any
+    reason is reported with ``merge_failed`` set (and NULL counts where
+    nothing could be read); the other tables still load.
     """
     wh.ensure_database(wh.stage_db)
     wh.ensure_database(wh.landing_db)
@@ -116,11 +121,33 @@ def ingest_tables(
         sources = {n: extract_window(df, ts_column, ds) for n, df in sources.items()}
     names = list(sources)
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(names)))) as pool:
-        loads = list(pool.map(lambda n: load_table(wh, n, sources[n], ds), names))
+        loads = list(pool.map(lambda n: _load_isolated(wh, n, sources[n], ds), names))
     rows = [(x.table_name, x.merge_failed, x.snapshot_rows, x.landing_rows) for x in loads]
     return wh.spark.createDataFrame(rows, LOAD_SCHEMA)
 
 
+def _count_or_none(frame_of) -> int | None:
+    try:
+        return frame_of().count()
+    except Exception:
+        return None
+
+
+def _load_isolated(wh: Warehouse, table: str, source: DataFrame, ds) -> TableLoad:
+    """``load_table`` that reports any failure in its row instead of stopping the other tables."""
+    try:
+        return load_table(wh, table, source, ds)
+    except Exception as exc:
+        log.warning("loading %s for %s failed: %s", table, ds, exc)
+        return TableLoad(
+            table,
+            True,
+            _count_or_none(lambda: wh.spark.read.parquet(wh.snapshot_path(table, ds))),
+            _count_or_none(lambda: wh.landing(table)),
+            str(exc),
+        )
+
+
 def backfill(
     wh: Warehouse,
     table: str,

@@ -174,3 +174,16 @@ def test_partitioned_extract_asks_the_database_for_its_range(spark):
     spark.createDataFrame([], "order_id string, updated_at timestamp").write.jdbc(
         url, "EMPTY_SRC", properties=props)
     assert extract_partitioned(spark, url, "EMPTY_SRC", "updated_at", 6, props).count() == 0
+
+
+def test_a_table_that_cannot_be_read_does_not_stop_the_others(spark, tmp_path):
+    wh = Warehouse.create(spark)
+    from pyspark.sql import functions as F
+
+    # A made-up source that fails when it is read, as a lost database connection would.
+    broken = frame(spark, E.PRODUCTS, [dict(product_id="p1")]).withColumn(
+        "product_category_name", F.raise_error(F.lit("source unavailable")).cast("string"))
+    sources = {"sellers": frame(spark, E.SELLERS, [dict(seller_id="s1")]), "products": broken}
+    got = {r["table_name"]: tuple(r) for r in daily.ingest_tables(wh, sources, "2025-08-23").collect()}
+    assert got["sellers"] == ("sellers", False, 1, 1)
+    assert got["products"][1] is True
