@@ -28,7 +28,12 @@ def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
 
 def apply_scale_settings(spark: SparkSession, input_bytes: int, total_cores: int | None = None) -> dict[str, str]:
     """Set :func:`scale_settings` on the session; cores default to the default parallelism."""
-    cores = total_cores or spark.sparkContext.defaultParallelism
+    if total_cores is None:
+        try:
+            total_cores = spark.sparkContext.defaultParallelism
+        except Exception:
+            total_cores = int(spark.conf.get("spark.default.parallelism", "200"))
+    cores = total_cores
     settings = scale_settings(input_bytes, cores)
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -36,8 +36,15 @@ class MergeConflictError(RuntimeError):
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``)."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
+
+    Sessions without a local context (Spark Connect) are read from their conf.
+    """
+    try:
+        path = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        path = None
+    path = path or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
