@@ -265,7 +265,8 @@ def build_marts(
     """Store the dimensions and facts, register the report views, then run the eleven checks.
 
     Models are written concurrently; reports are views over the stored
-    tables. Returns ``model, column_name, check_name, failures``.
+    tables. The check results are stored as ``data_checks`` beside the marts
+    and returned: ``model, column_name, check_name, failures``.
     """
     spark = wh.spark
     built = {
@@ -283,4 +284,4 @@ def build_marts(
     stored["stg_order_reviews"] = models.stg_order_reviews
     for name, make in REPORT_VIEWS.items():
         wh.register_view(name, make(stored))
-    return run_checks(stored)
+    return wh.replace_table(wh.marts_db, "data_checks", run_checks(stored))
