@@ -52,10 +52,10 @@ def load_table(wh: Warehouse, table: str, source: DataFrame, ds: str | _dt.date,
     ent = ent or entity(table)
     wh.write_snapshot(source, table, ds)
     stage = wh.load_stage(table, ds)
-    wh.ensure_landing(table, stage)
+    created = wh.ensure_landing(table, stage)
     failed, error = False, None
     try:
-        wh.upsert(table, stage, ent.keys, ent.merge_columns)
+        wh.upsert(table, stage, ent.keys, ent.merge_columns, target_empty=True if created else None)
     except MergeConflictError as exc:
         failed, error = True, str(exc)
     return TableLoad(

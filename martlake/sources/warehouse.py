@@ -208,6 +208,7 @@ class Warehouse:
         columns: Sequence[str],
         tag: str | None = None,
         broadcast_rows: int = SMALL_SOURCE_ROWS,
+        target_empty: bool | None = None,
     ) -> DataFrame:
         """Merge ``source`` into the landing table; on a key conflict the table is unchanged.
 
@@ -216,10 +217,13 @@ class Warehouse:
         ``broadcast_rows`` rows (a day's changes) are broadcast so the landing
         table is merged without being shuffled, and a larger source (a full
         re-extract) takes the shuffled plan. ``broadcast_rows=0`` always
-        shuffles.
+        shuffles. ``target_empty`` skips the probe for callers that know the
+        answer, such as a load that has just created the landing table.
         """
         target = self.landing(table)
-        if target.limit(1).count() == 0:
+        if target_empty is None:
+            target_empty = target.limit(1).count() == 0
+        if target_empty:
             merged = insert_all(target, source, keys, columns)
         else:
             small = broadcast_rows > 0 and source.limit(broadcast_rows + 1).count() <= broadcast_rows
