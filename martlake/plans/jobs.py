@@ -40,97 +40,117 @@ def _keyed_models(m: Models) -> dict[str, DataFrame]:
 
 
 def top_customers_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids by total item value (price plus freight), largest first."""
     m = _m(spark, root)
     return R.top_customers(m.fact_orders, m.fact_order_items)
 
 
 def top_customers_with_order_count(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids by total item value, with the distinct orders behind it."""
     m = _m(spark, root)
     return R.top_customers_with_order_count(m.fact_orders, m.fact_order_items)
 
 
 def avg_orders_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Mean distinct orders per customer id, in one row."""
     return R.avg_orders_per_customer(_m(spark, root).fact_orders)
 
 
 def highest_ltv_customer(spark: SparkSession, root: str) -> DataFrame:
+    """The person with the largest lifetime value, counting the customer dimension's fan-out."""
     m = _m(spark, root)
     people = R.customer_dimension_rows(m.stg_customers, m.stg_geolocation)
     return R.highest_ltv_from_weights(m.fact_order_items, m.fact_orders, people)
 
 
 def ltv_by_customer_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime value per segment of home state and purchase frequency."""
     m = _m(spark, root)
     return R.ltv_by_customer_segment(m.fact_order_items, m.fact_orders, m.stg_customers)
 
 
 def top_products_by_qty(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 products with the most units sold, with their category."""
     m = _m(spark, root)
     return R.top_products_by_qty(m.fact_order_items, m.dim_products)
 
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Item value per product category, largest first."""
     m = _m(spark, root)
     return R.revenue_by_category(m.fact_order_items, m.dim_products)
 
 
 def avg_delivery_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mean calendar days to delivery per category, weighted by item, fastest first."""
     m = _m(spark, root)
     return R.avg_delivery_by_category(m.fact_orders, m.fact_order_items, m.dim_products)
 
 
 def approx_median_delivery_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Median days to delivery per category, weighted by item."""
     m = _m(spark, root)
     return R.approx_median_delivery_by_category(m.fact_orders, m.fact_order_items, m.dim_products)
 
 
 def monthly_orders_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per purchase month, oldest first."""
     return R.monthly_orders_trend(_m(spark, root).fact_orders)
 
 
 def on_time_vs_delayed(spark: SparkSession, root: str) -> DataFrame:
+    """Orders delivered by and after their estimate, and the on-time share."""
     return R.on_time_vs_delayed(_m(spark, root).fact_orders)
 
 
 def orders_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per customer state, largest first."""
     m = _m(spark, root)
     return R.orders_by_region(m.fact_orders, m.stg_customers)
 
 
 def approx_orders_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per customer state, estimated with sketches."""
     m = _m(spark, root)
     return R.approx_orders_by_state(m.fact_orders, m.stg_customers)
 
 
 def payment_methods_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Total payment value per payment type, largest first."""
     return R.payment_methods_distribution(_m(spark, root).fact_payments)
 
 
 def revenue_by_payment_method(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per payment type, largest first."""
     return R.revenue_by_payment_method(_m(spark, root).fact_payments)
 
 
 def payment_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Payments per type and their share of all payments."""
     return R.payment_type_counts(_m(spark, root).fact_payments)
 
 
 def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Item value per purchase month, oldest first."""
     m = _m(spark, root)
     return R.monthly_revenue_trend(m.fact_orders, m.fact_order_items)
 
 
 def top_sellers_by_item_volume(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 sellers with the most items sold, with city and state."""
     m = _m(spark, root)
     return R.top_sellers_by_item_volume(m.fact_order_items, m.dim_sellers)
 
 
 def avg_review_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review score per category over item and review pairs, highest first."""
     m = _m(spark, root)
     return R.avg_review_by_category(m.dim_products, m.fact_order_items, m.fact_orders,
                                     m.stg_order_reviews)
 
 
 def avg_seller_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review score per seller over the reviews of orders holding its items."""
     m = _m(spark, root)
     return R.avg_seller_rating(m.fact_order_items, m.stg_order_reviews)
 
@@ -143,30 +163,37 @@ def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact, stored as a table in a new warehouse."""
     return _stored(spark, "fact_orders", _m(spark, root).fact_orders)
 
 
 def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """The order item fact with line totals, stored as a table in a new warehouse."""
     return _stored(spark, "fact_order_items", _m(spark, root).fact_order_items)
 
 
 def fact_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The payment fact, stored as a table in a new warehouse."""
     return _stored(spark, "fact_payments", _m(spark, root).fact_payments)
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension with its geolocation fan-out, stored as a table."""
     return _stored(spark, "dim_customers", _m(spark, root).dim_customers)
 
 
 def dim_customers_one_geo_per_zip(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension with coordinates averaged per zip prefix, stored as a table."""
     return _stored(spark, "dim_customers", _m(spark, root, one_geo_per_zip=True).dim_customers)
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product dimension, stored as a table."""
     return _stored(spark, "dim_products", _m(spark, root).dim_products)
 
 
 def dim_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The seller dimension, stored as a table."""
     return _stored(spark, "dim_sellers", _m(spark, root).dim_sellers)
 
 
@@ -176,6 +203,7 @@ def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_products(spark: SparkSession, root: str) -> DataFrame:
+    """The products staging view."""
     return _m(spark, root).stg_products
 
 
@@ -190,14 +218,17 @@ def _weighted_customers(m: Models) -> tuple[dict[str, DataFrame], dict[str, str]
 
 
 def check_not_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """NULL keys per keyed model."""
     return model_checks.not_null_keys(*_weighted_customers(_m(spark, root)))
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values repeated within each keyed model."""
     return model_checks.unique_keys(*_weighted_customers(_m(spark, root)))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Child key values with no parent, per declared relationship."""
     models, _ = _weighted_customers(_m(spark, root))
     return model_checks.relationships(models)
 
@@ -236,5 +267,6 @@ def extract_orders_window(spark: SparkSession, root: str, ds: str = ORDERS_WINDO
 
 
 def late_order_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Order extract rows that arrived after their update day had been extracted."""
     updates = spark.read.parquet(f"{root.rstrip('/')}/order_updates.parquet")
     return extracts.late_order_updates(updates)
