@@ -253,6 +253,10 @@ REPORT_VIEWS = {
         m["fact_order_items"], m["dim_sellers"]),
     "v_avg_product_review_by_category": lambda m: R.avg_review_by_category(
         m["dim_products"], m["fact_order_items"], m["fact_orders"], m["stg_order_reviews"]),
+    "v_avg_seller_rating": lambda m: R.avg_seller_rating(m["fact_order_items"], m["stg_order_reviews"]),
+    "v_payment_type_counts": lambda m: R.payment_type_counts(m["fact_payments"]),
+    "v_ltv_by_customer_segment": lambda m: R.ltv_by_customer_segment(
+        m["fact_order_items"], m["fact_orders"], m["stg_customers"]),
 }
 
 
@@ -282,6 +286,7 @@ def build_marts(
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         stored = dict(zip(built, pool.map(lambda n: wh.save_mart(n, built[n]), built)))
     stored["stg_order_reviews"] = models.stg_order_reviews
+    stored["stg_customers"] = models.stg_customers
     for name, make in REPORT_VIEWS.items():
         wh.register_view(name, make(stored))
     return wh.replace_table(wh.marts_db, "data_checks", run_checks(stored))

@@ -55,3 +55,5 @@ def test_two_days_of_loads_reach_the_reports(spark):
     assert [tuple(r) for r in spark.table("v_on_time_vs_delayed").collect()] == [(0, 0, 0.0)]
     assert wh.table(wh.marts_db, "dim_calendar").count() == 3889
     assert wh.table(wh.marts_db, "fact_orders").where("order_status = 'delivered'").count() == 1
+    assert [tuple(r) for r in spark.table("v_payment_type_counts").collect()] == [("boleto", 1, 1.0)]
+    assert spark.table("v_ltv_by_customer_segment").count() == 2
