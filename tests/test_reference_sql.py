@@ -10,7 +10,7 @@ from tests.compare import assert_same, duck
 
 SQL = reference_sql()
 
-# Sorted reports: the column whose sequence must match the reference order.
+# Sorted reports: the column whose sequence must match the order the SQL gives.
 ORDERED = {
     "top_customers_by_spend": 1,
     "top_customers_with_order_count": 1,
