@@ -84,3 +84,15 @@ def test_scale_settings_aim_at_128_megabyte_partitions():
     big = scale_settings(100 * 1024**4, 8000)
     assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (128 * 1024**2))
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_calendar_for_orders_spans_first_purchase_year_to_a_year_past_the_last(spark, sf001):
+    from martlake.plans import jobs
+
+    purchases = [r[0] for r in spark.read.parquet(f"{sf001}/shop_orders.parquet")
+                 .select("order_purchase_timestamp").collect() if r[0] is not None]
+    first = _dt.date(min(purchases).year, 1, 1)
+    last = max(purchases).date() + _dt.timedelta(days=365)
+    days = [r["date_day"] for r in jobs.dim_calendar(spark, sf001).orderBy("date_day").collect()]
+    assert days[0] == first and days[-1] == last
+    assert len(days) == (last - first).days + 1 == len(set(days))
