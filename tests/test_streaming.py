@@ -68,3 +68,20 @@ def test_monthly_counts_survive_restart_and_late_rows(spark):
         frame(spark, E.ORDERS, first + late))))
     assert got == sorted(map(tuple, batch.collect()), key=repr)
     assert dict(got)["2025-01"] == 2 and dict(got)["2025-03"] == 0
+
+
+def test_a_conflicting_run_stops_the_stream_at_the_last_good_run(spark):
+    import pytest
+
+    wh = Warehouse.create(spark)
+    wh.put_landing("shop_orders", _run(spark, [dict(order_id="o1", order_status="created")]))
+    incoming = f"{wh.root}/incoming"
+    _run(spark, [dict(order_id="o1", order_status="approved")]).write.parquet(
+        f"{incoming}/dt=2025-08-23")
+    _run(spark, [dict(order_id="o1", order_status="shipped"),
+                 dict(order_id="o1", order_status="canceled")]).write.parquet(
+        f"{incoming}/dt=2025-08-24")
+    with pytest.raises(Exception, match="upsert conflict"):
+        start_run_upserts(wh, "shop_orders", incoming, f"{wh.root}/ckpt").awaitTermination()
+    assert applied_run(wh, "shop_orders") == _dt.date(2025, 8, 23)
+    assert [r["order_status"] for r in wh.landing("shop_orders").collect()] == ["approved"]
