@@ -22,7 +22,9 @@ buffered side holds one row per key. The target streams through a left
 join with the tagged rows, so a target key repeated many times is never
 buffered and adaptive execution can split it; only a conflicting key, which
 fails the merge, would gather its source rows. Inserts are the tagged rows
-whose key an anti join finds in no target row. The raw source and the
+that a left join with the target's distinct keys pairs with none; written
+as a join rather than an anti join, the tagged rows keep one shape in both
+branches, so their shuffle is done once and reused. The raw source and the
 target are each shuffled once; the other shuffles carry keys only.
 
 Small source (a day's changes into a large table), chosen by the caller
@@ -131,8 +133,10 @@ def _merge_large_source(target: DataFrame, renamed: DataFrame, keys, columns) ->
             for f in target.schema.fields
         ])
     )
-    target_keys = target.select(*[F.col(k).alias(_S + k) for k in keys]).distinct()
-    inserts = tagged.join(target_keys, on=skeys, how="left_anti")
+    target_keys = (
+        target.select(*[F.col(k).alias(_S + k) for k in keys]).distinct().withColumn(_IN_T, F.lit(True))
+    )
+    inserts = tagged.join(target_keys, on=skeys, how="left").where(F.col(_IN_T).isNull())
     return updated.unionByName(inserts.select(*_as_insert(target, keys, columns, _S)))
 
 
