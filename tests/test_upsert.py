@@ -76,6 +76,7 @@ def test_large_source_plan_buffers_no_key_group(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "FullOuter" not in plan and "Window" not in plan
     assert "LeftOuter" in plan and plan.count("Window") == 0
+    assert "ReusedExchange" in plan, "the tagged source rows should be shuffled once"
 
 
 def test_heavily_repeated_new_key_is_inserted_whole(spark):
