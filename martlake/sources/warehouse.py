@@ -50,6 +50,11 @@ def scratch_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def _shape(schema: T.StructType) -> list[tuple[str, str]]:
+    """Column names and types, ignoring nullability, which files do not keep reliably."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def _day(ds: str | _dt.date) -> str:
     return (_dt.date.fromisoformat(ds) if isinstance(ds, str) else ds).isoformat()
 
@@ -142,22 +147,24 @@ class Warehouse:
         return self.spark.table(self.table_name(db, table))
 
     def replace_table(self, db: str, table: str, df: DataFrame, tag: str | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``db.table`` and point the table at it."""
+        """Write ``df`` as a new version of ``db.table`` and point the table at it.
+
+        A table whose columns change is registered again with the new schema.
+        """
         self.ensure_database(db)
         path = self._version_path(db, table, tag)
         df.write.mode("errorifexists").parquet(path)
         name = self.table_name(db, table)
-        if self.exists(db, table):
+        same_shape = self.exists(db, table) and _shape(self.table(db, table).schema) == _shape(df.schema)
+        if same_shape:
             try:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.sql(f"REFRESH TABLE {name}")
+                return self.spark.table(name)
             except AnalysisException:
-                self.spark.sql(f"DROP TABLE {name}")
-                self.spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet",
-                                               schema=df.schema)
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet",
-                                           schema=df.schema)
+                pass
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet", schema=df.schema)
         return self.spark.table(name)
 
     def location(self, db: str, table: str) -> str:

@@ -187,3 +187,13 @@ def test_a_table_that_cannot_be_read_does_not_stop_the_others(spark, tmp_path):
     got = {r["table_name"]: tuple(r) for r in daily.ingest_tables(wh, sources, "2025-08-23").collect()}
     assert got["sellers"] == ("sellers", False, 1, 1)
     assert got["products"][1] is True
+
+
+def test_replacing_a_table_with_new_columns_takes_the_new_schema(spark):
+    wh = Warehouse.create(spark)
+    wh.replace_table(wh.marts_db, "t", spark.createDataFrame([(1, "a")], "k bigint, v string"))
+    wh.replace_table(wh.marts_db, "t", spark.createDataFrame([(2, "b")], "k bigint, v string"))
+    assert [tuple(r) for r in wh.table(wh.marts_db, "t").collect()] == [(2, "b")]
+    wider = spark.createDataFrame([(3, "c", 1.5)], "k bigint, v string, w double")
+    assert wh.replace_table(wh.marts_db, "t", wider).columns == ["k", "v", "w"]
+    assert [tuple(r) for r in wh.table(wh.marts_db, "t").collect()] == [(3, "c", 1.5)]
