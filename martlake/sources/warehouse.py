@@ -19,6 +19,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -222,18 +223,23 @@ class Warehouse:
         An empty landing table (a first load) takes every source row without
         a join. Otherwise the source is counted first: at most
         ``broadcast_rows`` rows (a day's changes) are broadcast so the landing
-        table is merged without being shuffled, and a larger source (a full
-        re-extract) takes the shuffled plan. ``broadcast_rows=0`` always
+        table is merged without being shuffled; such a source is kept in
+        memory while the merge reads it several times. A larger source (a
+        full re-extract) takes the shuffled plan. ``broadcast_rows=0`` always
         shuffles. ``target_empty`` skips the probe for callers that know the
         answer, such as a load that has just created the landing table.
         """
         target = self.landing(table)
         if target_empty is None:
             target_empty = target.limit(1).count() == 0
+        cached = None
         if target_empty:
             merged = insert_all(target, source, keys, columns)
         else:
             small = broadcast_rows > 0 and source.limit(broadcast_rows + 1).count() <= broadcast_rows
+            if small:
+                cached = source.persist(StorageLevel.MEMORY_AND_DISK)
+                source = cached
             merged = upsert(target, source, keys, columns, small_source=small)
         try:
             return self.replace_table(self.landing_db, table, merged, tag)
@@ -241,6 +247,9 @@ class Warehouse:
             if CONFLICT_MESSAGE in str(exc):
                 raise MergeConflictError(f"{table}: {CONFLICT_MESSAGE}") from exc
             raise
+        finally:
+            if cached is not None:
+                cached.unpersist()
 
     # -- marts and views ----------------------------------------------------
 
