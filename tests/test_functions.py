@@ -96,3 +96,15 @@ def test_calendar_for_orders_spans_first_purchase_year_to_a_year_past_the_last(s
     days = [r["date_day"] for r in jobs.dim_calendar(spark, sf001).orderBy("date_day").collect()]
     assert days[0] == first and days[-1] == last
     assert len(days) == (last - first).days + 1 == len(set(days))
+
+
+def test_apply_scale_settings_sets_the_session(spark):
+    from martlake.session import apply_scale_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        applied = apply_scale_settings(spark, 3 * 128 * 1024 * 1024, total_cores=2)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == applied["spark.sql.shuffle.partitions"] == "3"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
