@@ -166,18 +166,19 @@ def _merge_small_source(target: DataFrame, matchable: DataFrame, keys, columns)
 def latest_per_key(snapshots: DataFrame, keys: Sequence[str], order_column: str = "dt") -> DataFrame:
     """One row per complete key: the row with the greatest ``order_column``; NULL-key rows all kept.
 
-    ``max_by`` is an aggregate with a map-side partial phase (sort based,
-    as its buffer holds a struct), so a key repeated across many snapshots
-    is reduced before the shuffle. When the latest value holds several
-    different rows, any one of them is taken.
+    The maximum of a struct led by ``order_column`` is an aggregate with a
+    map-side partial phase, so a key repeated across many snapshots is
+    reduced before the shuffle. When the latest value holds several
+    different rows, the struct's remaining fields break the tie, so reruns
+    pick the same row.
     """
     keys = list(keys)
-    rest = [c for c in snapshots.columns if c not in keys]
+    rest = [c for c in snapshots.columns if c not in keys and c != order_column]
     complete = all_not_null(keys)
     latest = (
         snapshots.where(complete)
         .groupBy(*keys)
-        .agg(F.max_by(F.struct(*rest), F.col(order_column)).alias("__row"))
-        .select(*keys, *[F.col("__row." + c).alias(c) for c in rest])
+        .agg(F.max(F.struct(order_column, *rest)).alias("__row"))
+        .select(*keys, *[F.col("__row." + c).alias(c) for c in [order_column] + rest])
     )
     return latest.unionByName(snapshots.where(~complete)).select(*snapshots.columns)

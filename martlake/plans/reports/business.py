@@ -153,7 +153,9 @@ def ltv_by_customer_segment(
     people = rows.groupBy("customer_unique_id").agg(
         F.sum("order_total").alias("ltv"),
         F.count_distinct("order_id").alias("orders"),
-        F.max_by("customer_state", F.col("order_purchase_timestamp")).alias("customer_state"),
+        F.max(F.struct("order_purchase_timestamp", "customer_state"))["customer_state"].alias(
+            "customer_state"
+        ),
     )
     segmented = people.withColumn(
         "frequency_segment",
