@@ -53,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
                                 "column, e.g. order_items=shipping_limit_date:64; repeatable")
     daily_cmd.add_argument("--warehouse", required=True, help="warehouse root folder")
     daily_cmd.add_argument("--ds", required=True, help="run date YYYY-MM-DD")
-    daily_cmd.add_argument("--namespace", default="market")
+    daily_cmd.add_argument("--namespace", default="market",
+                           help="prefix of the catalog databases (<namespace>_landing, ...)")
     daily_cmd.add_argument("--window-column", help="load only rows changed the day before --ds")
     args = parser.parse_args(argv)
 
