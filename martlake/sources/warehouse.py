@@ -16,6 +16,8 @@ table is never overwritten while a query reads it.
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -40,12 +42,18 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
 
     Sessions without a local context (Spark Connect) are read from their conf.
+    Where it is unset, a session on one machine gets a temporary folder; on a
+    cluster that is an error, because executors would not share it.
     """
     try:
-        path = spark.sparkContext.getCheckpointDir()
+        context = spark.sparkContext
+        path = context.getCheckpointDir()
     except Exception:
-        path = None
+        context = path = None
     path = path or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and context is not None and re.fullmatch(r"local(\[.*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="martlake-"))
+        path = context.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
