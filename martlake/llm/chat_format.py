@@ -77,7 +77,7 @@ def format_conversations(conversations: DataFrame, learn_from: str = "assistant"
 
 def read_turns(formatted: Column) -> Column:
     """The (role, text) structs that a formatted text holds, one per original turn."""
-    blocks = F.slice(F.split(formatted, r"<\|turn\|>"), 2, 2**31 - 1)
+    blocks = F.filter(F.split(formatted, r"<\|turn\|>"), lambda b, i: i > 0)
     return F.flatten(F.transform(blocks, lambda b: F.transform(
         F.split(F.regexp_replace(F.substring_index(b, TEXT, -1), r"<\|end\|>$", ""), r"<\|next\|>"),
         lambda text: F.struct(unescape(F.substring_index(b, TEXT, 1)).alias("role"), unescape(text).alias("text")))))

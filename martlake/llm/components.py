@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.sources.warehouse import scratch_root
+
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     """Re-hang neighbours onto the smallest node around them.
@@ -35,6 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes about as many rounds as the logarithm of the longest path. Each round is
     checkpointed to the shared folder. Edges with a NULL end and loops are ignored.
     """
+    scratch_root(edges.sparkSession)  # fails early where no shared folder is named
     edges = (
         edges.where("a is not null and b is not null and a <> b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
