@@ -17,6 +17,7 @@ Only lengths travel to the islands. The seeds come from the group and the island
 from __future__ import annotations
 
 import math
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,28 +33,54 @@ from martlake.llm.texts import BATCH_BYTES, encoded, stored
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 4096
 ISLANDS = 2
-HELD_WORDS = 400_000
+HELD_WORDS = 600_000
 
 
 # -- tokens ----------------------------------------------------------------------
 
 
 class WordIds(dict):
-    """UTF-8 word to its token ids, as little-endian 32-bit bytes; refilled when it grows too large."""
+    """UTF-8 word to its token ids, as little-endian 32-bit bytes.
+
+    When the table is full, a new one begins, which takes over from the old
+    one what still occurs.
+    """
 
     def __init__(self, path: str):
         super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
+        self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > HELD_WORDS:
+        """Make sure that all ``words`` are in the table."""
+        if len(self) > HELD_WORDS:
+            self.older = dict(self)
             self.clear()
-            new = list(words)
-        for start in range(0, len(new), 50_000):
-            part = new[start:start + 50_000]
-            done = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            ids = [e.ids for e in done]
+        new = words - self.keys()
+        for word in [w for w in new if w in self.older]:
+            self[word] = self.older[word]
+            new.discard(word)
+        # case doesn't matter to the tokenizer, and a closing mark after a letter is split off
+        stems = {word: self._stem(word) for word in new}
+        self._encode([w for w in {s for s, _ in stems.values()} | {b".", b","} if w not in self])
+        for word, (stem, mark) in stems.items():
+            self[word] = self[stem] + self[mark] if mark else self[stem]
+
+    @staticmethod
+    def _stem(word: bytes) -> tuple[bytes, bytes]:
+        if b"<|" in word:  # may be a special token, which is exact
+            return word, b""
+        lower = word.lower()
+        if lower[-1:] in (b".", b",") and b"a" <= lower[-2:-1] <= b"z":
+            return lower[:-1], lower[-1:]
+        return lower, b""
+
+    def _encode(self, words: list[bytes]) -> None:
+        for start in range(0, len(words), 50_000):
+            part = words[start:start + 50_000]
+            texts = [w.decode("utf-8", "replace") for w in part]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             joined = np.array([i for x in ids for i in x], "<u4").tobytes()
             at = 0
             for word, x in zip(part, ids):
