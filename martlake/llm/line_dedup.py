@@ -10,13 +10,15 @@ one unchanged, near the same place. Each line is therefore indexed under its seg
 and looks up its own substrings at the few places and lengths that the edits allow. Lines that
 meet are verified by banded edit distance.
 
-**Scale.** Equal lines become one row before the join. It carries hashes, never
-text. Only lines that met another are read again for the comparison. Lines shorter than ``min_chars``
+**Scale.** Equal lines become one row before the join. It carries hashes and a few letter counts, never
+text. Only lines that met another with nearly the same letters are read again for the comparison. Lines shorter than ``min_chars``
 are too common to prove a copy and always stay.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from martlake.llm.texts import free_name, stored
 
 MAX_EDITS = 2
 MIN_CHARS = 40
+LETTERS = "eanirtsh"
+FILTER_ROWS = 1 << 20
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -61,27 +65,54 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
         "id", F.xxhash64("line"))
 
 
+def _letters(line: Column) -> Column:
+    """How often each of ``LETTERS`` occurs, modulo 256, in one number."""
+    count = lambda c: ((F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))) % 256).cast("long")
+    return reduce(lambda found, c: F.shiftleft(found, 8).bitwiseOR(count(c)), LETTERS, F.lit(0).cast("long"))
+
+
+def _letters_differ(a: Column, b: Column) -> Column:
+    """By how many letters two such numbers differ, at least; k edits change at most 2 k."""
+    one = lambda x, i: F.shiftright(x, 8 * i).bitwiseAND(F.lit(255))
+    steps = [F.abs(one(a, i) - one(b, i)) for i in range(len(LETTERS))]
+    return sum(F.least(d, 256 - d) for d in steps)
+
+
+def _lines_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``lines`` whose id is among ``ids``, most others being dropped before the shuffle.
+
+    For that, the ids set bits in a filter of at most ``FILTER_ROWS`` rows of 64 bits, small enough to
+    broadcast however many ids there are.
+    """
+    slot = lambda x: F.shiftright(x, 6).bitwiseAND(F.lit(FILTER_ROWS - 1))
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), x.bitwiseAND(F.lit(63)).cast("int"))
+    bits = ids.groupBy(slot(F.col("id")).alias("slot")).agg(F.bit_or(bit(F.col("id"))).alias("bits"))
+    likely = lines.join(F.broadcast(bits), slot(F.col("id")) == F.col("slot")).where(
+        F.col("bits").bitwiseAND(bit(F.col("id"))) != 0)
+    return likely.join(ids, "id", "left_semi")
+
+
 def near_lines(documents: DataFrame, distinct: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """(id) of distinct lines that have a different, earlier line within ``max_edits`` edits.
 
-    ``distinct`` has one row per line: id, first (its first place), index and probe keys.
+    ``distinct`` has one row per line: id, letters, index and probe keys.
     """
-    index = distinct.select("id", "first", F.explode("index").alias("key"))
-    probes = distinct.select(F.col("id").alias("other"), F.col("first").alias("other_first"), F.explode("probe").alias("key"))
-    met = index.join(probes, "key").where("id <> other")
-    # rows that share a doc_id can hold different lines at one place; the hash decides between those
-    earlier = F.struct("first", "id") < F.struct("other_first", "other")
-    pairs = stored(met.select(
-        F.when(earlier, F.col("other")).otherwise(F.col("id")).alias("later"),
-        F.when(earlier, F.col("id")).otherwise(F.col("other")).alias("earlier")).distinct())
-    ids = stored(pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct())
-    texts = stored(_lines(documents, min_chars).join(ids, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line")))
-    later = texts.select(F.col("id").alias("later"), F.col("line").alias("later_line"))
-    earlier = texts.select(F.col("id").alias("earlier"), F.col("line").alias("earlier_line"))
+    index = distinct.select("id", "letters", F.explode("index").alias("key"))
+    probes = distinct.select(
+        F.col("id").alias("other"), F.col("letters").alias("other_letters"), F.explode("probe").alias("key"))
+    # most lines that merely share a segment differ in their letters and end here
+    met = index.join(probes, "key").where(
+        (F.col("id") != F.col("other")) & (_letters_differ(F.col("letters"), F.col("other_letters")) <= 2 * max_edits))
+    pairs = stored(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    # places of rows that share a doc_id can coincide; the hash decides between those
+    texts = stored(_lines_of(_lines(documents, min_chars), ids).groupBy("id").agg(
+        F.min("line").alias("line"), F.min(F.struct("doc_id", "pos", "id")).alias("first")))
+    a, b = (texts.select(F.col("id").alias(c), F.struct("line", "first").alias(f"{c}_text")) for c in "ab")
     return (
-        pairs.join(later, "later").join(earlier, "earlier")
-        .where(F.levenshtein("later_line", "earlier_line", max_edits) >= 0)
-        .select(F.col("later").alias("id")).distinct()
+        pairs.join(a, "a").join(b, "b")
+        .where(F.levenshtein("a_text.line", "b_text.line", max_edits) >= 0)
+        .select(F.greatest("a_text.first", "b_text.first")["id"].alias("id")).distinct()
     )
 
 
@@ -92,10 +123,10 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     lines = _lines(documents, max(1, min_chars))
     place = F.struct("doc_id", "pos")
     distinct = stored(
-        lines.select("id", place.alias("place"),
+        lines.select("id", place.alias("place"), _letters(F.col("line")).alias("letters"),
                      _index_keys(F.col("line"), F.col("length"), max_edits).alias("index"),
                      _probe_keys(F.col("line"), F.col("length"), max_edits).alias("probe"))
-        .groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies"),
+        .groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("letters").alias("letters"),
                            F.first("index").alias("index"), F.first("probe").alias("probe")))
     near = near_lines(documents, distinct, max_edits, min_chars).withColumn("near", F.lit(True))
     # lines that occur once and resemble no other need no decision
