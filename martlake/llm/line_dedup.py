@@ -26,7 +26,7 @@ from martlake.llm.texts import free_name, stored
 
 MAX_EDITS = 2
 MIN_CHARS = 40
-LETTERS = "eanirtsh"
+LETTERS = "etanhiorsdgwlbyu"
 FILTER_ROWS = 1 << 20
 
 
@@ -66,16 +66,16 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _letters(line: Column) -> Column:
-    """How often each of ``LETTERS`` occurs, modulo 256, in one number."""
-    count = lambda c: ((F.length(line) - F.length(F.replace(line, F.lit(c), F.lit("")))) % 256).cast("long")
-    return reduce(lambda found, c: F.shiftleft(found, 8).bitwiseOR(count(c)), LETTERS, F.lit(0).cast("long"))
+    """How often each of ``LETTERS`` occurs, modulo 16, in one number."""
+    count = lambda c: ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))) % 16).cast("long")
+    return reduce(lambda found, c: F.shiftleft(found, 4).bitwiseOR(count(c)), LETTERS, F.lit(0).cast("long"))
 
 
 def _letters_differ(a: Column, b: Column) -> Column:
     """By how many letters two such numbers differ, at least; k edits change at most 2 k."""
-    one = lambda x, i: F.shiftright(x, 8 * i).bitwiseAND(F.lit(255))
+    one = lambda x, i: F.shiftright(x, 4 * i).bitwiseAND(F.lit(15))
     steps = [F.abs(one(a, i) - one(b, i)) for i in range(len(LETTERS))]
-    return sum(F.least(d, 256 - d) for d in steps)
+    return sum(F.least(d, 16 - d) for d in steps)
 
 
 def _lines_of(lines: DataFrame, ids: DataFrame) -> DataFrame:

@@ -216,11 +216,12 @@ def drop_near_duplicates(
     """``documents`` with one row of each near-duplicate group: that of its smallest doc_id.
 
     A group whose documents all lack a doc_id keeps one of them. Among rows that share
-    id and fingerprint, one stays. Columns are returned as they came.
+    id and fingerprint, one stays. Columns are returned as they came. Fingerprints are computed twice, which
+    costs less than a stored copy of all texts.
     """
     name = free_name(documents, "fingerprint")
-    marked = stored(add_fingerprints(documents, name, shingle_words))
-    prints = marked.select("doc_id", F.col(name).alias("fingerprint"))
+    marked = add_fingerprints(documents, name, shingle_words)
+    prints = stored(add_fingerprints(documents.select("doc_id", "text"), "fingerprint", shingle_words).drop("text"))
     keepers = fingerprint_groups(prints, max_bits).where("keeper").select(
         F.col("component_id").alias("_doc"), F.col("fingerprint").alias("_print"))
     kept = marked.join(keepers, (F.col(name) == F.col("_print")) & F.col("doc_id").eqNullSafe(F.col("_doc")),

@@ -112,22 +112,19 @@ def site_shares(evidence: DataFrame, prior: float) -> DataFrame:
     return stored(joined.select("host", "path", ((F.col("good") + k * F.col("host_share")) / (F.col("n") + k)).alias("site_share")))
 
 
-def _judged(documents: DataFrame, model: Evidence, host: Column, path: Column, names: dict[str, str]) -> DataFrame:
-    """``documents`` with host, path, evidence and probability under the given names."""
-    marked = stored(add_columns(
-        documents, "text", [T.StructField(names["evidence"], T.DoubleType())],
-        lambda texts: [model.log_odds(document_statistics(encoded(texts))[1])],
-    ).withColumns({names["host"]: host, names["path"]: path}))
-    shares = site_shares(marked.select(*(F.col(names[c]).alias(c) for c in ("host", "path", "evidence"))), model.prior)
-    shares = shares.select(F.col("host").alias(names["_h"]), F.col("path").alias(names["_p"]),
-                           F.col("site_share").alias(names["site_share"]))
-    joined = marked.join(shares, F.col(names["host"]).eqNullSafe(F.col(names["_h"]))
-                         & F.col(names["path"]).eqNullSafe(F.col(names["_p"])), "left")
-    odds = F.col(names["evidence"]) + _logit(F.col(names["site_share"]))
-    return joined.withColumn(names["probability"], 1 / (1 + F.exp(-odds)))
+def _with_evidence(documents: DataFrame, model: Evidence, name: str) -> DataFrame:
+    return add_columns(documents, "text", [T.StructField(name, T.DoubleType())],
+                       lambda texts: [model.log_odds(document_statistics(encoded(texts))[1])])
 
 
-_NAMES = ("host", "path", "evidence", "site_share", "probability", "_h", "_p")
+def _with_probability(
+    judged: DataFrame, shares: DataFrame, host: Column, path: Column, evidence: Column, share: str, probability: str
+) -> DataFrame:
+    """``judged`` with its site's share of good documents, and both kinds of evidence joined."""
+    h, p = free_name(judged, "share_host"), free_name(judged, "share_path")
+    shares = shares.select(F.col("host").alias(h), F.col("path").alias(p), F.col("site_share").alias(share))
+    joined = judged.join(shares, host.eqNullSafe(F.col(h)) & path.eqNullSafe(F.col(p)), "left").drop(h, p)
+    return joined.withColumn(probability, 1 / (1 + F.exp(-(evidence + _logit(F.col(share))))))
 
 
 def classify_documents(
@@ -139,16 +136,24 @@ def classify_documents(
     other. A NULL or empty text has the evidence of a text without words. Repeated rows are
     judged alike and each count for their site. Other columns are ignored.
     """
-    needed = documents.withColumns({"_host": host, "_path": path}).select("doc_id", "text", "_host", "_path")
-    judged = _judged(needed, model, F.col("_host"), F.col("_path"), {n: n for n in _NAMES})
-    return judged.select("doc_id", "host", "path", "evidence", "site_share", "probability",
-                         (F.col("probability") >= threshold).alias("kept"))
+    needed = documents.select("doc_id", "text", host.alias("host"), path.alias("path"))
+    found = stored(_with_evidence(needed, model, "evidence").drop("text"))
+    judged = _with_probability(found, site_shares(found, model.prior), F.col("host"), F.col("path"),
+                               F.col("evidence"), "site_share", "probability")
+    return judged.withColumn("kept", F.col("probability") >= threshold)
 
 
 def keep_good_documents(
     documents: DataFrame, model: Evidence, host: Column, path: Column, threshold: float = 0.5
 ) -> DataFrame:
-    """The rows of ``documents`` that :func:`classify_documents` keeps, columns as they came."""
-    names = {n: free_name(documents, f"quality_{n}") for n in _NAMES}
-    judged = _judged(documents, model, host, path, names)
-    return judged.where(F.col(names["probability"]) >= threshold).select(*documents.columns)
+    """The rows of ``documents`` that :func:`classify_documents` keeps, columns as they came.
+
+    The evidence is computed twice, once to sum up the sites and once to filter, which costs less than a stored
+    copy of all texts.
+    """
+    needed = documents.select("text", host.alias("host"), path.alias("path"))
+    shares = site_shares(_with_evidence(needed, model, "evidence"), model.prior)
+    evidence, share, probability = (free_name(documents, n) for n in ("evidence", "site_share", "probability"))
+    judged = _with_probability(_with_evidence(documents, model, evidence), shares, host, path,
+                               F.col(evidence), share, probability)
+    return judged.where(F.col(probability) >= threshold).select(*documents.columns)
