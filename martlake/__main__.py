@@ -5,6 +5,7 @@
 
 ``daily`` loads both operational databases for the run date into the
 warehouse, rebuilds the marts and report views, and prints the data checks.
+It returns 1 if a table failed to load; the others are loaded all the same.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 from martlake.entities import FIRST_DATABASE, SECOND_DATABASE
 from martlake.plans import daily, jobs
 from martlake.plans.models import Models
+from martlake.session import apply_scale_settings, plan_bytes
 from martlake.sources.tables import read_table
 from martlake.sources.warehouse import Warehouse
 
@@ -36,8 +38,12 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="martlake")
     sub = parser.add_subparsers(dest="command", required=True)
     report = sub.add_parser("report", help="run one report over a folder of tables")
-    report.add_argument("name", choices=REPORTS)
-    report.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    report.add_argument("name", choices=(*REPORTS, *daily.REPORT_VIEWS, *daily.STAGING_VIEWS),
+                        help="a report over --tables, or a view (v_..., stg_...) of --warehouse")
+    where = report.add_mutually_exclusive_group(required=True)
+    where.add_argument("--tables", help="folder holding <table>.parquet")
+    where.add_argument("--warehouse", help="root folder of a warehouse that daily has built")
+    report.add_argument("--namespace", default="market", help="as given to daily")
     report.add_argument("--out", help="write the result as Parquet here instead of printing it")
     report.add_argument("--rows", type=int, default=50, help="rows to print")
     daily_cmd = sub.add_parser("daily", help="load one run date and rebuild the marts")
@@ -64,7 +70,13 @@ def main(argv: list[str] | None = None) -> int:
         .getOrCreate()
     )
     if args.command == "report":
-        df = getattr(jobs, args.name)(spark, args.tables)
+        if (args.name in REPORTS) != bool(args.tables):
+            parser.error(f"{args.name} needs {'--tables' if args.name in REPORTS else '--warehouse'}")
+        if args.tables:
+            df = getattr(jobs, args.name)(spark, args.tables)
+        else:
+            daily.register_views(Warehouse(spark, args.warehouse, args.namespace))
+            df = spark.table(args.name)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
@@ -78,16 +90,21 @@ def main(argv: list[str] | None = None) -> int:
         name, rest = spec.split("=", 1)
         column, n = rest.rsplit(":", 1)
         splits[name] = (column, int(n))
+    failed = False
     for i, database in enumerate((FIRST_DATABASE, SECOND_DATABASE)):
         if args.tables:
             sources = {e.source: read_table(spark, args.tables, e.source) for e in database}
         else:
             sources = daily.extract_database(spark, args.jdbc[i], database, props,
                                              partitioning=splits)
-        daily.ingest_tables(wh, sources, args.ds, ts_column=args.window_column).show(truncate=False)
+        if args.tables:
+            apply_scale_settings(spark, sum(plan_bytes(df) for df in sources.values()))
+        loads = daily.ingest_tables(wh, sources, args.ds, ts_column=args.window_column)
+        loads.show(truncate=False)
+        failed |= not loads.where("merge_failed").isEmpty()
     checks = daily.build_marts(wh, Models.from_warehouse(wh), as_of=args.ds)
     checks.show(truncate=False)
-    return 0
+    return int(failed)
 
 
 if __name__ == "__main__":

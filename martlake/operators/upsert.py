@@ -12,38 +12,23 @@ Rules kept:
    target row matched by two or more source rows is an error.
 6. Repeated target rows matched by one source row are all updated.
 
-Two plans give the same rows, and neither gathers all rows of one key in
-one task, even when a key holds a large share of the source or the target.
-
-Large source (a full re-extract): source keys are counted with a hash
-aggregate, whose partial phase reduces a heavily repeated key before the
-shuffle, and each source row is tagged with its key's count by a join whose
-buffered side holds one row per key. The target streams through a left
-join with the tagged rows, so a target key repeated many times is never
-buffered and adaptive execution can split it; only a conflicting key, which
-fails the merge, would gather its source rows. Inserts are the tagged rows
-that a left join with the target's distinct keys pairs with none; written
-as a join rather than an anti join, the tagged rows keep one shape in both
-branches, so their shuffle is done once and reused. The raw source and the
-target are each shuffled once; the other shuffles carry keys only.
-
-Small source (a day's changes into a large table), chosen by the caller
-after measuring the source: the counted source is broadcast and the target
-streams through a broadcast left join, so the target is never shuffled.
-Inserts are the source rows whose key a broadcast semi-join finds in no
-target row. The target is read twice, once whole and once for its keys.
-
-In both plans source rows with a NULL key component skip the joins and are
-appended. The conflict test of rule 5 is a filter that calls
-``raise_error``, so it is checked on the executors while the result is
-written and costs no extra pass; a failed merge never reaches the target.
+One plan serves every size. The target streams through a left join with the
+source, whose side Spark broadcasts when its measured size allows; otherwise
+both are shuffled by key and adaptive execution can split a key that repeats
+in either. Only target keys that the source mentions are then joined back to
+the source, to tell inserts from updates and to find conflicts.
+
+Rows with a NULL key component match nothing on either side, so they skip the
+joins and are appended. The conflict test of rule 5 is a branch of the result
+that returns no rows but calls ``raise_error`` on the executors; a failed
+merge never reaches the target.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions import all_not_null
@@ -67,19 +52,12 @@ def insert_all(target: DataFrame, source: DataFrame, keys: Sequence[str], column
     return src.select(*_as_insert(target, keys, columns, ""))
 
 
-def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    small_source: bool = False,
-) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``, overwriting ``columns``; returns the new target.
 
     The result has the target's columns in the target's order. Evaluating it
     fails with ``CONFLICT_MESSAGE`` when a target row matches two or more
-    source rows. Pass ``small_source=True`` only when the source's size has
-    been measured to fit in a broadcast.
+    source rows.
     """
     keys = list(keys)
     columns = list(columns)
@@ -87,25 +65,34 @@ def upsert(
     if missing:
         raise ValueError(f"columns {missing} are not in the target")
     src = source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in keys + columns])
+    skeys = [_S + k for k in keys]
 
     complete = all_not_null(keys)
-    renamed = src.where(complete).select(*[F.col(c).alias(_S + c) for c in keys + columns])
+    matchable = target.where(complete)
+    named = src.where(complete).select(*[F.col(c).alias(_S + c) for c in keys + columns])
+    updated = (
+        matchable.join(named.withColumn(_IN_S, F.lit(True)), [matchable[k] == named[_S + k] for k in keys], "left")
+        .select(*[
+            (F.when(F.col(_IN_S).isNotNull(), F.col(_S + f.name)).otherwise(F.col(f.name))
+             if f.name in columns else F.col(f.name)).cast(f.dataType).alias(f.name)
+            for f in target.schema.fields
+        ])
+    )
+    mentioned = (
+        matchable.select(*[F.col(k).alias(_S + k) for k in keys])
+        .join(named.select(*skeys), skeys, "left_semi").distinct().withColumn(_IN_T, F.lit(True))
+    )
+    placed = named.join(mentioned, skeys, "left")
+    inserts = placed.where(F.col(_IN_T).isNull()).select(*_as_insert(target, keys, columns, _S))
+    conflicts = (
+        placed.where(F.col(_IN_T).isNotNull()).groupBy(*skeys).agg(F.count(F.lit(1)).alias(_N))
+        .where(F.when(F.col(_N) > 1, F.raise_error(F.lit(CONFLICT_MESSAGE)).cast("boolean")).otherwise(F.lit(False)))
+        .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema.fields])
+    )
     never_match = src.where(~complete).select(*_as_insert(target, keys, columns, ""))
-    if small_source:
-        by_key = Window.partitionBy(*[_S + k for k in keys])
-        matchable = renamed.withColumn(_N, F.count(F.lit(1)).over(by_key)).withColumn(
-            _IN_S, F.lit(True)
-        )
-        merged = _merge_small_source(target, matchable, keys, columns)
-    else:
-        merged = _merge_large_source(target, renamed, keys, columns)
-    return merged.unionByName(never_match)
-
-
-def _conflict_guard(matched):
-    """A filter that passes every row but fails the job on a conflicting match."""
-    return F.when(matched & (F.col(_N) > 1), F.raise_error(F.lit(CONFLICT_MESSAGE))).otherwise(
-        F.lit(True)
+    return (
+        updated.unionByName(target.where(~complete)).unionByName(inserts)
+        .unionByName(never_match).unionByName(conflicts)
     )
 
 
@@ -119,50 +106,6 @@ def _as_insert(target: DataFrame, keys, columns, prefix: str):
     ]
 
 
-def _merge_large_source(target: DataFrame, renamed: DataFrame, keys, columns) -> DataFrame:
-    skeys = [_S + k for k in keys]
-    counts = renamed.groupBy(*skeys).agg(F.count(F.lit(1)).alias(_N))
-    tagged = renamed.join(counts, on=skeys, how="inner").withColumn(_IN_S, F.lit(True))
-    cond = [target[k] == tagged[_S + k] for k in keys]
-    updated = (
-        target.join(tagged, on=cond, how="left")
-        .where(_conflict_guard(F.col(_IN_S).isNotNull()))
-        .select(*[
-            (F.when(F.col(_IN_S).isNotNull(), F.col(_S + f.name)).otherwise(F.col(f.name))
-             if f.name in columns else F.col(f.name)).cast(f.dataType).alias(f.name)
-            for f in target.schema.fields
-        ])
-    )
-    target_keys = (
-        target.select(*[F.col(k).alias(_S + k) for k in keys]).distinct().withColumn(_IN_T, F.lit(True))
-    )
-    inserts = tagged.join(target_keys, on=skeys, how="left").where(F.col(_IN_T).isNull())
-    return updated.unionByName(inserts.select(*_as_insert(target, keys, columns, _S)))
-
-
-def _merge_small_source(target: DataFrame, matchable: DataFrame, keys, columns) -> DataFrame:
-    small = F.broadcast(matchable)
-    cond = [target[k] == small[_S + k] for k in keys]
-    updated = (
-        target.join(small, on=cond, how="left")
-        .where(_conflict_guard(F.col(_IN_S).isNotNull()))
-        .select(*[
-            (F.when(F.col(_IN_S).isNotNull(), F.col(_S + f.name)).otherwise(F.col(f.name))
-             if f.name in columns else F.col(f.name)).cast(f.dataType).alias(f.name)
-            for f in target.schema.fields
-        ])
-    )
-    source_keys = F.broadcast(matchable.select(*[_S + k for k in keys]).distinct())
-    hit = [target[k] == source_keys[_S + k] for k in keys]
-    matched_keys = (
-        target.join(source_keys, on=hit, how="left_semi")
-        .select(*[F.col(k).alias(_S + k) for k in keys])
-        .distinct()
-    )
-    inserts = matchable.join(F.broadcast(matched_keys), on=[_S + k for k in keys], how="left_anti")
-    return updated.unionByName(inserts.select(*_as_insert(target, keys, columns, _S)))
-
-
 def latest_per_key(snapshots: DataFrame, keys: Sequence[str], order_column: str = "dt") -> DataFrame:
     """One row per complete key: the row with the greatest ``order_column``; NULL-key rows all kept.
 

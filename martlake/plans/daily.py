@@ -20,11 +20,12 @@ from martlake.entities import Entity, entity
 from martlake.operators.upsert import latest_per_key
 from martlake.plans.checks.model_checks import run_checks
 from martlake.plans.models import Models, dim_calendar
+from martlake.plans.models.staging import STAGING_COLUMNS, stage
 from martlake.plans.reports import business as R
 from martlake.sources.http_feed import read_feed_lines
 from martlake.sources.jdbc import extract_full, extract_partitioned, extract_window
 from martlake.sources.tables import conform
-from martlake.sources.warehouse import MergeConflictError, Warehouse
+from martlake.sources.warehouse import MergeConflictError, Warehouse, scratch_root
 
 log = logging.getLogger(__name__)
 
@@ -110,18 +111,16 @@ def ingest_tables(
 
     ``sources`` maps a table name (an entity's source or landing name) to its
     extract. With ``ts_column`` each extract is first cut to the day before
-    ``ds`` by that column, a filter the source scan receives. Tables load
-    concurrently on the shared cluster. A table whose load fails for any
+    ``ds`` by that column, a filter the source scan receives; a table without
+    the column is loaded in full. Tables load concurrently on the shared cluster. A table whose load fails for any
     reason is reported with ``merge_failed`` set (and NULL counts where
     nothing could be read); the other tables still load.
     """
     wh.ensure_database(wh.stage_db)
     wh.ensure_database(wh.landing_db)
-    if ts_column is not None:
-        sources = {n: extract_window(df, ts_column, ds) for n, df in sources.items()}
     names = list(sources)
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(names)))) as pool:
-        loads = list(pool.map(lambda n: _load_isolated(wh, n, sources[n], ds), names))
+        loads = list(pool.map(lambda n: _load_isolated(wh, n, sources[n], ds, ts_column), names))
     rows = [(x.table_name, x.merge_failed, x.snapshot_rows, x.landing_rows) for x in loads]
     return wh.spark.createDataFrame(rows, LOAD_SCHEMA)
 
@@ -133,9 +132,11 @@ def _count_or_none(frame_of) -> int | None:
         return None
 
 
-def _load_isolated(wh: Warehouse, table: str, source: DataFrame, ds) -> TableLoad:
+def _load_isolated(wh: Warehouse, table: str, source: DataFrame, ds, ts_column: str | None = None) -> TableLoad:
     """``load_table`` that reports any failure in its row instead of stopping the other tables."""
     try:
+        if ts_column is not None and ts_column in source.columns:
+            source = extract_window(source, ts_column, ds)
         return load_table(wh, table, source, ds)
     except Exception as exc:
         log.warning("loading %s for %s failed: %s", table, ds, exc)
@@ -162,7 +163,8 @@ def backfill(
     """
     ent = ent or entity(table)
     snaps = wh.read_snapshots(table, ent.schema, start, end)
-    chosen = latest_per_key(snaps, ent.keys, "dt").drop("dt")
+    scratch_root(wh.spark)  # the chosen rows are written once, as the merge reads them several times
+    chosen = latest_per_key(snaps, ent.keys, "dt").drop("dt").checkpoint()
     return wh.upsert(table, chosen, ent.keys, ent.merge_columns)
 
 
@@ -188,6 +190,8 @@ FEED_SCHEMAS = {
 def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Parse archived feed CSV: one header row per file, doubled quotes, quoted line breaks.
 
+    A header whose names or order differ from the schema fails the read.
+
     Without a schema the column types are inferred, which costs an extra pass
     and reads a zip prefix such as ``01037`` as the number 1037; pass a schema
     wherever the columns are known.
@@ -196,6 +200,7 @@ def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType | None =
     return (
         reader
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -234,6 +239,11 @@ def load_feed_from_archive(
 
 # -- marts ---------------------------------------------------------------------
 
+STAGING_VIEWS = {
+    "stg_category_translation" if name.startswith("product_category") else f"stg_{name}": name
+    for name in STAGING_COLUMNS
+}
+
 REPORT_VIEWS = {
     "v_top_customers": lambda m: R.top_customers(m["fact_orders"], m["fact_order_items"]),
     "v_avg_orders_per_customer": lambda m: R.avg_orders_per_customer(m["fact_orders"]),
@@ -260,6 +270,39 @@ REPORT_VIEWS = {
 }
 
 
+class _Tables:
+    """Marts and staging views by name, always in their current version."""
+
+    def __init__(self, wh: Warehouse, models: Models | None):
+        self.wh, self.models = wh, models
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if not name.startswith("stg_"):
+            return self.wh.table(self.wh.marts_db, name)
+        ent = entity(STAGING_VIEWS[name])
+        if self.wh.exists(self.wh.landing_db, ent.source):
+            return stage(self.wh.landing(ent.source), ent.name)
+        if self.models is None:
+            raise LookupError(f"no landing table for {name}")
+        return getattr(self.models, name)
+
+
+def register_views(wh: Warehouse, models: Models | None = None) -> None:
+    """Register the staging views and the reports over the stored tables.
+
+    Staging views read the landing tables, or ``models`` where there is none; a table that neither has
+    gets no view. A new session can call this on an existing warehouse to query its reports.
+    """
+    tables = _Tables(wh, models)
+    for name in STAGING_VIEWS:
+        try:
+            wh.register_view(name, lambda name=name: tables[name])
+        except LookupError as exc:
+            log.info("no view %s: %s", name, exc)
+    for name, make in REPORT_VIEWS.items():
+        wh.register_view(name, lambda make=make: make(tables))
+
+
 def build_marts(
     wh: Warehouse,
     models: Models,
@@ -285,8 +328,5 @@ def build_marts(
     wh.ensure_database(wh.marts_db)
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         stored = dict(zip(built, pool.map(lambda n: wh.save_mart(n, built[n]), built)))
-    stored["stg_order_reviews"] = models.stg_order_reviews
-    stored["stg_customers"] = models.stg_customers
-    for name, make in REPORT_VIEWS.items():
-        wh.register_view(name, make(stored))
+    register_views(wh, models)
     return wh.replace_table(wh.marts_db, "data_checks", run_checks(stored))

@@ -11,32 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STAGING_COLUMNS = {
-    "orders": ["order_id", "customer_id", "order_status", "order_purchase_timestamp",
-               "order_approved_at", "order_delivered_carrier_date",
-               "order_delivered_customer_date", "order_estimated_delivery_date",
-               "updated_at_timestamp"],
-    "order_items": ["order_id", "order_item_id", "product_id", "seller_id",
-                    "shipping_limit_date", "price", "freight_value", "updated_at_timestamp"],
-    "order_payments": ["order_id", "payment_sequential", "payment_type",
-                       "payment_installments", "payment_value", "updated_at_timestamp"],
-    "order_reviews": ["review_id", "order_id", "review_score", "review_comment_title",
-                      "review_comment_message", "review_creation_date",
-                      "review_answer_timestamp", "updated_at_timestamp"],
-    "products": ["product_id", "product_category_name", "product_name_lenght",
-                 "product_description_lenght", "product_photos_qty", "product_weight_g",
-                 "product_length_cm", "product_height_cm", "product_width_cm",
-                 "updated_at_timestamp"],
-    "product_category_name_translation": ["product_category_name",
-                                          "product_category_name_english",
-                                          "updated_at_timestamp"],
-    "sellers": ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
-                "updated_at_timestamp"],
-    "customers": ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
-                  "customer_city", "customer_state", "updated_at_timestamp"],
-    "geolocation": ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
-                    "geolocation_city", "geolocation_state", "updated_at_timestamp"],
-}
+from martlake.entities import ALL, UPDATED_AT
+
+STAGING_COLUMNS = {e.name: e.columns for e in ALL if UPDATED_AT in e.columns}
 
 
 def stage(landing: DataFrame, entity_name: str) -> DataFrame:

@@ -190,8 +190,8 @@ def orders_by_region(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def approx_orders_by_state(fact_orders: DataFrame, customers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``orders_by_region`` estimated with HyperLogLog++ sketches (relative error about ``rsd``).
+def approx_orders_by_state(fact_orders: DataFrame, customers: DataFrame, log2_size: int = 13) -> DataFrame:
+    """``orders_by_region`` estimated with HyperLogLog sketches of 2^``log2_size`` registers (error about 1%).
 
     Each task folds its order ids into one sketch per state, so only
     sketches are shuffled, not the ids.
@@ -200,7 +200,8 @@ def approx_orders_by_state(fact_orders: DataFrame, customers: DataFrame, rsd: fl
     pairs = fact_orders.select("order_id", "customer_id").join(states, "customer_id")
     return (
         pairs.groupBy("customer_state")
-        .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_total_orders"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", F.lit(log2_size))).cast("double")
+             .alias("approx_total_orders"))
         .orderBy(F.desc("approx_total_orders"), F.asc("customer_state"))
     )
 

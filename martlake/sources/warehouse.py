@@ -10,7 +10,8 @@ Stage tables point at the day's snapshot folder, so replacing a stage copies
 nothing. Landing, mart and feed tables are catalog tables over Parquet; a
 rebuild or an upsert writes a new version folder and then points the table
 at it. A job that fails while writing leaves the table as it was, and a
-table is never overwritten while a query reads it.
+table is never overwritten while a query reads it. A session whose catalog
+does not know a table finds its newest complete version under the root.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,11 +30,6 @@ from pyspark.sql import types as T
 from martlake.operators.upsert import CONFLICT_MESSAGE, insert_all, upsert
 
 
-# Largest source an upsert broadcasts: a day's changes of a wide table stay
-# well under a few hundred megabytes at this many rows.
-SMALL_SOURCE_ROWS = 200_000
-
-
 class MergeConflictError(RuntimeError):
     """A landing row matched more than one source row; the landing table is unchanged."""
 
@@ -79,6 +75,9 @@ class Warehouse:
         self.landing_db = f"{namespace}_landing"
         self.marts_db = f"{namespace}_marts"
         self.feeds_db = f"{namespace}_feeds"
+        self._views: dict[str, tuple[Callable[[], DataFrame], set[tuple[str, str]]]] = {}
+        self._written: dict[tuple[str, str], list[str]] = {}
+        self._reads = threading.local()
 
     @classmethod
     def create(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:
@@ -105,7 +104,7 @@ class Warehouse:
         return f"{self.root}/archive/{feed}/dt={_day(ds)}"
 
     def _version_path(self, db: str, table: str, tag: str | None) -> str:
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         label = f"{tag}-" if tag else ""
         return f"{self.root}/tables/{db}/{table}/v-{label}{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -150,31 +149,74 @@ class Warehouse:
     # -- catalog tables -----------------------------------------------------
 
     def exists(self, db: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{db}.{table}")
+        """Whether the table is in the catalog, or was stored by an earlier session and now is again."""
+        return self.spark.catalog.tableExists(f"{db}.{table}") or self._restore(db, table)
+
+    def _restore(self, db: str, table: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/tables/{db}/{table}")
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return False
+        versions = [v.getPath() for v in fs.listStatus(path) if v.getPath().getName().startswith("v-")]
+        whole = [v for v in versions if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
+        if not whole:
+            return False
+        newest = max(whole, key=lambda v: v.getName().split("-")[-2]).toString()
+        self.ensure_database(db)
+        self.spark.catalog.createTable(
+            f"{db}.{table}", path=newest, source="parquet", schema=self.spark.read.parquet(newest).schema)
+        return True
 
     def table(self, db: str, table: str) -> DataFrame:
+        if not self.exists(db, table):
+            raise LookupError(f"{db}.{table} is not in the catalog, and {self.root} holds no version of it")
+        if getattr(self._reads, "tables", None) is not None:
+            self._reads.tables.add((db, table))
         return self.spark.table(self.table_name(db, table))
 
     def replace_table(self, db: str, table: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``db.table`` and point the table at it.
 
         A table whose columns change is registered again with the new schema.
+        Views that read the table are registered again, so they show its new rows.
         """
         self.ensure_database(db)
         path = self._version_path(db, table, tag)
         df.write.mode("errorifexists").parquet(path)
+        self._written.setdefault((db, table), []).append(path)
+        self._point(db, table, path, df)
+        for view, (make, tables) in list(self._views.items()):
+            if (db, table) in tables:
+                self.register_view(view, make)
+        return self.table(db, table)
+
+    def _point(self, db: str, table: str, path: str, df: DataFrame) -> None:
         name = self.table_name(db, table)
         same_shape = self.exists(db, table) and _shape(self.table(db, table).schema) == _shape(df.schema)
         if same_shape:
             try:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 self.spark.sql(f"REFRESH TABLE {name}")
-                return self.spark.table(name)
+                return
             except AnalysisException:
                 pass
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet", schema=df.schema)
-        return self.spark.table(name)
+
+    def expire_versions(self, db: str, table: str, keep: int = 2) -> int:
+        """Remove all but the newest ``keep`` versions that this object wrote; returns how many went.
+
+        The current version always stays, and so do versions of earlier runs. Results
+        that still read a removed version fail.
+        """
+        written = self._written.get((db, table), [])
+        current = self.location(db, table).rstrip("/").rsplit("/", 1)[-1]
+        old = [v for v in written[:-max(1, keep)] if not v.endswith(current)]
+        for version in old:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(version)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            written.remove(version)
+        return len(old)
 
     def location(self, db: str, table: str) -> str:
         rows = (
@@ -223,41 +265,24 @@ class Warehouse:
         keys: Sequence[str],
         columns: Sequence[str],
         tag: str | None = None,
-        broadcast_rows: int = SMALL_SOURCE_ROWS,
         target_empty: bool | None = None,
     ) -> DataFrame:
         """Merge ``source`` into the landing table; on a key conflict the table is unchanged.
 
         An empty landing table (a first load) takes every source row without
-        a join. Otherwise the source is counted first: at most
-        ``broadcast_rows`` rows (a day's changes) are broadcast so the landing
-        table is merged without being shuffled; such a source is kept in
-        memory while the merge reads it several times. A larger source (a
-        full re-extract) takes the shuffled plan. ``broadcast_rows=0`` always
-        shuffles. ``target_empty`` skips the probe for callers that know the
+        a join. ``target_empty`` skips the look for callers that know the
         answer, such as a load that has just created the landing table.
         """
         target = self.landing(table)
         if target_empty is None:
-            target_empty = target.limit(1).count() == 0
-        cached = None
-        if target_empty:
-            merged = insert_all(target, source, keys, columns)
-        else:
-            small = broadcast_rows > 0 and source.limit(broadcast_rows + 1).count() <= broadcast_rows
-            if small:
-                cached = source.persist(StorageLevel.MEMORY_AND_DISK)
-                source = cached
-            merged = upsert(target, source, keys, columns, small_source=small)
+            target_empty = target.isEmpty()
+        merge = insert_all if target_empty else upsert
         try:
-            return self.replace_table(self.landing_db, table, merged, tag)
+            return self.replace_table(self.landing_db, table, merge(target, source, keys, columns), tag)
         except Exception as exc:
             if CONFLICT_MESSAGE in str(exc):
                 raise MergeConflictError(f"{table}: {CONFLICT_MESSAGE}") from exc
             raise
-        finally:
-            if cached is not None:
-                cached.unpersist()
 
     # -- marts and views ----------------------------------------------------
 
@@ -265,6 +290,14 @@ class Warehouse:
         """Store a dimension or fact, replacing the previous build."""
         return self.replace_table(self.marts_db, table, df)
 
-    def register_view(self, name: str, df: DataFrame) -> None:
-        """Expose a report as a session view, evaluated on read."""
-        df.createOrReplaceTempView(name)
+    def register_view(self, name: str, make: Callable[[], DataFrame]) -> None:
+        """Expose what ``make`` builds from this warehouse's tables as a session view.
+
+        The view follows its tables: it is built again whenever one is replaced.
+        """
+        self._reads.tables = set()
+        try:
+            make().createOrReplaceTempView(name)
+            self._views[name] = make, self._reads.tables
+        finally:
+            self._reads.tables = None

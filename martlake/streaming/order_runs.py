@@ -1,18 +1,22 @@
 """Apply daily change extracts to a landing table as a stream of runs.
 
-Runs arrive as ``dt=YYYY-MM-DD`` folders, each complete, in date order. Each
-micro-batch applies its runs in date order with the keyed upsert, writing
-the landing table after every run. The landing version written for a run is
-tagged with its date, and a batch skips every run at or before the tagged
-date. A batch replayed after a stop, when the landing table was written but
-the stream's progress was not yet committed, therefore reapplies nothing:
-each run is applied exactly once.
+Runs arrive as ``dt=YYYY-MM-DD`` folders. Each micro-batch applies its runs in
+date order with the keyed upsert, writing the landing table after every run.
+Files that arrive later, for a date already applied or an earlier one, are a
+run of their own and are merged when they arrive.
+
+The landing version written for a run is tagged with the stream, the batch and
+the date. When a batch is replayed after a stop, because its landing table was
+written but the stream's progress was not, the runs up to the tagged one are
+skipped. So each run is applied exactly once.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
+import zlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,28 +25,32 @@ from pyspark.sql.streaming import StreamingQuery
 from martlake.entities import ORDERS, Entity
 from martlake.sources.warehouse import Warehouse
 
-_TAG = "run="
+def _tag(wh: Warehouse, table: str) -> list[str]:
+    """(stream, batch, date) of the last applied run, or an empty list."""
+    tag = wh.version_tag(wh.landing_db, table) or ""
+    return tag[len("run="):].split("_") if tag.startswith("run=") else []
 
 
 def applied_run(wh: Warehouse, table: str) -> _dt.date | None:
     """The date of the last run applied to the landing table, if any."""
-    tag = wh.version_tag(wh.landing_db, table)
-    if not tag or not tag.startswith(_TAG):
-        return None
-    return _dt.date.fromisoformat(tag[len(_TAG):])
+    tag = _tag(wh, table)
+    return _dt.date.fromisoformat(tag[2]) if tag else None
+
 
+def apply_runs(wh: Warehouse, table: str, ent: Entity, stream: str):
+    """The function that merges one micro-batch; ``stream`` tells streams with the same batch numbers apart."""
 
-def _apply_runs(wh: Warehouse, table: str, ent: Entity):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = applied_run(wh, table)
+        tag = _tag(wh, table)
+        done = tag[2] if tag[:2] == [stream, str(batch_id)] else ""
         batch = batch.persist()
         try:
             days = [r["dt"] for r in batch.select("dt").distinct().orderBy("dt").collect()]
             for day in days:
-                if done is not None and day <= done:
-                    continue
-                run = batch.where(F.col("dt") == F.lit(day)).drop("dt")
-                wh.upsert(table, run, ent.keys, ent.merge_columns, tag=f"{_TAG}{day.isoformat()}")
+                if day.isoformat() > done:
+                    run = batch.where(F.col("dt") == F.lit(day)).drop("dt")
+                    wh.upsert(table, run, ent.keys, ent.merge_columns,
+                              tag=f"run={stream}_{batch_id}_{day.isoformat()}")
         finally:
             batch.unpersist()
 
@@ -61,7 +69,7 @@ def start_run_upserts(
     schema = T.StructType(list(ent.schema.fields) + [T.StructField("dt", T.DateType(), True)])
     runs = wh.spark.readStream.schema(schema).parquet(runs_path)
     writer = (
-        runs.writeStream.foreachBatch(_apply_runs(wh, table, ent))
+        runs.writeStream.foreachBatch(apply_runs(wh, table, ent, f"{zlib.crc32(checkpoint_location.encode()):08x}"))
         .option("checkpointLocation", checkpoint_location)
         .queryName(f"runs_into_{table}")
     )

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 from martlake.__main__ import main
+from martlake.sources.warehouse import Warehouse
 
 
 def test_report_command_writes_parquet(spark, sf001, tmp_path):
@@ -31,3 +35,29 @@ def test_daily_command_loads_both_databases_over_jdbc(spark, data_dir, tmp_path)
                  "--warehouse", str(tmp_path / "wh"), "--ds", "2025-08-23",
                  "--namespace", f"cli_{uuid.uuid4().hex[:6]}"]) == 0
     assert spark.table("v_revenue_by_category").count() > 0
+
+
+def test_a_second_process_merges_into_the_first_ones_landing(spark, data_dir, tmp_path):
+    root = str(tmp_path / "wh")
+    tables = f"{data_dir}/sf0.001"
+
+    def daily(ds: str, *more: str) -> subprocess.CompletedProcess:
+        return subprocess.run(
+            [sys.executable, "-m", "martlake", "daily", "--tables", tables, "--warehouse", root, "--ds", ds,
+             "--namespace", "twice", *more], capture_output=True, text=True, timeout=600)
+
+    first = daily("2025-08-23")
+    assert first.returncode == 0, first.stderr[-2000:]
+    wh = Warehouse(spark, root, "twice")
+    orders = wh.landing("shop_orders").count()
+    assert orders == spark.read.parquet(f"{tables}/shop_orders.parquet").count()
+    # the lead tables have no such column and load in full
+    second = daily("2025-08-23", "--window-column", "updated_at_timestamp")
+    assert "leads_closed" in second.stdout and "shop_orders" in second.stdout
+    assert second.returncode == int("|true " in second.stdout.replace("true|", "true "))
+    later = Warehouse(spark, root, "twice")
+    spark.sql("DROP DATABASE twice_landing CASCADE")  # only the catalog entries; the tables are external
+    assert later.landing("shop_orders").count() >= orders
+    assert main(["report", "v_monthly_orders_trend", "--warehouse", root, "--namespace", "twice",
+                 "--out", str(tmp_path / "trend")]) == 0
+    assert spark.read.parquet(str(tmp_path / "trend")).count() > 0

@@ -76,13 +76,14 @@ def test_line_total_keeps_nine_decimals(spark):
     assert df.select(F.lit(1)).count() == 1
 
 
-def test_scale_settings_aim_at_128_megabyte_partitions():
+def test_scale_settings_grow_partitions_with_the_input():
     from martlake.session import scale_settings
 
     small = scale_settings(48 * 1024 * 1024, 8)
     assert small["spark.sql.shuffle.partitions"] == "8"
     big = scale_settings(100 * 1024**4, 8000)
-    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (128 * 1024**2))
+    assert 8000 <= int(big["spark.sql.shuffle.partitions"]) <= 50_000  # as many as a driver can track
+    assert int(big["spark.sql.files.maxPartitionBytes"]) >= 100 * 1024**4 // 50_000
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

@@ -39,8 +39,6 @@ def test_upsert_with_unique_keys_is_idempotent_and_unions_keys(spark, target_row
     target = spark.createDataFrame(_unique(target_rows), SCHEMA)
     source = spark.createDataFrame(_unique(source_rows), SCHEMA)
     once = upsert(target, source, ["k"], ["v"])
-    small = upsert(target, source, ["k"], ["v"], small_source=True)
-    assert _collect(once) == _collect(small)
     assert {r[0] for r in once.collect()} == {r[0] for r in _unique(target_rows + source_rows)}
     twice = upsert(once, source, ["k"], ["v"])
     assert _collect(twice) == _collect(once)

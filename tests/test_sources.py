@@ -197,3 +197,30 @@ def test_replacing_a_table_with_new_columns_takes_the_new_schema(spark):
     wider = spark.createDataFrame([(3, "c", 1.5)], "k bigint, v string, w double")
     assert wh.replace_table(wh.marts_db, "t", wider).columns == ["k", "v", "w"]
     assert [tuple(r) for r in wh.table(wh.marts_db, "t").collect()] == [(3, "c", 1.5)]
+
+
+def test_views_follow_their_tables_and_old_versions_expire(spark):
+    wh = Warehouse.create(spark)
+    wh.save_mart("numbers", spark.range(3))
+    wh.register_view("v_numbers", lambda: wh.table(wh.marts_db, "numbers").selectExpr("count(*) as n"))
+    for n in (4, 5, 6):
+        wh.save_mart("numbers", spark.range(n))
+    assert spark.table("v_numbers").first()["n"] == 6
+    assert wh.expire_versions(wh.marts_db, "numbers", keep=2) == 2
+    assert wh.expire_versions(wh.marts_db, "numbers", keep=1) == 1
+    assert spark.table("v_numbers").first()["n"] == 6
+
+
+def test_a_feed_with_reordered_columns_fails_and_changes_nothing(spark):
+    from martlake.plans import daily
+
+    wh = Warehouse.create(spark)
+    header, row = "seller_id,seller_zip_code_prefix,seller_city,seller_state", "s1,01037,santos,SP"
+    turned = "seller_id,seller_city,seller_zip_code_prefix,seller_state", "s1,santos,01037,SP"
+    for ds, lines in (("2025-08-23", (header, row)), ("2025-08-24", turned)):
+        spark.createDataFrame([(x,) for x in ["\n".join(lines)]], "line string").coalesce(1).write.text(
+            wh.archive_path("sellers", ds))
+    daily.load_feed_from_archive(wh, "sellers", "2025-08-23")
+    with pytest.raises(Exception):
+        daily.load_feed_from_archive(wh, "sellers", "2025-08-24")
+    assert wh.table(wh.feeds_db, "sellers").first()["seller_zip_code_prefix"] == "01037"

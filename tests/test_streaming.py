@@ -9,7 +9,7 @@ from martlake.plans.reports import business as R
 from martlake.plans.models.star import fact_orders, int_orders_enriched
 from martlake.sources.warehouse import Warehouse
 from martlake.streaming.monthly_trend import RESULT_TABLE, start_monthly_orders_trend
-from martlake.streaming.order_runs import applied_run, start_run_upserts
+from martlake.streaming.order_runs import applied_run, apply_runs, start_run_upserts
 from tests.frames import frame, ts
 
 
@@ -41,12 +41,21 @@ def test_runs_apply_once_across_restarts_and_replays(spark):
                    for r in wh.landing("shop_orders").collect())
     assert final == [("n1", "shipped", None), ("n1", "shipped", None),
                      ("o1", "delivered", _dt.datetime(2025, 8, 20, 10))]
-    # A fresh checkpoint replays every file, as after a crash before progress was
-    # committed; the runs the landing already holds are skipped.
-    start_run_upserts(wh, "shop_orders", incoming, f"{wh.root}/ckpt-b").awaitTermination()
-    again = sorted((r["order_id"], r["order_status"], r["updated_at_timestamp"])
-                   for r in wh.landing("shop_orders").collect())
-    assert again == final
+    # A late file of an applied date and a run of an earlier one are merged when they arrive.
+    _run(spark, [dict(order_id="late", order_status="created")]).write.mode("append").parquet(f"{incoming}/dt={days[1]}")
+    _run(spark, [dict(order_id="early", order_status="created")]).write.parquet(f"{incoming}/dt=2025-08-20")
+    start_run_upserts(wh, "shop_orders", incoming, f"{wh.root}/ckpt-a").awaitTermination()
+    assert sorted(r["order_id"] for r in wh.landing("shop_orders").collect()) == ["early", "late", "n1", "n1", "o1"]
+
+
+def test_a_replayed_batch_changes_nothing(spark):
+    wh = Warehouse.create(spark)
+    wh.put_landing("shop_orders", _run(spark, [dict(order_id="o1", order_status="created")]))
+    batch = _run(spark, [dict(order_id=None, order_status="x")]).selectExpr("*", "date'2025-08-23' as dt")
+    apply = apply_runs(wh, "shop_orders", E.ORDERS, "s")
+    for batch_id, rows in [(4, 2), (4, 2), (5, 3)]:
+        apply(batch, batch_id)
+        assert wh.landing("shop_orders").count() == rows
 
 
 def test_monthly_counts_survive_restart_and_late_rows(spark):

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import types as T
 
+from martlake import entities as E
 from martlake.operators.upsert import CONFLICT_MESSAGE, latest_per_key, upsert
+from tests.frames import frame
 
 SCHEMA = T.StructType([
     T.StructField("k", T.LongType()), T.StructField("v", T.StringType()),
@@ -89,49 +94,45 @@ def test_heavily_repeated_new_key_is_inserted_whole(spark):
     assert counts[100] == 5000 and sum(counts.values()) == 10 + 5000 + 10
 
 
-def test_named_merges_use_their_entity_keys(spark):
-    from martlake import entities as E
-    from martlake.plans import merges
-    from tests.frames import frame
-
-    landing = frame(spark, E.SELLERS, [dict(seller_id="s1", seller_city="old")])
-    stage = frame(spark, E.SELLERS, [dict(seller_id="s1", seller_city="new"),
-                                     dict(seller_id="s2", seller_city="x")])
-    got = sorted((r["seller_id"], r["seller_city"]) for r in merges.merge_sellers(landing, stage).collect())
-    assert got == [("s1", "new"), ("s2", "x")]
-
-
-@pytest.mark.parametrize("small", [False, True])
-def test_both_plans_keep_the_rules(spark, small):
-    target = df(spark, [(1, "a", "t0"), (2, "b", "t0"), (2, "b2", "t0"), (3, "c", "t0"),
-                        (None, "n", "t0")])
-    source = df(spark, [(1, None, "t1"), (2, "B", "t1"), (4, "d", "t1"), (4, "d2", "t1"),
-                        (None, "m", "t1")])
-    result = upsert(target, source, ["k"], ["v"], small_source=small)
-    got = sorted(map(tuple, result.collect()), key=repr)
-    assert got == sorted([(1, None, "t0"), (2, "B", "t0"), (2, "B", "t0"), (3, "c", "t0"),
-                          (4, "d", None), (4, "d2", None), (None, "n", "t0"), (None, "m", None)],
-                         key=repr)
-    with pytest.raises(Exception, match=CONFLICT_MESSAGE):
-        upsert(result, source, ["k"], ["v"], small_source=small).collect()
-
-
-def test_small_source_plan_never_shuffles_the_target(spark):
+def test_small_source_is_broadcast_by_its_size(spark, tmp_path):
     target = spark.range(1000).selectExpr("id as k", "'x' as v", "'t' as u")
-    source = spark.range(990, 1010).selectExpr("id as k", "'y' as v", "'s' as u")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        merged = upsert(target, source, ["k"], ["v"], small_source=True)
-        plan = merged._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
-    for line in plan.splitlines():
-        if "Exchange hashpartitioning" in line:
-            assert "__src_" in line, line
+    spark.range(990, 1010).selectExpr("id as k", "'y' as v", "'s' as u").write.parquet(str(tmp_path / "s"))
+    merged = upsert(target, spark.read.parquet(str(tmp_path / "s")), ["k"], ["v"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin [k" not in plan
     assert merged.count() == 1010
 
 
+def test_null_key_target_rows_skip_the_joins(spark):
+    target = spark.range(1000).selectExpr("nullif(id % 2, 0) as k", "cast(id as string) as v", "'t' as u")
+    merged = upsert(target, df(spark, [(5, "n", "s")]), ["k"], ["v"])
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join"):plan.index("Union", 10) if "Union" in plan[10:] else None]
+    assert "isnotnull" in joined
+    assert merged.where("k is null").count() == 500 and merged.count() == 1001
+
+
+@pytest.mark.parametrize("ent", E.ALL, ids=lambda e: e.name)
+def test_every_entity_merges_its_listed_columns(spark, ent):
+    value = {"string": "{}", "bigint": 0, "double": 0.5, "boolean": True, "date": dt.date(2025, 1, 1),
+             "timestamp_ntz": dt.datetime(2025, 1, 1), "decimal(18,2)": Decimal("1.00")}
+
+    def row(key: int, version: int) -> dict:
+        out = {}
+        for f in ent.schema.fields:
+            v, n = value[f.dataType.simpleString()], key if f.name in ent.keys else version
+            out[f.name] = (f"{f.name}{n}" if isinstance(v, str) else n % 2 == 0 if isinstance(v, bool)
+                           else v + dt.timedelta(days=n) if isinstance(v, dt.date) else v + n)
+        return out
+
+    landing, stage = frame(spark, ent, [row(1, 1), row(2, 1)]), frame(spark, ent, [row(2, 2), row(3, 2)])
+    got = {tuple(r[k] for k in ent.keys): r.asDict() for r in upsert(landing, stage, ent.keys, ent.merge_columns).collect()}
+    kept = {c: row(2, 1)[c] for c in ent.columns if c == E.UPDATED_AT}
+    added = {c: None for c in kept}
+    expected = [row(1, 1), row(2, 2) | kept, row(3, 2) | added]
+    assert got == {tuple(r[k] for k in ent.keys): r for r in expected}
+
+
 def test_insert_all_equals_upsert_into_empty_target(spark):
     from martlake.operators.upsert import insert_all
 
