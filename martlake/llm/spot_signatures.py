@@ -8,8 +8,8 @@ Jaccard similarity of their sets.
 
 **Finding near copies.** Sets whose sizes differ by more than the threshold
 allows can't reach it, so sets are partitioned by size and each looks only into its own and the next
-larger partition. There it meets sets that share one of its first few spots in hash order, which no set above
-the threshold can avoid. Equal sets are one row throughout.
+larger partition. There it meets sets that share one of its few rarest spots, which no set above
+the threshold can avoid. So spots that many texts hold bring few sets together. Equal sets are one row throughout.
 """
 
 from __future__ import annotations
@@ -71,6 +71,18 @@ def compare_versions(versions: DataFrame) -> DataFrame:
         likeness(F.col("spots"), F.col("next_spots")).alias("near_next"))
 
 
+def rarest_first(sets: DataFrame) -> DataFrame:
+    """(id, ranked) from (id, spots): each set's spots, those that the fewest sets hold first.
+
+    The counts are stored, so the join with them is one that adaptive execution can split at a hot spot.
+    Empty sets are left out.
+    """
+    each = sets.select("id", F.explode("spots").alias("spot"))
+    counts = stored(each.groupBy("spot").agg(F.count("*").alias("n")))
+    return each.join(counts, "spot").groupBy("id").agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("n", "spot"))), lambda s: s["spot"]).alias("ranked"))
+
+
 def near_copies(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id and component_id (smallest doc_id reachable over links of ``threshold`` or more) of every document.
 
@@ -79,11 +91,11 @@ def near_copies(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     prints = stored(documents.select("doc_id", spots(F.col("text")).alias("spots")).withColumn("id", F.xxhash64("spots")))
     sets = stored(prints.groupBy("id").agg(F.min("doc_id").alias("first_doc"), F.first("spots").alias("spots")))
-    size = F.size("spots")
+    size = F.size("ranked")
     part = F.floor(F.log(size.cast("double")) / math.log(1 / threshold)).cast("int")
     # a set shares at least ``threshold`` of its spots, so one of the first others + 1
-    first = F.slice("spots", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
-    rows = sets.where(size > 0).select("id", part.alias("part"), F.explode(first).alias("spot"))
+    first = F.slice("ranked", 1, size - F.ceil(size * threshold - 1e-9).cast("int") + 1)
+    rows = stored(rarest_first(sets)).select("id", part.alias("part"), F.explode(first).alias("spot"))
     looks = rows.select(F.col("id").alias("other"), F.explode(F.array("part", F.col("part") + 1)).alias("part"), "spot")
     met = rows.join(looks, ["part", "spot"]).where("id <> other").select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()

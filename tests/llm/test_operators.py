@@ -234,6 +234,12 @@ def test_spot_groups_join_near_copies_only(spark, documents, no_documents, rows)
     assert spot_signatures.near_copies(no_documents).count() == 0
 
 
+def test_common_spots_are_looked_up_last(spark):
+    sets = spark.createDataFrame([(1, [1, 5, 9]), (2, [1, 5]), (3, [1]), (4, [])], "id long, spots array<int>")
+    ranked = {r["id"]: r["ranked"] for r in spot_signatures.rarest_first(sets).collect()}
+    assert ranked == {1: [9, 5, 1], 2: [5, 1], 3: [1]}
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
