@@ -1,16 +1,20 @@
 """Language-model scoring: cross-entropy difference between a target and a background corpus.
 
-Two bigram models are counted over one vocabulary, one on target texts and
+Two class-based bigram models are counted over one vocabulary, one on target texts and
 one on the whole corpus. A document's score is the mean, over its words, of
 target loss minus background loss in nats: negative where it reads more like the target.
 
-**Vocabulary.** The most frequent words of the whole corpus. Any other word
-belongs to one of 16 classes by its spelling (letter case, digits, symbols, length),
-so no word is left out. Each model interpolates bigram and unigram counts.
+**Vocabulary.** Every word of the corpus. The most frequent ones are each a class of their own.
+All others share 16 classes by their spelling (letter case, digits, symbols, length). A
+word's probability is that of its class after the class before it, times its share of the class.
 
-**Scale.** Counting sums per task first, then over the cluster, so it shuffles
-counts and never text. Its result, one number per pair of vocabulary entries, is bounded
-by the vocabulary and travels to the scoring tasks as one matrix of 4 to 8 MB.
+**Word shares.** In the background, a word's share of its class is its count. The target's share is that
+share times the ratio of found to expected occurrences in the target, drawn towards 1 where few are expected, so
+a name that only one document uses says little.
+
+**Scale.** Class pairs form one matrix of 4 MB per model, whatever the corpus, which travels to the
+scoring tasks. The word table grows with the corpus and is joined. Frequent words
+never enter that join, so no key in it is hot. Counting sums per task first, then over the cluster.
 """
 
 from __future__ import annotations
@@ -26,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlake.llm.statistics import DIGITS, SYMBOLS, UPPER
-from martlake.llm.texts import add_columns, encoded
+from martlake.llm.texts import add_columns, encoded, stored
 
 CLASSES = 16
-VOCABULARY_WORDS = 1007  # with the classes and the text start: 1024 entries
+FREQUENT_WORDS = 1007  # with the spelling classes and the text start: 1024 classes
+EXPECTED_WORDS = 4.0  # occurrences that the even prior of a word's ratio counts for
 HELD_WORDS = 500_000
 
 
@@ -41,14 +46,13 @@ def _spelling_class(word: bytes) -> int:
 
 
 class Codes(dict):
-    """Word to vocabulary entry; words outside are classed by spelling when they are met."""
+    """Word to class; words that are not frequent are classed by spelling when they are met."""
 
     def __missing__(self, word: bytes) -> int:
         return _spelling_class(word)
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """Entries of a text's words, after the entry of the text start."""
-        words = text.split()
+    def encode(self, words: list[bytes]) -> np.ndarray:
+        """Classes of a text's words, after the class of the text start."""
         codes = np.full(len(words) + 1, CLASSES, np.int64)
         codes[1:] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return codes
@@ -58,15 +62,16 @@ class Codes(dict):
         return cls(zip(words, range(CLASSES + 1, CLASSES + 1 + len(words))))
 
 
-def frequent_words(documents: DataFrame, words: int = VOCABULARY_WORDS) -> list[bytes]:
-    """The most frequent words of all texts, ties by the word itself."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, kind, n): every word of the column ``text``, its spelling class and how often it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[bytes] = Counter()
 
         def out() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], names=["word", "n"])
+                [pa.array(held.keys(), pa.binary()), pa.array(map(_spelling_class, held), pa.int32()),
+                 pa.array(held.values(), pa.int64())], names=["word", "kind", "n"])
 
         for batch in batches:
             for text in encoded(batch.column(0)):
@@ -76,13 +81,34 @@ def frequent_words(documents: DataFrame, words: int = VOCABULARY_WORDS) -> list[
                     held.clear()
         yield out()
 
-    counts = documents.select("text").mapInArrow(count, "word binary, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
-    return [bytes(r["word"]) for r in top.collect()]
+    counts = texts.select("text").mapInArrow(count, "word binary, kind int, n long")
+    return counts.groupBy("word", "kind").agg(F.sum("n").alias("n"))
+
+
+def word_losses(background: DataFrame, target: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(word, target_word, background_word): each word's loss within its spelling class, in nats.
+
+    ``background`` and ``target`` are word counts, the latter of a part of the former's texts. Words in
+    ``frequent`` are left out, as they are classes of their own.
+    """
+    words = stored(
+        background.join(F.broadcast(frequent), "word", "left_anti")
+        .join(target.select("word", F.col("n").alias("found")), "word", "left").fillna(0, ["found"]))
+    # one row per spelling class
+    kinds = words.groupBy("kind").agg(F.sum("n").alias("all"), F.sum("found").alias("all_found"))
+    share = F.col("n") / F.col("all")
+    expected = F.col("n") * F.col("all_found") / F.col("all")
+    ratio = (F.col("found") + EXPECTED_WORDS) / (expected + EXPECTED_WORDS)
+    rated = words.join(F.broadcast(kinds), "kind").select("word", "kind", share.alias("share"), ratio.alias("ratio"))
+    totals = rated.groupBy("kind").agg(F.sum(F.col("share") * F.col("ratio")).alias("total"))
+    background_word = -F.log("share")
+    return rated.join(F.broadcast(totals), "kind").select(
+        "word", (background_word - F.log("ratio") + F.log("total")).alias("target_word"),
+        background_word.alias("background_word"))
 
 
 def bigram_counts(texts: DataFrame, codes: Codes) -> np.ndarray:
-    """Matrix of how often one vocabulary entry follows another in the column ``text``."""
+    """Matrix of how often one class follows another in the column ``text``."""
     size = len(codes) + CLASSES + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +116,7 @@ def bigram_counts(texts: DataFrame, codes: Codes) -> np.ndarray:
         for batch in batches:
             held, n = [], 0
             for text in encoded(batch.column(0)):
-                c = codes.encode(text)
+                c = codes.encode(text.split())
                 held.append(c[:-1] * size + c[1:])
                 n += len(c)
                 if n > 1_000_000:
@@ -109,50 +135,70 @@ def bigram_counts(texts: DataFrame, codes: Codes) -> np.ndarray:
 
 
 def losses(counts: np.ndarray, smoothing: float = 0.5, unigram_weight: float = 20.0) -> np.ndarray:
-    """Loss in nats of each entry after each other: bigrams backed by ``unigram_weight`` unigram draws."""
+    """Loss in nats of each class after each other: bigrams backed by ``unigram_weight`` unigram draws."""
     unigram = counts.sum(axis=0) + smoothing
     unigram /= unigram.sum()
     return -np.log((counts + unigram_weight * unigram) / (counts.sum(axis=1, keepdims=True) + unigram_weight))
 
 
 @dataclass(frozen=True)
-class ContrastModel:
-    """A shared vocabulary and the two models' losses over it."""
+class ClassModel:
+    """The classes and both models' losses over their pairs."""
 
     codes: Codes
     target: np.ndarray
     background: np.ndarray
 
 
-def fit_contrast(documents: DataFrame, target: DataFrame, words: int = VOCABULARY_WORDS) -> ContrastModel:
-    """Count both models: ``target`` texts against all texts of ``documents``."""
-    codes = Codes.of(frequent_words(documents, words))
-    return ContrastModel(codes, *(losses(bigram_counts(t, codes)).astype(np.float32) for t in (target, documents)))
+@dataclass(frozen=True)
+class ContrastModel:
+    """Two models over one vocabulary: losses of class pairs, and the table of losses within the classes."""
+
+    classes: ClassModel
+    words: DataFrame
+
+
+def fit_contrast(documents: DataFrame, target: DataFrame, frequent_words: int = FREQUENT_WORDS) -> ContrastModel:
+    """Count both models: ``target`` texts, which are some of those of ``documents``, against all."""
+    background = stored(word_counts(documents))
+    frequent = background.orderBy(F.desc("n"), "word").select("word").limit(frequent_words).collect()
+    codes = Codes.of([bytes(r["word"]) for r in frequent])
+    known = documents.sparkSession.createDataFrame(frequent, "word binary")
+    pairs = (losses(bigram_counts(t, codes)).astype(np.float32) for t in (target, documents))
+    return ContrastModel(ClassModel(codes, *pairs), word_losses(background, word_counts(target), known))
 
 
 def score_documents(documents: DataFrame, model: ContrastModel) -> DataFrame:
     """doc_id, n_words, target_loss, background_loss (per word) and score, their difference.
 
-    A NULL or empty text has no words and NULL losses. Repeated rows are
-    scored alike, and other columns are ignored.
+    A NULL or empty text has no words and NULL losses. Words that the model never saw
+    count by their class alone. Repeated rows are scored alike, and other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    fields = [T.StructField("n_words", T.LongType()), T.StructField("target_loss", T.DoubleType()),
-              T.StructField("background_loss", T.DoubleType())]
+    shared = documents.sparkSession.sparkContext.broadcast(model.classes)
+    fields = [T.StructField("n_words", T.LongType()), T.StructField("target_pairs", T.DoubleType()),
+              T.StructField("background_pairs", T.DoubleType()), T.StructField("words", T.ArrayType(T.BinaryType()))]
 
     def compute(texts: pa.Array) -> list:
         m, rows = shared.value, []
         for text in encoded(texts):
-            c = m.codes.encode(text)
+            words = text.split()
+            c = m.codes.encode(words)
             at = c[:-1], c[1:]
-            n = len(c) - 1
-            rows.append((n, float(m.target[at].mean(dtype=float)), float(m.background[at].mean(dtype=float)))
-                        if n else (0, None, None))
-        return list(zip(*rows)) if rows else [[], [], []]
-
-    return add_columns(documents.select("doc_id", "text"), "text", fields, compute).select(
-        "doc_id", "n_words", "target_loss", "background_loss",
-        (F.col("target_loss") - F.col("background_loss")).alias("score"))
+            rows.append((len(words), float(m.target[at].sum(dtype=float)), float(m.background[at].sum(dtype=float)),
+                         [words[i] for i in np.flatnonzero(c[1:] < CLASSES)]))
+        return list(zip(*rows)) if rows else [[], [], [], []]
+
+    # stored with a number per row, because rows may share a doc_id
+    rows = stored(add_columns(documents.select("doc_id", "text"), "text", fields, compute).drop("text").withColumn(
+        "row", F.monotonically_increasing_id()))
+    within = (
+        rows.select("row", F.explode("words").alias("word")).join(model.words, "word")
+        .groupBy("row").agg(F.sum("target_word").alias("target_word"), F.sum("background_word").alias("background_word")))
+    loss = lambda kind: F.try_divide(
+        F.col(f"{kind}_pairs") + F.coalesce(f"{kind}_word", F.lit(0.0)), "n_words").alias(f"{kind}_loss")
+    return rows.drop("words").join(within, "row", "left").select(
+        "doc_id", "n_words", loss("target"), loss("background")).withColumn(
+        "score", F.col("target_loss") - F.col("background_loss"))
 
 
 def good_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:

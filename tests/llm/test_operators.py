@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import itertools
 import os
@@ -114,13 +115,32 @@ def test_language_contrast_prefers_target_like_texts(spark, no_documents):
     made = [(i, " ".join(random.Random(i).choices(["red", "green", "blue"] if i % 2 else ["one", "two", "six"], k=30)))
             for i in range(60)] + [(99, None)]
     docs = spark.createDataFrame(made, "doc_id long, text string")
-    model = language_contrast.fit_contrast(docs, docs.where("doc_id < 30 and doc_id % 2 = 1").select("text"), words=10)
+    model = language_contrast.fit_contrast(docs, docs.where("doc_id < 30 and doc_id % 2 = 1").select("text"), frequent_words=10)
     scores = {r["doc_id"]: r["score"] for r in language_contrast.score_documents(docs, model).collect()}
     assert scores[99] is None
     assert max(scores[i] for i in range(31, 60, 2)) < min(scores[i] for i in range(30, 60, 2))
     assert language_contrast.score_documents(no_documents, model).count() == 0
 
 
+def test_rare_words_count_by_their_share_of_the_class(spark):
+    rng = random.Random(4)
+    names = [f"name{k:02d}" for k in range(40)]  # all of one spelling class
+    # equally many documents use the first and the last names; only the first are in the target
+    made = [(i, " ".join(["the"] * 5 + rng.choices(names[:20] if i % 2 else names[20:], k=40))) for i in range(80)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    target = docs.where("doc_id < 60 and doc_id % 2 = 1").select("text")
+    model = language_contrast.fit_contrast(docs, target, frequent_words=1)
+    table = model.words.collect()
+    assert sorted(bytes(r["word"]).decode() for r in table) == names
+    for side in ("target_word", "background_word"):
+        assert sum(np.exp(-r[side]) for r in table) == pytest.approx(1)
+    counts = collections.Counter(w for _, text in made for w in text.split()[5:])
+    for r in table:
+        assert np.exp(-r["background_word"]) == pytest.approx(counts[bytes(r["word"]).decode()] / 3200)
+    scores = {r["doc_id"]: r["score"] for r in language_contrast.score_documents(docs, model).collect()}
+    assert max(scores[i] for i in range(61, 80, 2)) < min(scores[i] for i in range(60, 80, 2))
+
+
 def brute_simhash(text: str) -> int:
     words = WORDS.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text))
     shingles = [" ".join(words[i:i + 4]) for i in range(len(words) - 3)] or [" ".join(words)] * bool(words)
