@@ -13,8 +13,9 @@ share times the ratio of found to expected occurrences in the target, drawn towa
 a name that only one document uses says little.
 
 **Scale.** Class pairs form one matrix of 4 MB per model, whatever the corpus, which travels to the
-scoring tasks. The word table grows with the corpus and is joined. Frequent words
-never enter that join, so no key in it is hot. Counting sums per task first, then over the cluster.
+scoring tasks. The word table grows with the corpus and is joined. Its most frequent words, at most
+``LISTED_WORDS`` of at most ``LISTED_BYTES`` each, travel to the tasks instead, so only rare words enter the join
+and no key in it is hot. Counting sums per task first, then over the cluster.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ CLASSES = 16
 FREQUENT_WORDS = 1007  # with the spelling classes and the text start: 1024 classes
 EXPECTED_WORDS = 4.0  # occurrences that the even prior of a word's ratio counts for
 HELD_WORDS = 500_000
+LISTED_WORDS = 100_000
+LISTED_BYTES = 64
 
 
 def _spelling_class(word: bytes) -> int:
@@ -46,20 +49,31 @@ def _spelling_class(word: bytes) -> int:
 
 
 class Codes(dict):
-    """Word to class; words that are not frequent are classed by spelling when they are met."""
+    """Word to number, and from there to class; words without a number are classed by spelling when they are met.
+
+    Numbers below ``CLASSES`` are spelling classes. The text start, the frequent words and the listed words follow.
+    """
+
+    classes: np.ndarray
+    n_classes: int
 
     def __missing__(self, word: bytes) -> int:
         return _spelling_class(word)
 
     def encode(self, words: list[bytes]) -> np.ndarray:
-        """Classes of a text's words, after the class of the text start."""
+        """Numbers of a text's words, after that of the text start."""
         codes = np.full(len(words) + 1, CLASSES, np.int64)
         codes[1:] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return codes
 
     @classmethod
-    def of(cls, words: list[bytes]) -> Codes:
-        return cls(zip(words, range(CLASSES + 1, CLASSES + 1 + len(words))))
+    def of(cls, frequent: list[bytes], listed: list[bytes], kinds: np.ndarray) -> Codes:
+        """``frequent`` words are a class each; ``listed`` ones belong to the spelling classes ``kinds``."""
+        words = [*frequent, *listed]
+        out = cls(zip(words, range(CLASSES + 1, CLASSES + 1 + len(words))))
+        out.n_classes = CLASSES + 1 + len(frequent)
+        out.classes = np.concatenate([np.arange(out.n_classes), kinds.astype(np.int64)])
+        return out
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -86,7 +100,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def word_losses(background: DataFrame, target: DataFrame, frequent: DataFrame) -> DataFrame:
-    """(word, target_word, background_word): each word's loss within its spelling class, in nats.
+    """(word, kind, n, target_word, background_word): each word's loss within its spelling class, in nats.
 
     ``background`` and ``target`` are word counts, the latter of a part of the former's texts. Words in
     ``frequent`` are left out, as they are classes of their own.
@@ -99,24 +113,39 @@ def word_losses(background: DataFrame, target: DataFrame, frequent: DataFrame) -
     share = F.col("n") / F.col("all")
     expected = F.col("n") * F.col("all_found") / F.col("all")
     ratio = (F.col("found") + EXPECTED_WORDS) / (expected + EXPECTED_WORDS)
-    rated = words.join(F.broadcast(kinds), "kind").select("word", "kind", share.alias("share"), ratio.alias("ratio"))
+    rated = words.join(F.broadcast(kinds), "kind").select(
+        "word", "kind", "n", share.alias("share"), ratio.alias("ratio"))
     totals = rated.groupBy("kind").agg(F.sum(F.col("share") * F.col("ratio")).alias("total"))
     background_word = -F.log("share")
     return rated.join(F.broadcast(totals), "kind").select(
-        "word", (background_word - F.log("ratio") + F.log("total")).alias("target_word"),
+        "word", "kind", "n", (background_word - F.log("ratio") + F.log("total")).alias("target_word"),
         background_word.alias("background_word"))
 
 
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """The rows of ``words`` with the largest ``n``, ``most`` at most, cut where counts differ by a tenth or so."""
+    step = F.floor(F.log2("n") * 8)
+    sizes = words.groupBy(step.alias("step")).agg(F.count("*").alias("words")).collect()
+    seen, least = 0, None
+    for row in sorted(sizes, reverse=True):
+        seen += row["words"]
+        if seen > most:
+            break
+        least = row["step"]
+    return words.where(F.lit(False) if least is None else step >= least)
+
+
 def bigram_counts(texts: DataFrame, codes: Codes) -> np.ndarray:
     """Matrix of how often one class follows another in the column ``text``."""
-    size = len(codes) + CLASSES + 1
+    size = codes.n_classes
+    shared = texts.sparkSession.sparkContext.broadcast(codes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
+        codes, total = shared.value, np.zeros(size * size, np.int64)
         for batch in batches:
             held, n = [], 0
             for text in encoded(batch.column(0)):
-                c = codes.encode(text.split())
+                c = codes.classes[codes.encode(text.split())]
                 held.append(c[:-1] * size + c[1:])
                 n += len(c)
                 if n > 1_000_000:
@@ -143,11 +172,13 @@ def losses(counts: np.ndarray, smoothing: float = 0.5, unigram_weight: float = 2
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The classes and both models' losses over their pairs."""
+    """The classes, both models' losses over their pairs, and those of numbered words within their class."""
 
     codes: Codes
     target: np.ndarray
     background: np.ndarray
+    target_word: np.ndarray
+    background_word: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -158,14 +189,23 @@ class ContrastModel:
     words: DataFrame
 
 
-def fit_contrast(documents: DataFrame, target: DataFrame, frequent_words: int = FREQUENT_WORDS) -> ContrastModel:
-    """Count both models: ``target`` texts, which are some of those of ``documents``, against all."""
+def fit_contrast(
+    documents: DataFrame, target: DataFrame, frequent_words: int = FREQUENT_WORDS, listed_words: int = LISTED_WORDS
+) -> ContrastModel:
+    """Count both models: ``target`` texts, which are some of those of ``documents``, against all.
+
+    ``listed_words`` only says how many words are looked up without a join; scores don't depend on it.
+    """
     background = stored(word_counts(documents))
-    frequent = background.orderBy(F.desc("n"), "word").select("word").limit(frequent_words).collect()
-    codes = Codes.of([bytes(r["word"]) for r in frequent])
+    short = F.octet_length("word") <= LISTED_BYTES
+    frequent = background.where(short).orderBy(F.desc("n"), "word").select("word").limit(frequent_words).collect()
     known = documents.sparkSession.createDataFrame(frequent, "word binary")
+    words = word_losses(background, word_counts(target), known)
+    listed = most_frequent(words.where(short), listed_words).toArrow()
+    codes = Codes.of([bytes(r["word"]) for r in frequent], listed["word"].to_pylist(), listed["kind"].to_numpy())
     pairs = (losses(bigram_counts(t, codes)).astype(np.float32) for t in (target, documents))
-    return ContrastModel(ClassModel(codes, *pairs), word_losses(background, word_counts(target), known))
+    within = (np.concatenate([np.zeros(codes.n_classes), listed[c].to_numpy()]) for c in ("target_word", "background_word"))
+    return ContrastModel(ClassModel(codes, *pairs, *within), words)
 
 
 def score_documents(documents: DataFrame, model: ContrastModel) -> DataFrame:
@@ -175,17 +215,19 @@ def score_documents(documents: DataFrame, model: ContrastModel) -> DataFrame:
     count by their class alone. Repeated rows are scored alike, and other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.classes)
-    fields = [T.StructField("n_words", T.LongType()), T.StructField("target_pairs", T.DoubleType()),
-              T.StructField("background_pairs", T.DoubleType()), T.StructField("words", T.ArrayType(T.BinaryType()))]
+    fields = [T.StructField("n_words", T.LongType()), T.StructField("target_known", T.DoubleType()),
+              T.StructField("background_known", T.DoubleType()), T.StructField("words", T.ArrayType(T.BinaryType()))]
 
     def compute(texts: pa.Array) -> list:
         m, rows = shared.value, []
         for text in encoded(texts):
             words = text.split()
-            c = m.codes.encode(words)
+            numbers = m.codes.encode(words)
+            c = m.codes.classes[numbers]
             at = c[:-1], c[1:]
-            rows.append((len(words), float(m.target[at].sum(dtype=float)), float(m.background[at].sum(dtype=float)),
-                         [words[i] for i in np.flatnonzero(c[1:] < CLASSES)]))
+            rows.append((len(words), float(m.target[at].sum(dtype=float) + m.target_word[numbers].sum()),
+                         float(m.background[at].sum(dtype=float) + m.background_word[numbers].sum()),
+                         [words[i] for i in np.flatnonzero(numbers[1:] < CLASSES)]))
         return list(zip(*rows)) if rows else [[], [], [], []]
 
     # stored with a number per row, because rows may share a doc_id
@@ -195,7 +237,7 @@ def score_documents(documents: DataFrame, model: ContrastModel) -> DataFrame:
         rows.select("row", F.explode("words").alias("word")).join(model.words, "word")
         .groupBy("row").agg(F.sum("target_word").alias("target_word"), F.sum("background_word").alias("background_word")))
     loss = lambda kind: F.try_divide(
-        F.col(f"{kind}_pairs") + F.coalesce(f"{kind}_word", F.lit(0.0)), "n_words").alias(f"{kind}_loss")
+        F.col(f"{kind}_known") + F.coalesce(f"{kind}_word", F.lit(0.0)), "n_words").alias(f"{kind}_loss")
     return rows.drop("words").join(within, "row", "left").select(
         "doc_id", "n_words", loss("target"), loss("background")).withColumn(
         "score", F.col("target_loss") - F.col("background_loss"))

@@ -139,6 +139,12 @@ def test_rare_words_count_by_their_share_of_the_class(spark):
         assert np.exp(-r["background_word"]) == pytest.approx(counts[bytes(r["word"]).decode()] / 3200)
     scores = {r["doc_id"]: r["score"] for r in language_contrast.score_documents(docs, model).collect()}
     assert max(scores[i] for i in range(61, 80, 2)) < min(scores[i] for i in range(60, 80, 2))
+    # words looked up by a join score like those that the tasks know
+    for listed in (0, 15):
+        joined = language_contrast.fit_contrast(docs, target, frequent_words=1, listed_words=listed)
+        assert len(joined.classes.codes) <= 1 + listed
+        again = {r["doc_id"]: r["score"] for r in language_contrast.score_documents(docs, joined).collect()}
+        assert again == pytest.approx(scores)
 
 
 def brute_simhash(text: str) -> int:
