@@ -2,7 +2,8 @@
 
 A line goes if the same line, or one within ``max_edits`` edits, stands earlier:
 in a document with a smaller doc_id, or further up in the same one. So one copy
-of every passage stays.
+of every passage stays. Equal lines count at any length, those that differ from ``min_chars`` characters on. Blank
+lines part the text and always stay.
 
 **Segment-partition join.** A line is split into ``max_edits + 1`` segments of
 equal size. Of two lines within that many edits, the longer one holds some segment of the shorter
@@ -11,8 +12,7 @@ and looks up its own substrings at the few places and lengths that the edits all
 meet are verified by banded edit distance.
 
 **Scale.** Equal lines become one row before the join. It carries hashes and a few letter counts, never
-text. Only lines that met another with nearly the same letters are read again for the comparison. Lines shorter than ``min_chars``
-are too common to prove a copy and always stay.
+text. Only lines that met another with nearly the same letters are read again for the comparison.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.texts import free_name, stored
+from martlake.llm.texts import SPACES, free_name, stored
 
 MAX_EDITS = 2
-MIN_CHARS = 40
+MIN_CHARS = 9  # the least that leaves every segment of a line a few characters
 LETTERS = "etanhiorsdgwlbyu"
 FILTER_ROWS = 1 << 20
 
@@ -58,11 +58,11 @@ def _probe_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, pos, line, length, id) of all lines long enough to compare."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, pos, line, length, id) of all lines that are not blank."""
     exploded = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    return exploded.withColumn("length", F.length("line")).where(F.col("length") >= min_chars).withColumn(
-        "id", F.xxhash64("line"))
+    return exploded.where(F.ltrim("line", F.lit(SPACES)) != "").withColumns(
+        {"length": F.length("line"), "id": F.xxhash64("line")})
 
 
 def _letters(line: Column) -> Column:
@@ -92,7 +92,7 @@ def _lines_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return likely.join(ids, "id", "left_semi")
 
 
-def near_lines(documents: DataFrame, distinct: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def near_lines(documents: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
     """(id) of distinct lines that have a different, earlier line within ``max_edits`` edits.
 
     ``distinct`` has one row per line: id, letters, index and probe keys.
@@ -106,7 +106,7 @@ def near_lines(documents: DataFrame, distinct: DataFrame, max_edits: int, min_ch
     pairs = stored(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     # places of rows that share a doc_id can coincide; the hash decides between those
-    texts = stored(_lines_of(_lines(documents, min_chars), ids).groupBy("id").agg(
+    texts = stored(_lines_of(_lines(documents), ids).groupBy("id").agg(
         F.min("line").alias("line"), F.min(F.struct("doc_id", "pos", "id")).alias("first")))
     a, b = (texts.select(F.col("id").alias(c), F.struct("line", "first").alias(f"{c}_text")) for c in "ab")
     return (
@@ -117,18 +117,22 @@ def near_lines(documents: DataFrame, distinct: DataFrame, max_edits: int, min_ch
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, pos, id) of every line to drop; ``id`` is the line's hash."""
+    """(doc_id, pos, id) of every line to drop; ``id`` is the line's hash.
+
+    ``min_chars`` is the least length of lines that are compared with edits.
+    """
     if not 0 <= max_edits < 8 or min_chars <= max_edits * (max_edits + 2):
         raise ValueError("lines must be longer than the edits compared, of which there are 0 to 7")
-    lines = _lines(documents, max(1, min_chars))
+    lines = _lines(documents)
     place = F.struct("doc_id", "pos")
     distinct = stored(
-        lines.select("id", place.alias("place"), _letters(F.col("line")).alias("letters"),
+        lines.select("id", place.alias("place"), F.when(F.col("length") >= min_chars, _letters(F.col("line"))).alias("letters"),
                      _index_keys(F.col("line"), F.col("length"), max_edits).alias("index"),
                      _probe_keys(F.col("line"), F.col("length"), max_edits).alias("probe"))
         .groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("letters").alias("letters"),
                            F.first("index").alias("index"), F.first("probe").alias("probe")))
-    near = near_lines(documents, distinct, max_edits, min_chars).withColumn("near", F.lit(True))
+    # shorter lines have no letters and are only counted
+    near = near_lines(documents, distinct.where("letters is not null"), max_edits).withColumn("near", F.lit(True))
     # lines that occur once and resemble no other need no decision
     decided = stored(distinct.select("id", "first", "copies").join(near, "id", "left").where("near or copies > 1"))
     return lines.select("doc_id", "pos", "id").join(decided, "id").where(

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from martlake.sources.warehouse import scratch_root
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACES = " \t\n\v\f\r"
 BATCH_BYTES = 8 * 1024 * 1024
 
 

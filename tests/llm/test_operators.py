@@ -286,17 +286,17 @@ def test_line_dedup_matches_brute_force(spark):
                 edited[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "yz"])
             lines.append("".join(edited))
     rng.shuffle(lines)
-    texts = ["\n".join(lines[i:i + 4] + ["short"]) for i in range(0, len(lines), 4)] + ["", None, lines[0]]
+    texts = ["\n".join(lines[i:i + 4] + ["", "short", f"short{i}", " \t"]) for i in range(0, len(lines), 4)] + ["", None, lines[0]]
     docs = spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts)], "doc_id long, text string, dropped string")
     seen: list[str] = []
     expected = []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < 12 or not any(abs(len(s) - len(line)) <= 2 and edit_distance(s, line) <= 2 for s in seen):
+            near = (s for s in seen if min(len(s), len(line)) >= 12 and abs(len(s) - len(line)) <= 2)
+            if not line.strip() or line not in seen and not any(edit_distance(s, line) <= 2 for s in near):
                 kept.append(line)
-            if len(line) >= 12:
-                seen.append(line)
+            seen.append(line)
         expected.append(None if text is None else "\n".join(kept))
     out = line_dedup.drop_repeated_lines(docs, min_chars=12)
     assert out.columns == docs.columns
@@ -305,6 +305,13 @@ def test_line_dedup_matches_brute_force(spark):
     assert sum(counts.values()) > 20 and counts[len(texts) - 1] == 1
 
 
+def test_short_lines_repeat_and_differ_by_edits(spark):
+    docs = spark.createDataFrame([(1, "Menu\nAll rights reserved.\n\nOne"), (2, "Menu\nAll right reserved\n\nTwo")],
+                                 "doc_id long, text string")
+    texts = [r["text"] for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert texts == ["Menu\nAll rights reserved.\n\nOne", "\nTwo"]
+
+
 def test_packing_covers_all_tokens_without_gaps(documents, no_documents, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = packing.Tokenizer.from_file(path)
