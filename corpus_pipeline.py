@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm import line_dedup, packing, simhash_anchors, site_quality, source_mixing
 from martlake.llm.jobs import tokenizer_path
-from martlake.llm.texts import stored
+from martlake.llm.texts import SPACES, free_name, stored
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +23,10 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out that repeat an earlier line of the corpus."""
-    return line_dedup.drop_repeated_lines(docs)
+    """Take lines out that repeat an earlier line of the corpus, and documents of which only blank lines are left."""
+    dropped = free_name(docs, "dropped_lines")
+    left = line_dedup.drop_repeated_lines(docs, dropped_lines=dropped)
+    return left.where((F.col(dropped) == 0) | (F.ltrim("text", F.lit(SPACES)) != "")).drop(dropped)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from martlake.llm import (
     boosted_rules,
     chat_format,
@@ -312,6 +313,13 @@ def test_short_lines_repeat_and_differ_by_edits(spark):
     assert texts == ["Menu\nAll rights reserved.\n\nOne", "\nTwo"]
 
 
+def test_copied_documents_leave_no_scrap(spark):
+    page = "Menu\n\nThe river rose over its banks in the night and took the old bridge.\nRead more\n"
+    docs = spark.createDataFrame([(1, page), (2, page), (3, None), (4, "Menu\nAnother story")], "doc_id long, text string")
+    left = corpus_pipeline.dedup_lines(spark, docs, "")
+    assert sorted(map(tuple, left.collect())) == [(1, page), (3, None), (4, "Another story")]
+
+
 def test_packing_covers_all_tokens_without_gaps(documents, no_documents, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = packing.Tokenizer.from_file(path)
