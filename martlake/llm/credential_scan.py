@@ -11,8 +11,9 @@ address of a service. They are reported only where complementary parts meet with
 lines without a blank line between them, at most ``REACH`` characters apart:
 
 * ``identifier``: a client, user or account id near a secret;
-* ``secret``: a token of 20 to 100 letters, digits, ``+``, ``/``, ``_`` and ``-``, in both cases and with digits, near an identifier;
-* ``endpoint``: a URL or host of a service near an identifier and a secret that link to each other.
+* ``secret``: a token of 20 or more letters, digits, ``+``, ``/``, ``_`` and ``-``, in both cases and with digits, near an identifier.
+  What follows ``;base64,`` is a file embedded in a data URL and no token;
+* ``endpoint``: a URL or host of a service near an identifier or a secret that link to each other.
 
 ``access`` spans count as identifiers; ``assign`` and ``hex`` spans count as secrets. Parts are joined as
 intervals in one sweep over sorted starts, so a text with many parts costs no more than sorting them.
@@ -39,7 +40,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 IDENTIFIER = re.compile(r"""(?:client|account|user|access_?key)_?id["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{4,}|(?:user(?:name)?|login)\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{4,}""", re.I | re.A)
-SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,100}(?![A-Za-z0-9+/_-])")
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?<!;base64,)(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}")
 ENDPOINT = re.compile(r"""(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3a?)://[^\s"'<>|]+|(?<![\w.-])[a-z0-9-]+(?:\.[a-z0-9-]+)*\.amazonaws\.com""", re.A)
 BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
 
@@ -103,7 +104,8 @@ def linked_spans(text: str, plain: list[Span]) -> list[Span]:
     pairs = [s for s in ids if near_secret.has(s)]
     if not pairs:
         return []
-    near_pair = _Near(pairs, breaks)
+    # a long secret can stand between the identifier and the endpoint
+    near_pair = _Near(pairs + [s for s in secrets if near_id.has(s)], breaks)
     return sorted(
         [s for s in identifiers if near_secret.has(s)]
         + [s for s in tokens if near_id.has(s)]

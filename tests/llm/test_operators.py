@@ -245,6 +245,8 @@ def test_linked_credentials_need_their_complement():
     kinds = lambda text: [str(s).split(":")[0] for s in credential_scan.linked_spans(text, credential_scan.plain_spans(text))]
     assert kinds(f"key {token} here") == [] and kinds(f"{user} alone") == []
     assert kinds(f"{user}\n{token}\nhttps://api.example.com/v1") == ["identifier", "secret", "endpoint"]
+    assert kinds(f"{user}\nAuthorization: Bearer {token * 9}\nhttps://api.example.com/v1") == ["identifier", "secret", "endpoint"]
+    assert kinds(f"{user} <img src='data:image/png;base64,{token * 9}'>") == []
     assert kinds(f"{user}\n\n{token}") == []
     assert kinds(f"{user} {'word ' * 100} {token}") == []
     text = 'é password = "hunter22" AKIA' + "Q" * 16 + " " + "0f" * 12 + ' token=abc'
