@@ -20,9 +20,21 @@ from martlake.llm import (
     simhash_anchors,
     site_quality,
     source_mixing,
+    token_alignment,
+    url_filter,
 )
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
+# which parts of the web to keep and to leave out, whatever the URL looks like
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,3 +90,18 @@ def repeated_line_counts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2048."""
     return packing.pack_documents(_table(spark, root, "documents"), tokenizer_path())
+
+
+def token_alignment_digests(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS)
+    aligned = token_alignment.align_documents(_table(spark, root, "documents"), *paths)
+    return aligned.withColumn(
+        "groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to allow or block every page by its URL."""
+    pages = _table(spark, root, "pages")
+    model = url_filter.fit_url_model(url_filter.labelled_pages(pages, _table(spark, root, "labels")))
+    return url_filter.filter_urls(pages, URL_RULES, model)
