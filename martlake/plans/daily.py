@@ -12,11 +12,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlake.entities import Entity, entity
+from martlake.entities import UPDATED_AT, Entity, entity
+from martlake.functions import all_not_null
 from martlake.operators.upsert import latest_per_key
 from martlake.plans.checks.model_checks import run_checks
 from martlake.plans.models import Models, dim_calendar
@@ -55,14 +58,16 @@ def load_table(wh: Warehouse, table: str, source: DataFrame, ds: str | _dt.date,
     stage = wh.load_stage(table, ds)
     created = wh.ensure_landing(table, stage)
     failed, error = False, None
+    rows = wh.spark.read.parquet(wh.snapshot_path(table, ds)).count()
     try:
-        wh.upsert(table, stage, ent.keys, ent.merge_columns, target_empty=True if created else None)
+        if rows:
+            wh.upsert(table, stage, ent.keys, ent.merge_columns, target_empty=True if created else None)
     except MergeConflictError as exc:
         failed, error = True, str(exc)
     return TableLoad(
         table,
         failed,
-        wh.spark.read.parquet(wh.snapshot_path(table, ds)).count(),
+        rows,
         wh.landing(table).count(),
         error,
     )
@@ -149,6 +154,76 @@ def _load_isolated(wh: Warehouse, table: str, source: DataFrame, ds, ts_column:
         )
 
 
+CHANGES_SCHEMA = T.StructType([T.StructField("dt", T.DateType(), True), *LOAD_SCHEMA.fields])
+
+
+def ingest_changes(
+    wh: Warehouse,
+    sources: Mapping[str, DataFrame],
+    days: Sequence[str | _dt.date],
+    ts_column: str = UPDATED_AT,
+    max_parallel: int = 8,
+) -> DataFrame:
+    """Catch up over several run dates: ``dt`` and the columns of :func:`ingest_tables`, a row per table and date.
+
+    Each run takes the rows changed in the day before it; tables without ``ts_column`` load in full. A table
+    goes through its dates in order and doesn't wait for the others. A merge that fails leaves the landing table as
+    it was, is reported with its date, and the table's next run goes on from there.
+    """
+    wh.ensure_database(wh.stage_db)
+    wh.ensure_database(wh.landing_db)
+    dates = sorted(_dt.date.fromisoformat(str(d)) for d in days)
+
+    def runs(table: str) -> list[tuple]:
+        loads = [(d, _load_isolated(wh, table, sources[table], d, ts_column)) for d in dates]
+        return [(d, x.table_name, x.merge_failed, x.snapshot_rows, x.landing_rows) for d, x in loads]
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(sources)))) as pool:
+        rows = [row for table in pool.map(runs, sources) for row in table]
+    return wh.spark.createDataFrame(rows, CHANGES_SCHEMA)
+
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType(), True),
+    *(T.StructField(c, T.LongType(), True) for c in ("source_rows", "repeats_dropped", "quarantined_rows", "landing_rows")),
+])
+
+
+def load_mergeable(wh: Warehouse, table: str, source: DataFrame, ds: str | _dt.date, ent: Entity | None = None) -> tuple:
+    """Load what can be merged by key and set the rest aside; returns a row of ``QUARANTINE_SCHEMA``.
+
+    Rows repeated exactly become one. Those without a complete key, and all rows of a key that several different ones
+    share, are written to the quarantine of ``ds``, which a rerun replaces. No row is left that could make the
+    merge fail. The snapshot holds the extract as it came.
+    """
+    ent = ent or entity(table)
+    keys = list(ent.keys)
+    wh.write_snapshot(source, table, ds)
+    extract = wh.load_stage(table, ds)
+    created = wh.ensure_landing(table, extract)
+    scratch_root(wh.spark)  # the distinct rows are written once, as several steps read them
+    rows = extract.distinct().checkpoint()
+    keyed = rows.where(all_not_null(keys))
+    shared = keyed.groupBy(*keys).count().where("count > 1").select(*keys)
+    bad = rows.where(~all_not_null(keys)).unionByName(keyed.join(shared, keys, "left_semi"))
+    path = wh.quarantine_path(table, ds)
+    bad.select(*extract.columns).write.mode("overwrite").parquet(path)
+    wh.upsert(table, keyed.join(shared, keys, "left_anti"), keys, ent.merge_columns, target_empty=True if created else None)
+    found = extract.count()
+    return table, found, found - rows.count(), wh.spark.read.parquet(path).count(), wh.landing(table).count()
+
+
+def ingest_with_quarantine(
+    wh: Warehouse, sources: Mapping[str, DataFrame], ds: str | _dt.date, max_parallel: int = 8
+) -> DataFrame:
+    """:func:`load_mergeable` for every source, concurrently: a row of ``QUARANTINE_SCHEMA`` per table."""
+    wh.ensure_database(wh.stage_db)
+    wh.ensure_database(wh.landing_db)
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(sources)))) as pool:
+        rows = list(pool.map(lambda n: load_mergeable(wh, n, sources[n], ds), sources))
+    return wh.spark.createDataFrame(rows, QUARANTINE_SCHEMA)
+
+
 def backfill(
     wh: Warehouse,
     table: str,
@@ -270,6 +345,41 @@ REPORT_VIEWS = {
 }
 
 
+# The fourteen standing business questions: name and view.
+STANDING_REPORTS = {
+    "top_customers_by_spend": "v_top_customers",
+    "avg_orders_per_customer": "v_avg_orders_per_customer",
+    "highest_ltv_customer": "v_highest_ltv_customer",
+    "top_products_by_qty": "v_top_products_by_qty",
+    "revenue_by_category": "v_revenue_by_category",
+    "avg_delivery_by_category": "v_avg_delivery_by_category",
+    "monthly_orders_trend": "v_monthly_orders_trend",
+    "on_time_vs_delayed": "v_on_time_vs_delayed",
+    "orders_by_region": "v_orders_by_region",
+    "payment_methods_distribution": "v_payment_methods_distribution",
+    "revenue_by_payment_method": "v_revenue_by_payment_method",
+    "monthly_revenue_trend": "v_monthly_revenue_trend",
+    "top_sellers_by_item_volume": "v_top_sellers_by_order_volume",
+    "avg_review_by_category": "v_avg_product_review_by_category",
+}
+
+
+def report_values(wh: Warehouse) -> DataFrame:
+    """(report, label, value): all rows of the standing reports over the stored warehouse.
+
+    ``label`` is a row's first column if that is text. ``value`` is its last, or the lifetime value of the best customer.
+    """
+    register_views(wh)
+    parts = []
+    for name, view in STANDING_REPORTS.items():
+        df = wh.spark.table(view)
+        first = df.schema.fields[0]
+        label = F.col(first.name) if isinstance(first.dataType, T.StringType) and len(df.columns) > 1 else F.lit(None).cast("string")
+        value = "ltv" if "ltv" in df.columns else df.columns[-1]
+        parts.append(df.select(F.lit(name).alias("report"), label.alias("label"), F.col(value).cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 class _Tables:
     """Marts and staging views by name, always in their current version."""
 

@@ -8,12 +8,15 @@ under the session's checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlake.entities import ORDERS, SECOND_DATABASE, FIRST_DATABASE
+from martlake.entities import ORDERS, SECOND_DATABASE, FIRST_DATABASE, UPDATED_AT
+from martlake.operators.history import change_history
 from martlake.plans import daily, extracts
 from martlake.plans.checks import model_checks
 from martlake.plans.models import Models, dim_calendar_for
 from martlake.plans.reports import business as R
+from martlake.plans.reports import connections
 from martlake.sources.jdbc import extract_window
 from martlake.sources.tables import read_table
 from martlake.sources.warehouse import Warehouse
@@ -155,6 +158,35 @@ def avg_seller_rating(spark: SparkSession, root: str) -> DataFrame:
     return R.avg_seller_rating(m.fact_order_items, m.stg_order_reviews)
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share an order, with the strength of each link."""
+    return connections.products_bought_together(_m(spark, root).stg_order_items)
+
+
+def delivery_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Freight, delivery time and lateness by the distance between seller and customer."""
+    m = _m(spark, root)
+    return connections.delivery_by_distance(
+        m.stg_order_items, m.fact_orders, m.stg_customers, m.stg_sellers, m.stg_geolocation)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """People of each first-purchase month who buy again in later months, and what they spend."""
+    m = _m(spark, root)
+    return connections.customer_cohort_retention(m.fact_orders, m.stg_customers, m.fact_order_items)
+
+
+def reconcile_order_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments don't add up to their items plus freight."""
+    return connections.reconcile_order_payments(read_table(spark, root, "order_items"), read_table(spark, root, "order_payments"))
+
+
+def lead_funnel_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Leads, wins and the won sellers' revenue per marketing origin."""
+    return connections.lead_funnel_by_origin(
+        *(read_table(spark, root, t) for t in ("leads_qualified", "leads_closed", "order_items")))
+
+
 # -- models, stored as tables ---------------------------------------------------
 
 
@@ -207,6 +239,14 @@ def stage_products(spark: SparkSession, root: str) -> DataFrame:
     return _m(spark, root).stg_products
 
 
+def order_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every past state of each order with its period of validity, stored as a table."""
+    landed = read_table(spark, root, ORDERS.source).withColumn("dt", F.lit(None).cast("date"))
+    runs = spark.read.parquet(f"{root.rstrip('/')}/order_updates.parquet").select(*landed.columns)
+    return _stored(spark, "order_history", change_history(
+        landed.unionByName(runs), ORDERS.keys, ORDERS.merge_columns, UPDATED_AT))
+
+
 # -- checks ------------------------------------------------------------------------
 
 
@@ -258,6 +298,15 @@ def ingest_db2_tables(spark: SparkSession, root: str, ds: str = "2025-08-23") ->
     return _ingest(spark, root, SECOND_DATABASE, ds)
 
 
+def reload_with_quarantine(spark: SparkSession, root: str, days: tuple[str, ...] = ("2025-08-23", "2025-08-24")) -> DataFrame:
+    """The order-side database loaded in full on each of ``days``, rows that no merge can take set aside; the last day's counts."""
+    wh = Warehouse.create(spark)
+    sources = {e.source: read_table(spark, root, e.source) for e in FIRST_DATABASE}
+    for ds in days:
+        counts = daily.ingest_with_quarantine(wh, sources, ds)
+    return counts
+
+
 def extract_orders_window(spark: SparkSession, root: str, ds: str = ORDERS_WINDOW_DAY) -> DataFrame:
     """The orders changed in the day before ``ds``, written as that day's snapshot and read back."""
     wh = Warehouse.create(spark)

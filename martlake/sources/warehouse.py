@@ -4,6 +4,8 @@ Layout under one root folder::
 
     snapshots/<table>/dt=YYYY-MM-DD/   one Parquet folder per run date
     archive/<feed>/dt=YYYY-MM-DD/      the raw CSV bodies of a feed
+    quarantine/<table>/dt=YYYY-MM-DD/  rows of a run date that no merge can take
+    failed_runs/<table>/run=.../       the date and error of a run that failed to merge
     tables/<database>/<table>/v-...    versions of catalog tables
 
 Stage tables point at the day's snapshot folder, so replacing a stage copies
@@ -103,6 +105,9 @@ class Warehouse:
     def archive_path(self, feed: str, ds: str | _dt.date) -> str:
         return f"{self.root}/archive/{feed}/dt={_day(ds)}"
 
+    def quarantine_path(self, table: str, ds: str | _dt.date) -> str:
+        return f"{self.root}/quarantine/{table}/dt={_day(ds)}"
+
     def _version_path(self, db: str, table: str, tag: str | None) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         label = f"{tag}-" if tag else ""
@@ -152,10 +157,15 @@ class Warehouse:
         """Whether the table is in the catalog, or was stored by an earlier session and now is again."""
         return self.spark.catalog.tableExists(f"{db}.{table}") or self._restore(db, table)
 
-    def _restore(self, db: str, table: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/tables/{db}/{table}")
+    def _folder(self, name: str):
+        """(file system, path, whether it exists) of a folder under the root."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(path):
+        return fs, path, fs.exists(path)
+
+    def _restore(self, db: str, table: str) -> bool:
+        fs, path, found = self._folder(f"tables/{db}/{table}")
+        if not found:
             return False
         versions = [v.getPath() for v in fs.listStatus(path) if v.getPath().getName().startswith("v-")]
         whole = [v for v in versions if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
@@ -219,6 +229,9 @@ class Warehouse:
         return len(old)
 
     def location(self, db: str, table: str) -> str:
+        """The folder of the table's current version; empty if there is no such table."""
+        if not self.exists(db, table):
+            return ""
         rows = (
             self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(db, table)}")
             .where("col_name = 'Location'")
@@ -284,6 +297,18 @@ class Warehouse:
                 raise MergeConflictError(f"{table}: {CONFLICT_MESSAGE}") from exc
             raise
 
+    def report_failed_run(self, table: str, run: str, ds: str | _dt.date, error: str) -> None:
+        """Record that a run of a date failed to merge; reporting the same ``run`` again changes nothing."""
+        row = self.spark.createDataFrame([(_dt.date.fromisoformat(_day(ds)), error)], "dt date, error string")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/failed_runs/{table}/run={run}")
+
+    def failed_runs(self, table: str) -> DataFrame:
+        """(dt, error, run) of the runs that failed to merge into the landing table."""
+        schema = "dt date, error string, run string"
+        if not self._folder(f"failed_runs/{table}")[2]:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/failed_runs/{table}")
+
     # -- marts and views ----------------------------------------------------
 
     def save_mart(self, table: str, df: DataFrame) -> DataFrame:

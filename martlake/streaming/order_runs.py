@@ -5,16 +5,19 @@ date order with the keyed upsert, writing the landing table after every run.
 Files that arrive later, for a date already applied or an earlier one, are a
 run of their own and are merged when they arrive.
 
+A run that fails to merge, because some landing row matches several of its rows, changes nothing. It is recorded
+in ``Warehouse.failed_runs``, and the stream goes on with the next run.
+
 The landing version written for a run is tagged with the stream, the batch and
 the date. When a batch is replayed after a stop, because its landing table was
 written but the stream's progress was not, the runs up to the tagged one are
-skipped. So each run is applied exactly once.
+skipped. So each run is applied exactly once. A failed run that is replayed meets the same landing table and fails again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-
+import logging
 import zlib
 
 from pyspark.sql import DataFrame
@@ -23,7 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martlake.entities import ORDERS, Entity
-from martlake.sources.warehouse import Warehouse
+from martlake.sources.warehouse import MergeConflictError, Warehouse
+
+log = logging.getLogger(__name__)
+
 
 def _tag(wh: Warehouse, table: str) -> list[str]:
     """(stream, batch, date) of the last applied run, or an empty list."""
@@ -49,8 +55,12 @@ def apply_runs(wh: Warehouse, table: str, ent: Entity, stream: str):
             for day in days:
                 if day.isoformat() > done:
                     run = batch.where(F.col("dt") == F.lit(day)).drop("dt")
-                    wh.upsert(table, run, ent.keys, ent.merge_columns,
-                              tag=f"run={stream}_{batch_id}_{day.isoformat()}")
+                    name = f"{stream}_{batch_id}_{day.isoformat()}"
+                    try:
+                        wh.upsert(table, run, ent.keys, ent.merge_columns, tag=f"run={name}")
+                    except MergeConflictError as exc:
+                        log.warning("run %s of %s failed: %s", day, table, exc)
+                        wh.report_failed_run(table, name, day, str(exc))
         finally:
             batch.unpersist()
 

@@ -61,3 +61,31 @@ def test_a_second_process_merges_into_the_first_ones_landing(spark, data_dir, tm
     assert main(["report", "v_monthly_orders_trend", "--warehouse", root, "--namespace", "twice",
                  "--out", str(tmp_path / "trend")]) == 0
     assert spark.read.parquet(str(tmp_path / "trend")).count() > 0
+
+
+def test_catch_up_and_feeds_from_the_command_line(spark, data_dir, tmp_path):
+    import uuid
+
+    tables, root, name = f"{data_dir}/sf0.001", str(tmp_path / "wh"), f"cli_{uuid.uuid4().hex[:6]}"
+    where = ["--warehouse", root, "--namespace", name]
+    wh = Warehouse(spark, root, name)
+    assert main(["catch-up", "--tables", tables, "--ds", "2025-08-22", "--until", "2025-08-23", *where]) in (0, 1)
+    orders = wh.landing("shop_orders").count()
+    assert 0 < orders < spark.read.parquet(f"{tables}/shop_orders.parquet").count()
+
+    # a run with a new order, and one that repeats it
+    runs = str(tmp_path / "runs")
+    rows = wh.landing("shop_orders").limit(1).selectExpr("'new' as order_id", "* except (order_id)")
+    for day, copies in (("2025-08-24", 1), ("2025-08-25", 2), ("2025-08-26", 1)):
+        for _ in range(copies):
+            rows.write.mode("append").parquet(f"{runs}/dt={day}")
+    assert main(["catch-up", "--runs", runs, *where]) == 1
+    assert wh.landing("shop_orders").count() == orders + 1
+    assert [str(r["dt"]) for r in wh.failed_runs("shop_orders").collect()] == ["2025-08-25"]
+    assert main(["catch-up", "--runs", runs, *where]) == 0
+
+    page = tmp_path / "sellers.csv"
+    page.write_text("seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,01037,Sao Paulo,SP\n")
+    for url in (["--url", page.as_uri()], []):  # the second time from the archive
+        assert main(["feed", "sellers", "--ds", "2025-08-23", *url, *where]) == 0
+        assert [r["seller_zip_code_prefix"] for r in wh.table(wh.feeds_db, "sellers").collect()] == ["01037"]

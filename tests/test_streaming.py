@@ -79,18 +79,33 @@ def test_monthly_counts_survive_restart_and_late_rows(spark):
     assert dict(got)["2025-01"] == 2 and dict(got)["2025-03"] == 0
 
 
-def test_a_conflicting_run_stops_the_stream_at_the_last_good_run(spark):
-    import pytest
-
+def test_the_stream_goes_on_after_a_conflicting_run(spark):
     wh = Warehouse.create(spark)
     wh.put_landing("shop_orders", _run(spark, [dict(order_id="o1", order_status="created")]))
     incoming = f"{wh.root}/incoming"
-    _run(spark, [dict(order_id="o1", order_status="approved")]).write.parquet(
-        f"{incoming}/dt=2025-08-23")
-    _run(spark, [dict(order_id="o1", order_status="shipped"),
-                 dict(order_id="o1", order_status="canceled")]).write.parquet(
-        f"{incoming}/dt=2025-08-24")
-    with pytest.raises(Exception, match="upsert conflict"):
+    runs = {
+        "2025-08-23": [dict(order_id="o1", order_status="approved")],
+        "2025-08-24": [dict(order_id="o1", order_status="shipped"), dict(order_id="o1", order_status="canceled"),
+                       dict(order_id="o2", order_status="created")],
+        "2025-08-25": [dict(order_id="o3", order_status="created")],
+    }
+    assert wh.failed_runs("shop_orders").count() == 0
+    for day, rows in runs.items():
+        _run(spark, rows).write.parquet(f"{incoming}/dt={day}")
+    landed = [("o1", "approved"), ("o3", "created")]
+    for _ in range(2):  # a restart doesn't apply the failed run either
         start_run_upserts(wh, "shop_orders", incoming, f"{wh.root}/ckpt").awaitTermination()
-    assert applied_run(wh, "shop_orders") == _dt.date(2025, 8, 23)
-    assert [r["order_status"] for r in wh.landing("shop_orders").collect()] == ["approved"]
+        assert sorted((r["order_id"], r["order_status"]) for r in wh.landing("shop_orders").collect()) == landed
+        assert [str(r["dt"]) for r in wh.failed_runs("shop_orders").collect()] == ["2025-08-24"]
+    assert applied_run(wh, "shop_orders") == _dt.date(2025, 8, 25)
+
+
+def test_a_replayed_failure_is_reported_once(spark):
+    wh = Warehouse.create(spark)
+    wh.put_landing("shop_orders", _run(spark, [dict(order_id="o1", order_status="created")]))
+    batch = _run(spark, [dict(order_id="o1", order_status="x"), dict(order_id="o1", order_status="y")]).selectExpr(
+        "*", "date'2025-08-23' as dt")
+    for _ in range(2):
+        apply_runs(wh, "shop_orders", E.ORDERS, "s")(batch, 4)
+    assert wh.failed_runs("shop_orders").count() == 1
+    assert [r["order_status"] for r in wh.landing("shop_orders").collect()] == ["created"]
