@@ -169,9 +169,8 @@ def apply_quality_rules(
     """Score every document and say which to keep.
 
     Returns doc_id, the counts of ``statistics.COUNTS``, ``base_failed`` (too
-    few words, or too many of them repeated), ``quality`` (probability of good
-    quality) and ``kept`` (base rules passed and quality at ``threshold`` or
-    more). A NULL or empty text has no words and fails. Repeated rows are
+    few words, or too many of them repeated), ``kept`` (base rules passed and quality at
+    ``threshold`` or more) and ``quality`` (probability of good quality). A NULL or empty text has no words and fails. Repeated rows are
     scored alike, and other columns of ``documents`` are ignored.
     """
     fields = [T.StructField(c, T.LongType()) for c in COUNTS] + [T.StructField("quality", T.DoubleType())]
@@ -187,4 +186,5 @@ def apply_quality_rules(
         .drop("text")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+        .select("doc_id", *COUNTS, "base_failed", "kept", "quality")
     )

@@ -14,8 +14,10 @@ a name that only one document uses says little.
 
 **Scale.** Class pairs form one matrix of 4 MB per model, whatever the corpus, which travels to the
 scoring tasks. The word table grows with the corpus and is joined. Its most frequent words, at most
-``LISTED_WORDS`` of at most ``LISTED_BYTES`` each, travel to the tasks instead, so only rare words enter the join
-and no key in it is hot. Counting sums per task first, then over the cluster.
+``LISTED_WORDS`` of at most ``LISTED_BYTES`` each, travel to the tasks instead, so no key in the join is hot. Words
+that occur once, and not in the target, all have the loss that their class gives them, and need no row. A table of
+``FILTER_ROWS`` times 64 bits tells most of them from the other rare words, whose hashes alone are
+sent to the join. Counting sums per task first, then over the cluster.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh64_intdigest
 
 from martlake.llm.statistics import DIGITS, SYMBOLS, UPPER
 from martlake.llm.texts import add_columns, encoded, stored
@@ -39,6 +42,8 @@ EXPECTED_WORDS = 4.0  # occurrences that the even prior of a word's ratio counts
 HELD_WORDS = 500_000
 LISTED_WORDS = 100_000
 LISTED_BYTES = 64
+FILTER_ROWS = 1 << 20
+HASH_SEED = 42  # that of Spark's xxhash64
 
 
 def _spelling_class(word: bytes) -> int:
@@ -99,9 +104,10 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word", "kind").agg(F.sum("n").alias("n"))
 
 
-def word_losses(background: DataFrame, target: DataFrame, frequent: DataFrame) -> DataFrame:
-    """(word, kind, n, target_word, background_word): each word's loss within its spelling class, in nats.
+def word_losses(background: DataFrame, target: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(word, kind, n, found, target_word, background_word): each word's loss within its spelling class, in nats.
 
+    The second table (kind, target_word, background_word) has the losses of a word that occurs once, and not in the target.
     ``background`` and ``target`` are word counts, the latter of a part of the former's texts. Words in
     ``frequent`` are left out, as they are classes of their own.
     """
@@ -113,13 +119,28 @@ def word_losses(background: DataFrame, target: DataFrame, frequent: DataFrame) -
     share = F.col("n") / F.col("all")
     expected = F.col("n") * F.col("all_found") / F.col("all")
     ratio = (F.col("found") + EXPECTED_WORDS) / (expected + EXPECTED_WORDS)
-    rated = words.join(F.broadcast(kinds), "kind").select(
-        "word", "kind", "n", share.alias("share"), ratio.alias("ratio"))
-    totals = rated.groupBy("kind").agg(F.sum(F.col("share") * F.col("ratio")).alias("total"))
-    background_word = -F.log("share")
-    return rated.join(F.broadcast(totals), "kind").select(
-        "word", "kind", "n", (background_word - F.log("ratio") + F.log("total")).alias("target_word"),
-        background_word.alias("background_word"))
+    totals = words.join(F.broadcast(kinds), "kind").groupBy("kind", "all", "all_found").agg(F.sum(share * ratio).alias("total"))
+    totals = stored(totals)
+    losses = [(-F.log(share) - F.log(ratio) + F.log("total")).alias("target_word"), (-F.log(share)).alias("background_word")]
+    once = totals.withColumns({"n": F.lit(1), "found": F.lit(0)}).select("kind", *losses)
+    return words.join(F.broadcast(totals), "kind").select("word", "kind", "n", "found", *losses), once
+
+
+def _slot(hashes):
+    """Row and bit of 64-bit hashes in the filter; takes an array or a column."""
+    if isinstance(hashes, np.ndarray):
+        return hashes >> 6 & FILTER_ROWS - 1, np.uint64(1) << (hashes & 63).astype(np.uint64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashes.bitwiseAND(F.lit(63)).cast("int"))
+    return F.shiftright(hashes, 6).bitwiseAND(F.lit(FILTER_ROWS - 1)), bit
+
+
+def rare_word_filter(rare: DataFrame) -> np.ndarray:
+    """Bits set by the column ``hash``."""
+    slot, bit = _slot(F.col("hash"))
+    found = rare.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(FILTER_ROWS, np.uint64)
+    out[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return out
 
 
 def most_frequent(words: DataFrame, most: int) -> DataFrame:
@@ -172,21 +193,30 @@ def losses(counts: np.ndarray, smoothing: float = 0.5, unigram_weight: float = 2
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The classes, both models' losses over their pairs, and those of numbered words within their class."""
+    """The classes, both models' losses over their pairs, and those of numbered words within their class.
+
+    The numbers of the spelling classes stand for words that occur once. ``rare`` is the filter of words that have a row in the table.
+    """
 
     codes: Codes
     target: np.ndarray
     background: np.ndarray
     target_word: np.ndarray
     background_word: np.ndarray
+    rare: np.ndarray
 
 
 @dataclass(frozen=True)
 class ContrastModel:
-    """Two models over one vocabulary: losses of class pairs, and the table of losses within the classes."""
+    """Two models over one vocabulary: losses of class pairs, and the table of losses within the classes.
+
+    ``rare`` has a row per word that occurs more than once or in the target: its hash, and by how much its losses differ from
+    those of a word that occurs once.
+    """
 
     classes: ClassModel
     words: DataFrame
+    rare: DataFrame
 
 
 def fit_contrast(
@@ -200,23 +230,30 @@ def fit_contrast(
     short = F.octet_length("word") <= LISTED_BYTES
     frequent = background.where(short).orderBy(F.desc("n"), "word").select("word").limit(frequent_words).collect()
     known = documents.sparkSession.createDataFrame(frequent, "word binary")
-    words = word_losses(background, word_counts(target), known)
+    words, once = word_losses(background, word_counts(target), known)
     listed = most_frequent(words.where(short), listed_words).toArrow()
     codes = Codes.of([bytes(r["word"]) for r in frequent], listed["word"].to_pylist(), listed["kind"].to_numpy())
     pairs = (losses(bigram_counts(t, codes)).astype(np.float32) for t in (target, documents))
-    within = (np.concatenate([np.zeros(codes.n_classes), listed[c].to_numpy()]) for c in ("target_word", "background_word"))
-    return ContrastModel(ClassModel(codes, *pairs, *within), words)
+    within = np.zeros((2, codes.n_classes + len(listed)))
+    for row in once.collect():
+        within[:, row["kind"]] = row["target_word"], row["background_word"]
+    within[:, codes.n_classes:] = [listed[c].to_numpy() for c in ("target_word", "background_word")]
+    once = once.select("kind", F.col("target_word").alias("t"), F.col("background_word").alias("b"))
+    rare = stored(words.where("n > 1 or found > 0").join(F.broadcast(once), "kind").select(
+        F.xxhash64("word").alias("hash"), (F.col("target_word") - F.col("t")).alias("target_word"),
+        (F.col("background_word") - F.col("b")).alias("background_word")))
+    return ContrastModel(ClassModel(codes, *pairs, *within, rare_word_filter(rare)), words, rare)
 
 
 def score_documents(documents: DataFrame, model: ContrastModel) -> DataFrame:
     """doc_id, n_words, target_loss, background_loss (per word) and score, their difference.
 
     A NULL or empty text has no words and NULL losses. Words that the model never saw
-    count by their class alone. Repeated rows are scored alike, and other columns are ignored.
+    count like those it saw once. Repeated rows are scored alike, and other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.classes)
     fields = [T.StructField("n_words", T.LongType()), T.StructField("target_known", T.DoubleType()),
-              T.StructField("background_known", T.DoubleType()), T.StructField("words", T.ArrayType(T.BinaryType()))]
+              T.StructField("background_known", T.DoubleType()), T.StructField("hashes", T.ArrayType(T.LongType()))]
 
     def compute(texts: pa.Array) -> list:
         m, rows = shared.value, []
@@ -225,20 +262,22 @@ def score_documents(documents: DataFrame, model: ContrastModel) -> DataFrame:
             numbers = m.codes.encode(words)
             c = m.codes.classes[numbers]
             at = c[:-1], c[1:]
+            hashes = np.array([xxh64_intdigest(words[i], HASH_SEED) for i in np.flatnonzero(numbers[1:] < CLASSES)], np.uint64).view(np.int64)
+            slot, bit = _slot(hashes)
             rows.append((len(words), float(m.target[at].sum(dtype=float) + m.target_word[numbers].sum()),
                          float(m.background[at].sum(dtype=float) + m.background_word[numbers].sum()),
-                         [words[i] for i in np.flatnonzero(numbers[1:] < CLASSES)]))
+                         hashes[m.rare[slot] & bit != 0]))
         return list(zip(*rows)) if rows else [[], [], [], []]
 
     # stored with a number per row, because rows may share a doc_id
     rows = stored(add_columns(documents.select("doc_id", "text"), "text", fields, compute).drop("text").withColumn(
         "row", F.monotonically_increasing_id()))
     within = (
-        rows.select("row", F.explode("words").alias("word")).join(model.words, "word")
+        rows.select("row", F.explode("hashes").alias("hash")).join(model.rare, "hash")
         .groupBy("row").agg(F.sum("target_word").alias("target_word"), F.sum("background_word").alias("background_word")))
     loss = lambda kind: F.try_divide(
         F.col(f"{kind}_known") + F.coalesce(f"{kind}_word", F.lit(0.0)), "n_words").alias(f"{kind}_loss")
-    return rows.drop("words").join(within, "row", "left").select(
+    return rows.drop("hashes").join(within, "row", "left").select(
         "doc_id", "n_words", loss("target"), loss("background")).withColumn(
         "score", F.col("target_loss") - F.col("background_loss"))
 

@@ -1,8 +1,8 @@
 """Best-fit packing: documents into training sequences of fixed length by a grouping genetic algorithm.
 
 **Pieces.** Each document is tokenized and closed with one end token. Only one longer than a
-sequence is cut. The ids of a word don't depend on its neighbours, so each distinct word is tokenized
-once per task and documents are put together from the results.
+sequence is cut. The ids of a run of letters or marks don't depend on its neighbours, so each distinct one is tokenized
+once per worker, and words and documents are put together from the results.
 
 **Packing.** Pieces are dealt at random into groups of about 4096. A group is packed by several islands,
 each a task's own population of packings that starts from best-fit in different orders. To cross two
@@ -16,29 +16,64 @@ Only lengths travel to the islands. The seeds come from the group and the island
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martlake.llm.texts import BATCH_BYTES, encoded, stored
+from martlake.llm.texts import BATCH_BYTES, byte_characters, encoded, stored
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 4096
 ISLANDS = 2
 HELD_WORDS = 600_000
+# small letters up to U+00FF, a digit, or ASCII marks other than the apostrophe
+PARTS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+|[0-9]|[!-&(-/:-@\[-`{-~]+")
 
 
 # -- tokens ----------------------------------------------------------------------
 
 
+class PartIds:
+    """Token ids of runs of letters or marks, found many at a time.
+
+    The tokenizer marks the end of each run in its vocabulary. Here a zero byte stands for that mark, so
+    one long text of runs can be merged in one call and cut again at the tokens that hold a mark.
+    """
+
+    END = "</w>"
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            model = json.load(f)["model"]
+        byte = byte_characters()
+        merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        names = [*byte, *(c + self.END for c in byte), *merges]
+        text = lambda t: bytes(map(byte.__getitem__, t.removesuffix(self.END))) + b"\0" * t.endswith(self.END)
+        self.ids = np.array([model["vocab"][t] for t in names], "<u4")
+        self.ends = np.array([t.endswith(self.END) for t in names])
+        self.merger = tiktoken.Encoding("parts", pat_str="[^\0]+\0", mergeable_ranks={text(t): i for i, t in enumerate(names)},
+                                        special_tokens={})
+
+    def encode(self, parts: list[bytes]) -> list[bytes]:
+        """Each part's ids as little-endian 32-bit bytes."""
+        if not parts:
+            return []
+        ranks = np.array(self.merger.encode_ordinary((b"\0".join(parts) + b"\0").decode()))
+        data, cuts = self.ids[ranks].tobytes(), (4 * (np.flatnonzero(self.ends[ranks]) + 1)).tolist()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
+
 class WordIds(dict):
     """UTF-8 word to its token ids, as little-endian 32-bit bytes.
 
@@ -50,6 +85,8 @@ class WordIds(dict):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
+        self.part_ids = PartIds(path)
+        self.parts: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
@@ -57,35 +94,27 @@ class WordIds(dict):
         if len(self) > HELD_WORDS:
             self.older = dict(self)
             self.clear()
+            self.parts.clear()
         new = words - self.keys()
         for word in [w for w in new if w in self.older]:
             self[word] = self.older[word]
             new.discard(word)
-        # case doesn't matter to the tokenizer, and a closing mark after a letter is split off
-        stems = {word: self._stem(word) for word in new}
-        self._encode([w for w in {s for s, _ in stems.values()} | {b".", b","} if w not in self])
-        for word, (stem, mark) in stems.items():
-            self[word] = self[stem] + self[mark] if mark else self[stem]
-
-    @staticmethod
-    def _stem(word: bytes) -> tuple[bytes, bytes]:
-        if b"<|" in word:  # may be a special token, which is exact
-            return word, b""
-        lower = word.lower()
-        if lower[-1:] in (b".", b",") and b"a" <= lower[-2:-1] <= b"z":
-            return lower[:-1], lower[-1:]
-        return lower, b""
-
-    def _encode(self, words: list[bytes]) -> None:
-        for start in range(0, len(words), 50_000):
-            part = words[start:start + 50_000]
-            texts = [w.decode("utf-8", "replace") for w in part]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            joined = np.array([i for x in ids for i in x], "<u4").tobytes()
-            at = 0
-            for word, x in zip(part, ids):
-                self[word] = joined[at:at + 4 * len(x)]
-                at += 4 * len(x)
+        parts, others = {}, []
+        for word in new:
+            # case doesn't matter to the tokenizer
+            lower = word.lower() if word.isascii() else word.decode("utf-8", "replace").lower().encode()
+            own = PARTS.findall(lower)
+            if b"<|" not in word and sum(map(len, own)) == len(lower):
+                parts[word] = own
+            else:  # other letters and marks, an apostrophe, which it treats apart, or perhaps a special token, which is exact
+                others.append(word)
+        unknown = list(set().union(*parts.values()) - self.parts.keys())
+        self.parts.update(zip(unknown, self.part_ids.encode(unknown)))
+        for word, own in parts.items():
+            self[word] = self.parts[own[0]] if len(own) == 1 else b"".join(map(self.parts.__getitem__, own))
+        texts = [w.decode("utf-8", "replace") for w in others]
+        for word, ids in zip(others, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self[word] = np.array(ids.ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)

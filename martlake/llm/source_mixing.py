@@ -119,7 +119,7 @@ def _with_copies(rows: DataFrame, size: str, copies: str, weights: DataFrame | N
 def mix_sources(
     documents: DataFrame, weights: DataFrame | None = None, share: float = 1.5, most: float = 2.0
 ) -> DataFrame:
-    """doc_id, source, size, source_size, target and taken (words, copies counted) of every document.
+    """doc_id, size, source_size, target, taken (words, copies counted) and source of every document.
 
     The size is the number of words; NULL and empty texts have 0 and take
     nothing. Documents without a source form one of their own. Rows that
@@ -128,8 +128,8 @@ def mix_sources(
     """
     rows = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     return _with_copies(rows, "size", "copies", weights, share, most, rows).select(
-        "doc_id", "source", "size", "copies_plan.source_size", "copies_plan.target",
-        (F.col("copies") * F.col("size")).alias("taken"))
+        "doc_id", "size", "copies_plan.source_size", "copies_plan.target",
+        (F.col("copies") * F.col("size")).alias("taken"), "source")
 
 
 def mixed_documents(

@@ -72,6 +72,16 @@ def _arrow_type(kind: T.DataType) -> pa.DataType:
             "boolean": pa.bool_(), "binary": pa.binary()}[kind.simpleString()]
 
 
+def byte_characters() -> dict[str, int]:
+    """Character of a byte-level vocabulary to the byte it stands for.
+
+    Printable characters of Latin-1 stand for themselves, and those from 256 on for all other bytes in order.
+    """
+    plain = [b for b in range(256) if 33 <= b <= 126 or (b >= 161 and b != 173)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 def encoded(texts: pa.Array) -> list[bytes]:
     """The texts as UTF-8; NULL reads as empty."""
     return [x or b"" for x in texts.cast(pa.binary()).to_pylist()]

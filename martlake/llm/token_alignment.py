@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlake.llm.texts import add_columns, encoded, stored
+from martlake.llm.texts import add_columns, byte_characters, encoded, stored
 
 HELD_WORDS = 600_000
 BLOCK_CHARS = 5_000
@@ -46,16 +46,6 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WHITE_SPACE = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE}]", c))
 
 
-def _byte_characters() -> dict[str, int]:
-    """Character of a byte-level vocabulary to the byte it stands for.
-
-    Printable characters of Latin-1 stand for themselves, and those from 256 on for all other bytes in order.
-    """
-    plain = [b for b in range(256) if 33 <= b <= 126 or (b >= 161 and b != 173)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class _Numbers(dict):
     """Numbers its keys from 0 in the order in which they are first looked up."""
 
@@ -75,7 +65,7 @@ class WordAlignments:
         with open(byte_level, encoding="utf-8") as f:
             content = json.load(f)
         special = {t["content"] for t in content["added_tokens"]}
-        byte = _byte_characters()
+        byte = byte_characters()
         ranks = {bytes(map(byte.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
         self.a = tiktoken.Encoding("byte level", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)

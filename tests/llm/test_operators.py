@@ -8,6 +8,8 @@ import itertools
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -328,6 +330,12 @@ def test_packing_covers_all_tokens_without_gaps(documents, no_documents, rows):
     sizes = [len(whole.encode(r[1] or "", add_special_tokens=False).ids) + 1 for r in rows]
     out = packing.pack_documents(documents, path, capacity=512).collect()
     assert sum(r["length"] for r in out) == sum(sizes)
+    pieces = []
+    for r in rows:
+        ids = [*whole.encode(r[1] or "", add_special_tokens=False).ids, 0]
+        pieces += [(r[0], i, 512 * i, len(p), zlib.crc32(np.array(p, "<u4").tobytes()))
+                   for i, p in enumerate(ids[k:k + 512] for k in range(0, len(ids), 512))]
+    assert Counter(pieces) == Counter((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in out)
     by_sequence: dict = {}
     for r in out:
         by_sequence.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
@@ -348,7 +356,7 @@ def test_packing_covers_all_tokens_without_gaps(documents, no_documents, rows):
 def test_word_table_gives_the_tokenizers_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     table = packing.WordIds(path)
-    text = "It's Fine. THE end., <|endoftext|> <|ENDOFTEXT|> Éa. b é x!. 12. ΣΑΣ. a,b, ..."
+    text = "It's Fine. THE end., <|endoftext|> <|ENDOFTEXT|> Éa. b é x!. 12. ΣΑΣ. a,b, ... ÉÇA×2÷ x\0y isn't.. ﬁ-1"
     words = text.encode().split()
     table.learn(set(words))
     ids = np.frombuffer(b"".join(map(table.__getitem__, words)), "<u4").tolist()
