@@ -1,15 +1,19 @@
 """Line dedup: lines that repeat an earlier line of the corpus, up to a few edits.
 
-A line goes if the same line, or one within ``max_edits`` edits, stands earlier:
+A line goes if the same line, or a kept one within ``max_edits`` edits, stands earlier:
 in a document with a smaller doc_id, or further up in the same one. So one copy
-of every passage stays. Equal lines count at any length, those that differ from ``min_chars`` characters on. Blank
-lines part the text and always stay.
+of every passage stays, however far a chain of edits leads from it. Lines whose numbers differ state different
+facts and never count as near. Equal lines count at any length, those that differ from ``min_chars``
+characters on. Blank lines part the text and always stay.
 
 **Segment-partition join.** A line is split into ``max_edits + 1`` segments of
 equal size. Of two lines within that many edits, the longer one holds some segment of the shorter
 one unchanged, near the same place. Each line is therefore indexed under its segments with its length,
-and looks up its own substrings at the few places and lengths that the edits allow. Lines that
-meet are verified by banded edit distance.
+and looks up its own substrings at the few places and lengths that the edits allow. The line's numbers are part of
+each key. Lines that meet are verified by banded edit distance.
+
+**Who stays.** Lines near no earlier one stay, and the lines near those go. What is left is decided in the same
+way, until no line is open.
 
 **Scale.** Equal lines become one row before the join. It carries hashes and a few letter counts, never
 text. Only lines that met another with nearly the same letters are read again for the comparison.
@@ -36,9 +40,14 @@ def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
     return size * i + F.greatest(F.lit(0), i - longer), size + (longer <= i).cast("int")
 
 
+def _numbers(line: Column) -> Column:
+    """The numbers in a line, with a space between them."""
+    return F.when(line.rlike("[0-9]"), F.trim(F.regexp_replace(line, "[^0-9]+", " "))).otherwise("")
+
+
 def _key(line: Column, start: Column, size: Column, length: Column, i: int) -> Column:
-    """Hash of a substring, with the segment's number and the indexed line's length below it."""
-    text = F.hash(F.substring(line, start + 1, size)).cast("long")
+    """Hash of a substring and the column ``numbers``, with the segment's number and the indexed line's length below it."""
+    text = F.hash(F.substring(line, start + 1, size), "numbers").cast("long")
     return F.shiftleft(text, 32).bitwiseOR((length * 8 + i).cast("long"))
 
 
@@ -92,8 +101,8 @@ def _lines_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return likely.join(ids, "id", "left_semi")
 
 
-def near_lines(documents: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """(id) of distinct lines that have a different, earlier line within ``max_edits`` edits.
+def similar_lines(distinct: DataFrame, max_edits: int) -> DataFrame:
+    """(a, b) ids of distinct lines that share a segment, their numbers and nearly all letters.
 
     ``distinct`` has one row per line: id, letters, index and probe keys.
     """
@@ -103,17 +112,48 @@ def near_lines(documents: DataFrame, distinct: DataFrame, max_edits: int) -> Dat
     # most lines that merely share a segment differ in their letters and end here
     met = index.join(probes, "key").where(
         (F.col("id") != F.col("other")) & (_letters_differ(F.col("letters"), F.col("other_letters")) <= 2 * max_edits))
-    pairs = stored(met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def near_lines(documents: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
+    """(id) of distinct lines that have a different, earlier and kept line within ``max_edits`` edits."""
+    pairs = stored(similar_lines(distinct, max_edits))
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     # places of rows that share a doc_id can coincide; the hash decides between those
     texts = stored(_lines_of(_lines(documents), ids).groupBy("id").agg(
         F.min("line").alias("line"), F.min(F.struct("doc_id", "pos", "id")).alias("first")))
     a, b = (texts.select(F.col("id").alias(c), F.struct("line", "first").alias(f"{c}_text")) for c in "ab")
-    return (
+    near = (
         pairs.join(a, "a").join(b, "b")
-        .where(F.levenshtein("a_text.line", "b_text.line", max_edits) >= 0)
-        .select(F.greatest("a_text.first", "b_text.first")["id"].alias("id")).distinct()
+        .where((F.levenshtein("a_text.line", "b_text.line", max_edits) >= 0)
+               & (_numbers(F.col("a_text.line")) == _numbers(F.col("b_text.line"))))
+        .select(F.least("a_text.first", "b_text.first")["id"].alias("earlier"),
+                F.greatest("a_text.first", "b_text.first")["id"].alias("later"))
     )
+    return _near_kept(near)
+
+
+def _near_kept(near: DataFrame) -> DataFrame:
+    """(id) of the lines that go, given all pairs (earlier, later) of near lines."""
+    open_pairs, gone = stored(near), []
+    while not open_pairs.isEmpty():
+        later = open_pairs.select(F.col("later").alias("earlier")).distinct()
+        gone.append(stored(open_pairs.join(later, "earlier", "left_anti").select(F.col("later").alias("id")).distinct()))
+        for side in ("earlier", "later"):
+            open_pairs = open_pairs.join(gone[-1].withColumnRenamed("id", side), side, "left_anti")
+        open_pairs = stored(open_pairs)
+    return reduce(DataFrame.union, gone, open_pairs.select(F.col("later").alias("id")))
+
+
+def distinct_lines(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """id, first place, copies, letters, index and probe keys of each distinct line; shorter ones have no letters."""
+    line, length = F.col("line"), F.col("length")
+    return (
+        _lines(documents).withColumn("numbers", F.hash(_numbers(line)))
+        .select("id", F.struct("doc_id", "pos").alias("place"), F.when(length >= min_chars, _letters(line)).alias("letters"),
+                _index_keys(line, length, max_edits).alias("index"), _probe_keys(line, length, max_edits).alias("probe"))
+        .groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("letters").alias("letters"),
+                           F.first("index").alias("index"), F.first("probe").alias("probe")))
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -123,19 +163,12 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     """
     if not 0 <= max_edits < 8 or min_chars <= max_edits * (max_edits + 2):
         raise ValueError("lines must be longer than the edits compared, of which there are 0 to 7")
-    lines = _lines(documents)
-    place = F.struct("doc_id", "pos")
-    distinct = stored(
-        lines.select("id", place.alias("place"), F.when(F.col("length") >= min_chars, _letters(F.col("line"))).alias("letters"),
-                     _index_keys(F.col("line"), F.col("length"), max_edits).alias("index"),
-                     _probe_keys(F.col("line"), F.col("length"), max_edits).alias("probe"))
-        .groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("letters").alias("letters"),
-                           F.first("index").alias("index"), F.first("probe").alias("probe")))
+    distinct = stored(distinct_lines(documents, max_edits, min_chars))
     # shorter lines have no letters and are only counted
     near = near_lines(documents, distinct.where("letters is not null"), max_edits).withColumn("near", F.lit(True))
     # lines that occur once and resemble no other need no decision
     decided = stored(distinct.select("id", "first", "copies").join(near, "id", "left").where("near or copies > 1"))
-    return lines.select("doc_id", "pos", "id").join(decided, "id").where(
+    return _lines(documents).select("doc_id", "pos", "id").join(decided, "id").where(
         F.col("near").isNotNull() | ~F.struct("doc_id", "pos").eqNullSafe(F.col("first"))).select("doc_id", "pos", "id")
 
 

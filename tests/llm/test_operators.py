@@ -293,15 +293,17 @@ def test_line_dedup_matches_brute_force(spark):
     rng.shuffle(lines)
     texts = ["\n".join(lines[i:i + 4] + ["", "short", f"short{i}", " \t"]) for i in range(0, len(lines), 4)] + ["", None, lines[0]]
     docs = spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts)], "doc_id long, text string, dropped string")
-    seen: list[str] = []
+    stays: dict[str, bool] = {}
     expected = []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
-            near = (s for s in seen if min(len(s), len(line)) >= 12 and abs(len(s) - len(line)) <= 2)
-            if not line.strip() or line not in seen and not any(edit_distance(s, line) <= 2 for s in near):
+            if not line.strip():
                 kept.append(line)
-            seen.append(line)
+            elif line not in stays:
+                near = (s for s, k in stays.items() if k and min(len(s), len(line)) >= 12 and abs(len(s) - len(line)) <= 2)
+                stays[line] = not any(edit_distance(s, line) <= 2 for s in near)
+                kept += [line] * stays[line]
         expected.append(None if text is None else "\n".join(kept))
     out = line_dedup.drop_repeated_lines(docs, min_chars=12)
     assert out.columns == docs.columns
@@ -317,6 +319,26 @@ def test_short_lines_repeat_and_differ_by_edits(spark):
     assert texts == ["Menu\nAll rights reserved.\n\nOne", "\nTwo"]
 
 
+def test_chains_of_edits_keep_a_line_near_every_dropped_one(spark):
+    lines = ["a very long line", "a very long linexx", "a very long linexxyy", "a very long linexxyyzz", "a very long linexxyyzzxx"]
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")
+    left = [r["text"] for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert left == [lines[0], "", lines[2], "", lines[4]]
+
+
+def test_lines_with_different_numbers_never_meet(spark):
+    import datetime
+
+    lines = ["Chapter One, page 1", "Chapter One, page 2", "Chapter One page 2.", "Invoice 12 34 paid", "Invoice 1 234 paid"]
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert [r["n_dropped"] for r in line_dedup.dropped_line_counts(docs).orderBy("doc_id").collect()] == [0, 0, 1, 0, 0]
+    start = datetime.datetime(2025, 1, 1)
+    stamps = spark.createDataFrame(
+        [("\n".join(str(start + datetime.timedelta(minutes=i)) for i in range(1000)),)], "text string").selectExpr("1 as doc_id", "text")
+    distinct = line_dedup.distinct_lines(stamps, 2, 9)
+    assert distinct.count() == 1000 and line_dedup.similar_lines(distinct, 2).count() == 0
+
+
 def test_copied_documents_leave_no_scrap(spark):
     page = "Menu\n\nThe river rose over its banks in the night and took the old bridge.\nRead more\n"
     docs = spark.createDataFrame([(1, page), (2, page), (3, None), (4, "Menu\nAnother story")], "doc_id long, text string")
