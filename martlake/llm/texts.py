@@ -35,9 +35,9 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about ``BATCH_BYTES``, one row at least."""
-    rows = max(1, int(batch.num_rows * BATCH_BYTES / max(1, batch.column(column).nbytes)))
+def _slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows holding about ``size`` bytes in ``column``, one row at least."""
+    rows = max(1, int(batch.num_rows * size / max(1, batch.column(column).nbytes)))
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
 
@@ -47,18 +47,19 @@ def add_columns(
     column: str,
     fields: list[T.StructField],
     compute: Callable[[pa.Array], list],
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """``df`` with the columns that ``compute`` makes from one of its columns, batch by batch.
 
     ``compute`` takes the column as an Arrow array and returns one Arrow array
-    or list per field.
+    or list per field. It gets about ``batch_bytes`` of the column at a time.
     """
     names = [*df.columns, *(f.name for f in fields)]
     types = [_arrow_type(f.dataType) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, column):
+            for part in _slices(batch, column, batch_bytes):
                 made = [pa.array(x, t) for x, t in zip(compute(part.column(column)), types)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], names=names)
 

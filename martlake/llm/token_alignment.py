@@ -33,7 +33,8 @@ from pyspark.sql import types as T
 
 from martlake.llm.texts import add_columns, byte_characters, encoded, stored
 
-HELD_WORDS = 600_000
+HELD_WORDS = 200_000
+TEXT_BYTES = 2 * 1024 * 1024  # at a time, as ids take several times the room of their text
 BLOCK_CHARS = 5_000
 PAIR = 1 << 32
 FIRST = " ."  # opens every block, so that all its words follow another one
@@ -212,7 +213,7 @@ def token_groups(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
         lists = pa.ListArray.from_arrays(pa.array(sums[ends, 3], pa.int32()), pa.array(links))
         return [*np.diff(sums[ends, :3], axis=0).T, groups, lists]
 
-    return add_columns(documents.select("doc_id", "text"), "text", fields, compute).drop("text")
+    return add_columns(documents.select("doc_id", "text"), "text", fields, compute, TEXT_BYTES).drop("text")
 
 
 def align_documents(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
