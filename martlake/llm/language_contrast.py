@@ -43,6 +43,7 @@ HELD_WORDS = 500_000
 LISTED_WORDS = 100_000
 LISTED_BYTES = 64
 FILTER_ROWS = 1 << 20
+NAT = 1 << 20
 HASH_SEED = 42  # that of Spark's xxhash64
 
 
@@ -81,39 +82,39 @@ class Codes(dict):
         return out
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, kind, n): every word of the column ``text``, its spelling class and how often it occurs."""
+def word_counts(background: DataFrame, target: DataFrame) -> DataFrame:
+    """(word, kind, n, found): every word of the columns ``text``, its spelling class, and how often each side has it."""
+    texts = background.select("text", F.lit(False).alias("in_target")).unionAll(target.select("text", F.lit(True)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
+        held: tuple[Counter[bytes], Counter[bytes]] = Counter(), Counter()
 
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(held.keys(), pa.binary()), pa.array(map(_spelling_class, held), pa.int32()),
-                 pa.array(held.values(), pa.int64())], names=["word", "kind", "n"])
+        def out() -> Iterator[pa.RecordBatch]:
+            for side, counts in enumerate(held):
+                n = [pa.array(counts.values(), pa.int64()), pa.array(np.zeros(len(counts), np.int64))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(counts.keys(), pa.binary()), pa.array(map(_spelling_class, counts), pa.int32()), n[side], n[1 - side]],
+                    names=["word", "kind", "n", "found"])
+                counts.clear()
 
         for batch in batches:
-            for text in encoded(batch.column(0)):
-                held.update(text.split())
-                if len(held) > HELD_WORDS:
-                    yield out()
-                    held.clear()
-        yield out()
+            for text, in_target in zip(encoded(batch.column(0)), batch.column(1).to_pylist()):
+                held[in_target].update(text.split())
+                if len(held[0]) + len(held[1]) > HELD_WORDS:
+                    yield from out()
+        yield from out()
 
-    counts = texts.select("text").mapInArrow(count, "word binary, kind int, n long")
-    return counts.groupBy("word", "kind").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(count, "word binary, kind int, n long, found long")
+    return counts.groupBy("word", "kind").agg(F.sum("n").alias("n"), F.sum("found").alias("found"))
 
 
-def word_losses(background: DataFrame, target: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
+def word_losses(counts: DataFrame, frequent: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(word, kind, n, found, target_word, background_word): each word's loss within its spelling class, in nats.
 
     The second table (kind, target_word, background_word) has the losses of a word that occurs once, and not in the target.
-    ``background`` and ``target`` are word counts, the latter of a part of the former's texts. Words in
-    ``frequent`` are left out, as they are classes of their own.
+    ``counts`` are those of :func:`word_counts`. Words in ``frequent`` are left out, as they are classes of their own.
     """
-    words = stored(
-        background.join(F.broadcast(frequent), "word", "left_anti")
-        .join(target.select("word", F.col("n").alias("found")), "word", "left").fillna(0, ["found"]))
+    words = counts.join(F.broadcast(frequent), "word", "left_anti")
     # one row per spelling class
     kinds = words.groupBy("kind").agg(F.sum("n").alias("all"), F.sum("found").alias("all_found"))
     share = F.col("n") / F.col("all")
@@ -126,6 +127,11 @@ def word_losses(background: DataFrame, target: DataFrame, frequent: DataFrame) -
     return words.join(F.broadcast(totals), "kind").select("word", "kind", "n", "found", *losses), once
 
 
+def _fixed(nats):
+    """Losses in whole numbers, whose sums are small to shuffle and don't depend on the order."""
+    return F.round(nats * NAT).cast("int")
+
+
 def _slot(hashes):
     """Row and bit of 64-bit hashes in the filter; takes an array or a column."""
     if isinstance(hashes, np.ndarray):
@@ -226,11 +232,11 @@ def fit_contrast(
 
     ``listed_words`` only says how many words are looked up without a join; scores don't depend on it.
     """
-    background = stored(word_counts(documents))
+    counts = stored(word_counts(documents, target))
     short = F.octet_length("word") <= LISTED_BYTES
-    frequent = background.where(short).orderBy(F.desc("n"), "word").select("word").limit(frequent_words).collect()
+    frequent = counts.where(short).orderBy(F.desc("n"), "word").select("word").limit(frequent_words).collect()
     known = documents.sparkSession.createDataFrame(frequent, "word binary")
-    words, once = word_losses(background, word_counts(target), known)
+    words, once = word_losses(counts, known)
     listed = most_frequent(words.where(short), listed_words).toArrow()
     codes = Codes.of([bytes(r["word"]) for r in frequent], listed["word"].to_pylist(), listed["kind"].to_numpy())
     pairs = (losses(bigram_counts(t, codes)).astype(np.float32) for t in (target, documents))
@@ -240,8 +246,8 @@ def fit_contrast(
     within[:, codes.n_classes:] = [listed[c].to_numpy() for c in ("target_word", "background_word")]
     once = once.select("kind", F.col("target_word").alias("t"), F.col("background_word").alias("b"))
     rare = stored(words.where("n > 1 or found > 0").join(F.broadcast(once), "kind").select(
-        F.xxhash64("word").alias("hash"), (F.col("target_word") - F.col("t")).alias("target_word"),
-        (F.col("background_word") - F.col("b")).alias("background_word")))
+        F.xxhash64("word").alias("hash"), _fixed(F.col("target_word") - F.col("t")).alias("target_word"),
+        _fixed(F.col("background_word") - F.col("b")).alias("background_word")))
     return ContrastModel(ClassModel(codes, *pairs, *within, rare_word_filter(rare)), words, rare)
 
 
@@ -276,7 +282,7 @@ def score_documents(documents: DataFrame, model: ContrastModel) -> DataFrame:
         rows.select("row", F.explode("hashes").alias("hash")).join(model.rare, "hash")
         .groupBy("row").agg(F.sum("target_word").alias("target_word"), F.sum("background_word").alias("background_word")))
     loss = lambda kind: F.try_divide(
-        F.col(f"{kind}_known") + F.coalesce(f"{kind}_word", F.lit(0.0)), "n_words").alias(f"{kind}_loss")
+        F.col(f"{kind}_known") + F.coalesce(F.col(f"{kind}_word") / NAT, F.lit(0.0)), "n_words").alias(f"{kind}_loss")
     return rows.drop("hashes").join(within, "row", "left").select(
         "doc_id", "n_words", loss("target"), loss("background")).withColumn(
         "score", F.col("target_loss") - F.col("background_loss"))
