@@ -95,9 +95,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def token_alignment_digests(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
     paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS)
-    aligned = token_alignment.align_documents(_table(spark, root, "documents"), *paths)
-    return aligned.withColumn(
-        "groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.align_documents(_table(spark, root, "documents"), *paths, describe=digest).withColumnRenamed(
+        "groups", "groups_sha256")
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -216,7 +216,7 @@ def token_groups(documents: DataFrame, byte_level: str, pieces: str) -> DataFram
     return add_columns(documents.select("doc_id", "text"), "text", fields, compute, TEXT_BYTES).drop("text")
 
 
-def align_documents(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+def align_documents(documents: DataFrame, byte_level: str, pieces: str, describe: Column | None = None) -> DataFrame:
     """doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups of every document.
 
     ``byte_level`` and ``pieces`` are the paths of tokenizer A (JSON) and B (model). ``groups`` reads
@@ -225,8 +225,12 @@ def align_documents(documents: DataFrame, byte_level: str, pieces: str) -> DataF
     counts the links whose count is the highest of their B id. NULL and empty texts have no
     tokens, and neither has a text that some tokenizer doesn't give back byte for byte. Rows that share a
     doc_id are aligned one by one, and other columns are ignored.
+
+    The groups take several times the room of the text. Where something shorter will do, such as a digest, ``describe`` is an
+    expression over ``groups`` whose value takes their place before anything is stored.
     """
-    aligned = stored(token_groups(documents, byte_level, pieces))
+    aligned = token_groups(documents, byte_level, pieces)
+    aligned = stored(aligned if describe is None else aligned.withColumn("groups", describe))
     found = aligned.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count("*").alias("n")).toArrow()
     pairs, n = found["pair"].to_numpy(), found["n"].to_numpy()
     most = np.zeros(int((pairs % PAIR).max(initial=0)) + 1, np.int64)
