@@ -289,6 +289,14 @@ def score_documents(documents: DataFrame, model: ContrastModel) -> DataFrame:
 
 
 def good_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of all documents labelled good and not toxic."""
+    """Texts of all documents labelled good and not toxic.
+
+    A filter of fixed size, set by the good ids, keeps most other texts out of the shuffle.
+    """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 and t = 0")
-    return documents.join(good, "doc_id", "left_semi").select("text")
+    good = stored(good.select("doc_id"))
+    slot, bit = _slot(F.xxhash64("doc_id"))
+    bits = good.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    likely = documents.select("doc_id", "text").join(F.broadcast(bits), slot == F.col("slot")).where(
+        F.col("bits").bitwiseAND(bit) != 0)
+    return stored(likely.join(good, "doc_id", "left_semi").select("text"))
