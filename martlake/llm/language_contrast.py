@@ -299,4 +299,5 @@ def good_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     bits = good.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
     likely = documents.select("doc_id", "text").join(F.broadcast(bits), slot == F.col("slot")).where(
         F.col("bits").bitwiseAND(bit) != 0)
-    return stored(likely.join(good, "doc_id", "left_semi").select("text"))
+    # an inner join, because Spark moves a semi join below the filter
+    return stored(likely.join(good, "doc_id").select("text"))
