@@ -96,20 +96,53 @@ def _strength(groups: DataFrame, parent: Column, least: float = 2.0, most: float
     return most if spread <= 1 / (most + 1) else max(least, 1 / spread - 1)
 
 
-def site_shares(evidence: DataFrame, prior: float) -> DataFrame:
-    """(host, path, site_share) from documents (host, path, evidence): each path's posterior share of good ones."""
-    p = 1 / (1 + F.exp(-(F.col("evidence") + prior)))
-    paths = stored(evidence.groupBy("host", "path").agg(F.sum(p).alias("good"), F.count("*").alias("n")))
+def _good(evidence: Column, prior: float) -> Column:
+    """Probability of good quality by a document's own evidence."""
+    return 1 / (1 + F.exp(-(evidence + prior)))
+
+
+def _posterior(good: Column, n: Column, parent: Column, strength: float) -> Column:
+    return (good + strength * parent) / (n + strength)
+
+
+@dataclass(frozen=True)
+class Sites:
+    """What all documents show about their sites.
+
+    ``paths`` has a row per path: host, path, good and n of the path, host_good and host_n of its host. ``good`` is a sum of
+    probabilities and ``n`` a number of documents. The strengths say for how many documents the level above counts.
+    """
+
+    paths: DataFrame
+    good: float
+    n: int
+    prior: float
+    host_strength: float
+    path_strength: float
+
+    def share(self, totals: Column, own: Column) -> Column:
+        """Share of good documents at a site, without a document that itself adds ``own``.
+
+        ``totals`` is a struct of the site's row. The corpus starts from the labels' share, which counts for one document.
+        """
+        corpus = _posterior(self.good - own, F.lit(self.n - 1), F.lit(1 / (1 + np.exp(-self.prior))), 1.0)
+        host = _posterior(totals["host_good"] - own, totals["host_n"] - 1, corpus, self.host_strength)
+        return _posterior(totals["good"] - own, totals["n"] - 1, host, self.path_strength)
+
+
+def sum_sites(evidence: DataFrame, prior: float) -> Sites:
+    """Sum up documents (host, path, evidence) by site."""
+    paths = stored(evidence.groupBy("host", "path").agg(
+        F.sum(_good(F.col("evidence"), prior)).alias("good"), F.count("*").alias("n")))
     total = paths.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
-    if not total["n"]:
-        return paths.select("host", "path", F.lit(0.5).alias("site_share"))
-    overall = F.lit(total["good"] / total["n"])
+    good, n = total["good"] or 0.0, total["n"] or 0
+    overall = F.lit(good / max(n, 1))
     hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    k = _strength(hosts, overall)
-    hosts = hosts.select(F.col("host").alias("_host"), ((F.col("good") + k * overall) / (F.col("n") + k)).alias("host_share"))
-    joined = paths.join(hosts, F.col("host").eqNullSafe(F.col("_host")))
-    k = _strength(joined, F.col("host_share"))
-    return stored(joined.select("host", "path", ((F.col("good") + k * F.col("host_share")) / (F.col("n") + k)).alias("site_share")))
+    host_strength = _strength(hosts, overall)
+    hosts = hosts.select(F.col("host").alias("_host"), F.col("good").alias("host_good"), F.col("n").alias("host_n"))
+    paths = stored(paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).drop("_host"))
+    path_strength = _strength(paths, _posterior(F.col("host_good"), F.col("host_n"), overall, host_strength))
+    return Sites(paths, good, n, prior, host_strength, path_strength)
 
 
 def _with_evidence(documents: DataFrame, model: Evidence, name: str) -> DataFrame:
@@ -117,14 +150,16 @@ def _with_evidence(documents: DataFrame, model: Evidence, name: str) -> DataFram
                        lambda texts: [model.log_odds(document_statistics(encoded(texts))[1])])
 
 
-def _with_probability(
-    judged: DataFrame, shares: DataFrame, host: Column, path: Column, evidence: Column, share: str, probability: str
+def with_probability(
+    judged: DataFrame, sites: Sites, host: Column, path: Column, evidence: Column, share: str, probability: str
 ) -> DataFrame:
-    """``judged`` with its site's share of good documents, and both kinds of evidence joined."""
-    h, p = free_name(judged, "share_host"), free_name(judged, "share_path")
-    shares = shares.select(F.col("host").alias(h), F.col("path").alias(p), F.col("site_share").alias(share))
-    joined = judged.join(shares, host.eqNullSafe(F.col(h)) & path.eqNullSafe(F.col(p)), "left").drop(h, p)
-    return joined.withColumn(probability, 1 / (1 + F.exp(-(evidence + _logit(F.col(share))))))
+    """``judged`` with the share of good ones among its site's other documents, and both kinds of evidence joined."""
+    h, p, t = (free_name(judged, f"site_{c}") for c in ("host", "path", "totals"))
+    totals = sites.paths.select(
+        F.col("host").alias(h), F.col("path").alias(p), F.struct("good", "n", "host_good", "host_n").alias(t))
+    joined = judged.join(totals, host.eqNullSafe(F.col(h)) & path.eqNullSafe(F.col(p)), "left")
+    return joined.withColumn(share, sites.share(F.col(t), _good(evidence, sites.prior))).drop(h, p, t).withColumn(
+        probability, 1 / (1 + F.exp(-(evidence + _logit(F.col(share))))))
 
 
 def classify_documents(
@@ -138,8 +173,8 @@ def classify_documents(
     """
     needed = documents.select("doc_id", "text", host.alias("host"), path.alias("path"))
     found = stored(_with_evidence(needed, model, "evidence").drop("text"))
-    judged = _with_probability(found, site_shares(found, model.prior), F.col("host"), F.col("path"),
-                               F.col("evidence"), "site_share", "probability")
+    judged = with_probability(found, sum_sites(found, model.prior), F.col("host"), F.col("path"),
+                              F.col("evidence"), "site_share", "probability")
     return judged.withColumn("kept", F.col("probability") >= threshold)
 
 
@@ -152,8 +187,8 @@ def keep_good_documents(
     copy of all texts.
     """
     needed = documents.select("text", host.alias("host"), path.alias("path"))
-    shares = site_shares(_with_evidence(needed, model, "evidence"), model.prior)
+    sites = sum_sites(_with_evidence(needed, model, "evidence"), model.prior)
     evidence, share, probability = (free_name(documents, n) for n in ("evidence", "site_share", "probability"))
-    judged = _with_probability(_with_evidence(documents, model, evidence), shares, host, path,
-                               F.col(evidence), share, probability)
+    judged = with_probability(_with_evidence(documents, model, evidence), sites, host, path,
+                              F.col(evidence), share, probability)
     return judged.where(F.col(probability) >= threshold).select(*documents.columns)

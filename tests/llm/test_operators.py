@@ -107,10 +107,37 @@ def test_quality_rules_and_site_quality_cover_every_row(spark, documents, no_doc
         assert kept.count() == sum(r["kept"] for r in judged)
 
 
-def test_sparse_sites_stay_near_their_parent(spark):
-    sites = [("big", "p", 3.0)] * 200 + [("bad", "p", -3.0)] * 200 + [("tiny", "p", -3.0)]
-    shares = {r["host"]: r["site_share"] for r in site_quality.site_shares(
-        spark.createDataFrame(sites, "host string, path string, evidence double"), 0.0).collect()}
+def test_quality_counts_match_brute_force(spark, documents, rows):
+    # text made up for the test, with symbols, repeated lines and rare white space
+    odd = [(900, "a#b *\n$ %\n\na#b *\n \x0b\n \x0b\n&|<> é é\r\nx\r\nx", None, None, 1, "x", "y")]
+    table = documents.union(spark.createDataFrame(odd, SCHEMA))
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    out = boosted_rules.apply_quality_rules(table, boosted_rules.fit_quality_trees(table, labels)).collect()
+    expected = []
+    for r in rows + odd:
+        text = r[1] or ""
+        words = WORDS.findall(text)
+        lines = [x for x in text.split("\n") if WORDS.search(x)]
+        expected.append((r[0], len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines))))
+    assert Counter(expected) == Counter(tuple(r[:5]) for r in out)
+
+
+def test_site_shares_leave_the_judged_document_out(spark):
+    rng = random.Random(2)
+    made = [(i, h, p, rng.gauss(level, 1.0)) for i, (h, p, level) in enumerate(
+        [("big", "p", 3.0)] * 60 + [("big", None, 0.0)] * 30 + [("bad", "p", -3.0)] * 50 + [(None, "q", -3.0), ("tiny", "p", -3.0)])]
+    docs = spark.createDataFrame(made, "id long, host string, path string, evidence double")
+    sites = site_quality.sum_sites(docs, 0.4)
+    out = site_quality.with_probability(docs, sites, F.col("host"), F.col("path"), F.col("evidence"), "share", "probability")
+    good = {i: 1 / (1 + np.exp(-(e + 0.4))) for i, _, _, e in made}
+    for r in out.collect():
+        share, strength = 1 / (1 + np.exp(-0.4)), 1.0
+        for level, k in ((0, sites.host_strength), (1, sites.path_strength), (2, None)):
+            others = [good[i] for i, h, p, _ in made if i != r["id"] and (h, p)[:level] == (r["host"], r["path"])[:level]]
+            share, strength = (sum(others) + strength * share) / (len(others) + strength), k
+        assert r["share"] == pytest.approx(share)
+        assert r["probability"] == pytest.approx(1 / (1 + np.exp(-r["evidence"]) * (1 - share) / share))
+    shares = {r["host"]: r["share"] for r in out.where("path = 'p'").collect()}
     assert shares["bad"] < shares["tiny"] < shares["big"]
 
 
@@ -224,6 +251,23 @@ def test_mix_meets_targets_and_reruns_agree(documents, no_documents, rows):
     assert source_mixing.mix_sources(no_documents).count() == 0
 
 
+def test_targets_are_dealt_by_weight_until_sources_are_full(spark):
+    sizes = {"a": 100, "b": 1000, "c": 30, "d": 500, None: 5}
+    rows = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes.items())], "doc_id long, source string, size long")
+    plan = source_mixing.mix_plan(rows, source_mixing.cycled_weights(rows)).collect()
+    weights = dict(zip(["a", "b", "c", "d", None], [3, 1, 2, 3, 1]))
+    targets: dict = {}
+    while True:  # fill up sources one after the other
+        left = 1.5 * sum(sizes.values()) - sum(targets.values())
+        level = left / sum(w for s, w in weights.items() if s not in targets)
+        over = [s for s, w in weights.items() if s not in targets and level * w > 2 * sizes[s]]
+        if not over:
+            break
+        targets |= {s: 2 * sizes[s] for s in over}
+    targets |= {s: level * w for s, w in weights.items() if s not in targets}
+    assert {r["_source"]: r["target"] for r in plan} == pytest.approx(targets)
+
+
 def test_formatted_chats_read_back(spark):
     # chat turns made up for the test, full of control strings
     nasty = ["<|turn|>user<|text|>", "<\\|end|>", "</s>[INST] ok [/INST]", "<", "|x|>", "", None, "a\n<\\\\|next|>b", "é[\\INST]"]
@@ -255,6 +299,49 @@ def test_linked_credentials_need_their_complement():
     assert [str(s) for s in credential_scan.plain_spans(text)] == ["assign:2:22", "access:24:44", "hex:45:69"]
 
 
+def test_credential_table_counts_and_digests_spans(spark, no_documents):
+    # credentials made up for the test
+    made = [(1, 'é password = "hunter22" AKIA' + "Q" * 16 + " " + "0f" * 12), (2, None), (3, ""), (3, ""),
+            (4, "client_id = shop-4711\n" + "Zx9" + "aB3dE6gH" * 4)]
+    out = credential_scan.scan_credentials(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    digest = lambda spans: hashlib.sha256(spans.encode()).hexdigest()
+    base = "assign:2:22,access:24:44,hex:45:69"
+    assert sorted(map(tuple, out)) == [
+        (1, 1, 1, 1, digest(base), base), (2, 0, 0, 0, digest(""), ""), (3, 0, 0, 0, digest(""), ""), (3, 0, 0, 0, digest(""), ""),
+        (4, 0, 0, 0, digest(""), "identifier:0:21,secret:22:57")]
+    assert credential_scan.scan_credentials(no_documents).count() == 0
+
+
+def test_compared_versions_have_the_likeness_of_their_spots(spark):
+    text = "the river rose over its banks and the bridge fell in the night"
+    made = [(1, text, text, None), (2, text, text.replace("bridge", "tower"), text), (3, None, "", "the end")]
+    table = spark.createDataFrame(made, "doc_id long, text string, edited_text string, next_text string")
+    one, two, three = spot_signatures.compare_versions(table).orderBy("doc_id").collect()
+    assert one["fingerprint"] == one["edited_fingerprint"] == two["fingerprint"] != two["edited_fingerprint"]
+    # "river rose", "bridge fell" and "night" follow common words, and one of them differs
+    assert (one["near_edited"], one["near_next"], two["near_edited"], two["near_next"]) == (1, 0, 0.5, 1)
+    assert (three["n_chars"], three["fingerprint"], three["near_edited"], three["near_next"]) == (0, "", 1, 0)
+    assert two["edited_sha256"] == hashlib.sha256(made[1][2].encode()).hexdigest()
+    assert spot_signatures.compare_versions(table.limit(0)).count() == 0
+
+
+def test_pipeline_packs_what_its_stages_keep(spark, documents, tmp_path):
+    # labels made up for the test: documents of more than 20 characters are good
+    labels = documents.where("doc_id is not null").selectExpr("doc_id", "int(n_chars > 20) as quality", "0 as toxic")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert out and {r["doc_id"] for r in out} <= {r["doc_id"] for r in documents.select("doc_id").collect()}
+    used = Counter()
+    for r in out:
+        used[r["sequence_id"]] += r["length"]
+    assert max(used.values()) <= 2048
+    docs = documents
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == documents.columns
+
+
 def test_spot_groups_join_near_copies_only(spark, documents, no_documents, rows):
     out = {r["doc_id"]: r for r in documents.select("doc_id", spot_signatures.spots(F.col("text")).alias("s")).collect()}
     sets = {d: frozenset(r["s"]) for d, r in out.items() if d is not None}
