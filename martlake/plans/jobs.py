@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.entities import ORDERS, SECOND_DATABASE, FIRST_DATABASE, UPDATED_AT
+from martlake.operators import cities
 from martlake.operators.history import change_history
 from martlake.plans import daily, extracts
 from martlake.plans.checks import model_checks
 from martlake.plans.models import Models, dim_calendar_for
 from martlake.plans.reports import business as R
-from martlake.plans.reports import connections
+from martlake.plans.reports import connections, operations
 from martlake.sources.jdbc import extract_window
 from martlake.sources.tables import read_table
 from martlake.sources.warehouse import Warehouse
@@ -187,6 +188,26 @@ def lead_funnel_by_origin(spark: SparkSession, root: str) -> DataFrame:
         *(read_table(spark, root, t) for t in ("leads_qualified", "leads_closed", "order_items")))
 
 
+def seller_monthly_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's monthly sales, cancellations, late dispatch and ratings."""
+    return operations.seller_monthly_scorecard(*(read_table(spark, root, t) for t in ("order_items", "shop_orders", "order_reviews")))
+
+
+def installment_receivables(spark: SparkSession, root: str) -> DataFrame:
+    """The money that falls due in each month when payments are collected in installments."""
+    return operations.installment_receivables(read_table(spark, root, "order_payments"), read_table(spark, root, "shop_orders"))
+
+
+def complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    """The words that set bad reviews apart from good ones, by product category."""
+    return operations.complaint_words(*(read_table(spark, root, t) for t in ("order_reviews", "order_items", "products")))
+
+
+def standardize_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and sellers with one agreed spelling of their city."""
+    return cities.standardize_cities(*(read_table(spark, root, t) for t in ("customers", "sellers", "geolocation")))
+
+
 # -- models, stored as tables ---------------------------------------------------
 
 
