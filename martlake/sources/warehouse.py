@@ -7,6 +7,7 @@ Layout under one root folder::
     quarantine/<table>/dt=YYYY-MM-DD/  rows of a run date that no merge can take
     failed_runs/<table>/run=.../       the date and error of a run that failed to merge
     tables/<database>/<table>/v-...    versions of catalog tables
+    partitioned/<database>/<table>/    tables whose partitions are replaced one by one
 
 Stage tables point at the day's snapshot folder, so replacing a stage copies
 nothing. Landing, mart and feed tables are catalog tables over Parquet; a
@@ -213,6 +214,21 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(f"{db}.{table}", path=path, source="parquet", schema=df.schema)
 
+    def partitioned_table(self, db: str, table: str, schema: str, partition: str) -> str:
+        """The name of a table whose partitions are replaced one by one, created if absent.
+
+        An insert with ``overwrite`` replaces only the partitions that it writes. What an earlier session stored is found again.
+        """
+        name, folder = self.table_name(db, table), f"partitioned/{db}/{table}"
+        if not self.spark.catalog.tableExists(f"{db}.{table}"):
+            self.ensure_database(db)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+                f"PARTITIONED BY ({partition}) LOCATION '{self.root}/{folder}'")
+            if self._folder(folder)[2]:
+                self.spark.sql(f"MSCK REPAIR TABLE {name}")
+        return name
+
     def expire_versions(self, db: str, table: str, keep: int = 2) -> int:
         """Remove all but the newest ``keep`` versions that this object wrote; returns how many went.
 

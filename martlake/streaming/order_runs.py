@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,12 @@ def applied_run(wh: Warehouse, table: str) -> _dt.date | None:
     return _dt.date.fromisoformat(tag[2]) if tag else None
 
 
-def apply_runs(wh: Warehouse, table: str, ent: Entity, stream: str):
-    """The function that merges one micro-batch; ``stream`` tells streams with the same batch numbers apart."""
+def apply_runs(wh: Warehouse, table: str, ent: Entity, stream: str, after_run: Callable[[_dt.date], object] | None = None):
+    """The function that merges one micro-batch; ``stream`` tells streams with the same batch numbers apart.
+
+    ``after_run`` is called with the date of each applied run. It must bear being repeated: a replay calls it again
+    for the last run applied, after which it may have been stopped.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = _tag(wh, table)
@@ -53,6 +58,8 @@ def apply_runs(wh: Warehouse, table: str, ent: Entity, stream: str):
         try:
             days = [r["dt"] for r in batch.select("dt").distinct().orderBy("dt").collect()]
             for day in days:
+                if day.isoformat() == done and after_run:
+                    after_run(day)
                 if day.isoformat() > done:
                     run = batch.where(F.col("dt") == F.lit(day)).drop("dt")
                     name = f"{stream}_{batch_id}_{day.isoformat()}"
@@ -61,6 +68,9 @@ def apply_runs(wh: Warehouse, table: str, ent: Entity, stream: str):
                     except MergeConflictError as exc:
                         log.warning("run %s of %s failed: %s", day, table, exc)
                         wh.report_failed_run(table, name, day, str(exc))
+                    else:
+                        if after_run:
+                            after_run(day)
         finally:
             batch.unpersist()
 
@@ -74,12 +84,16 @@ def start_run_upserts(
     checkpoint_location: str,
     ent: Entity = ORDERS,
     available_now: bool = True,
+    after_run: Callable[[_dt.date], object] | None = None,
 ) -> StreamingQuery:
-    """Start the stream that merges each run found under ``runs_path`` into ``table``'s landing."""
+    """Start the stream that merges each run found under ``runs_path`` into ``table``'s landing.
+
+    ``after_run`` can bring other tables up to date after each run; see :func:`apply_runs`.
+    """
     schema = T.StructType(list(ent.schema.fields) + [T.StructField("dt", T.DateType(), True)])
     runs = wh.spark.readStream.schema(schema).parquet(runs_path)
     writer = (
-        runs.writeStream.foreachBatch(apply_runs(wh, table, ent, f"{zlib.crc32(checkpoint_location.encode()):08x}"))
+        runs.writeStream.foreachBatch(apply_runs(wh, table, ent, f"{zlib.crc32(checkpoint_location.encode()):08x}", after_run))
         .option("checkpointLocation", checkpoint_location)
         .queryName(f"runs_into_{table}")
     )
