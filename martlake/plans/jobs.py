@@ -18,6 +18,7 @@ from martlake.plans.checks import model_checks
 from martlake.plans.models import Models, dim_calendar_for
 from martlake.plans.reports import business as R
 from martlake.plans.reports import connections, operations
+from martlake.plans.review_risk import PipelineModel, fit_review_risk, review_risk
 from martlake.sources.jdbc import extract_window
 from martlake.sources.tables import read_table
 from martlake.sources.warehouse import Warehouse
@@ -268,6 +269,14 @@ def order_change_history(spark: SparkSession, root: str) -> DataFrame:
         landed.unionByName(runs), ORDERS.keys, ORDERS.merge_columns, UPDATED_AT))
 
 
+def predict_bad_reviews(spark: SparkSession, root: str, split: str = "2025-05-01 00:00:00") -> DataFrame:
+    """The chance of a bad review for delivered orders bought since ``split``, by a stored model of the earlier ones."""
+    orders, items, reviews = (read_table(spark, root, t) for t in ("shop_orders", "order_items", "order_reviews"))
+    path = f"{Warehouse.create(spark).root}/models/bad_reviews"
+    fit_review_risk(orders, items, reviews, before=split).write().save(path)
+    return review_risk(PipelineModel.load(path), orders, items, since=split)
+
+
 # -- checks ------------------------------------------------------------------------
 
 

@@ -164,6 +164,11 @@ class Warehouse:
         fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs, path, fs.exists(path)
 
+    def stored_names(self, name: str) -> list[str]:
+        """The names of the folders in a folder under the root, in order; none if it doesn't exist."""
+        fs, path, found = self._folder(name)
+        return sorted(f.getPath().getName() for f in fs.listStatus(path) if f.isDirectory()) if found else []
+
     def _restore(self, db: str, table: str) -> bool:
         fs, path, found = self._folder(f"tables/{db}/{table}")
         if not found:
