@@ -33,8 +33,8 @@ from pyspark.sql import types as T
 
 from martlake.llm.texts import add_columns, byte_characters, encoded, stored
 
-HELD_WORDS = 200_000
-TEXT_BYTES = 2 * 1024 * 1024  # at a time, as ids take several times the room of their text
+HELD_WORDS = 100_000
+TEXT_BYTES = 1024 * 1024  # at a time, as ids take several times the room of their text
 BLOCK_CHARS = 5_000
 PAIR = 1 << 32
 FIRST = " ."  # opens every block, so that all its words follow another one
