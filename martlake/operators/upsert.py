@@ -12,11 +12,12 @@ Rules kept:
    target row matched by two or more source rows is an error.
 6. Repeated target rows matched by one source row are all updated.
 
-One plan serves every size. The target streams through a left join with the
-source, whose side Spark broadcasts when its measured size allows; otherwise
-both are shuffled by key and adaptive execution can split a key that repeats
-in either. Only target keys that the source mentions are then joined back to
-the source, to tell inserts from updates and to find conflicts.
+One plan serves every size. A small filter of the source's keys first sets aside the target rows that the
+source doesn't mention, and they stay where they are. Of a matched target row only the key and the unlisted
+columns are needed, as the rest comes from the source, so whole target rows are shuffled only where the filter
+may be wrong. Spark broadcasts the source when its measured size allows; otherwise the joins shuffle by key and
+adaptive execution can split a key that repeats in either. The target keys that the source mentions are
+joined back to the source, to tell inserts from updates and to find conflicts.
 
 Rows with a NULL key component match nothing on either side, so they skip the
 joins and are appended. The conflict test of rule 5 is a branch of the result
@@ -32,12 +33,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.functions import all_not_null
+from martlake.operators.key_filter import mark_likely
 
 CONFLICT_MESSAGE = "upsert conflict: a target row matches more than one source row"
 
 _S = "__src_"
 _IN_T = "__in_target"
-_IN_S = "__in_source"
+_LIKELY = "__likely"
 _N = "__source_rows"
 
 
@@ -70,18 +72,20 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: S
     complete = all_not_null(keys)
     matchable = target.where(complete)
     named = src.where(complete).select(*[F.col(c).alias(_S + c) for c in keys + columns])
-    updated = (
-        matchable.join(named.withColumn(_IN_S, F.lit(True)), [matchable[k] == named[_S + k] for k in keys], "left")
-        .select(*[
-            (F.when(F.col(_IN_S).isNotNull(), F.col(_S + f.name)).otherwise(F.col(f.name))
-             if f.name in columns else F.col(f.name)).cast(f.dataType).alias(f.name)
-            for f in target.schema.fields
-        ])
-    )
-    mentioned = (
-        matchable.select(*[F.col(k).alias(_S + k) for k in keys])
-        .join(named.select(*skeys), skeys, "left_semi").distinct().withColumn(_IN_T, F.lit(True))
+    mentions = named.select(*skeys)
+    marked = mark_likely(matchable, src.where(complete).select(*keys), keys, _LIKELY)
+    near = marked.where(_LIKELY).drop(_LIKELY)
+    own = [f.name for f in target.schema.fields if f.name not in columns]
+    updated = near.select(*own).join(named, [near[k] == named[_S + k] for k in keys]).select(*[
+        F.col(_S + f.name if f.name in columns else f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields
+    ])
+    near_keys = near.select(*[F.col(k).alias(_S + k) for k in keys])
+    missed = near_keys.join(mentions, skeys, "left_anti").select(*[F.col(_S + k).alias(k) for k in keys])
+    unmentioned = (
+        mark_likely(near, missed, keys, _LIKELY).where(_LIKELY).drop(_LIKELY)
+        .join(mentions, [F.col(k) == F.col(_S + k) for k in keys], "left_anti")
     )
+    mentioned = near_keys.join(mentions, skeys, "left_semi").distinct().withColumn(_IN_T, F.lit(True))
     placed = named.join(mentioned, skeys, "left")
     inserts = placed.where(F.col(_IN_T).isNull()).select(*_as_insert(target, keys, columns, _S))
     conflicts = (
@@ -91,7 +95,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: S
     )
     never_match = src.where(~complete).select(*_as_insert(target, keys, columns, ""))
     return (
-        updated.unionByName(target.where(~complete)).unionByName(inserts)
+        updated.unionByName(unmentioned).unionByName(marked.where(~F.col(_LIKELY)).drop(_LIKELY))
+        .unionByName(target.where(~complete)).unionByName(inserts)
         .unionByName(never_match).unionByName(conflicts)
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -201,16 +202,31 @@ def load_mergeable(wh: Warehouse, table: str, source: DataFrame, ds: str | _dt.d
     wh.write_snapshot(source, table, ds)
     extract = wh.load_stage(table, ds)
     created = wh.ensure_landing(table, extract)
-    scratch_root(wh.spark)  # the distinct rows are written once, as several steps read them
-    rows = extract.distinct().checkpoint()
-    keyed = rows.where(all_not_null(keys))
-    shared = keyed.groupBy(*keys).count().where("count > 1").select(*keys)
-    bad = rows.where(~all_not_null(keys)).unionByName(keyed.join(shared, keys, "left_semi"))
-    path = wh.quarantine_path(table, ds)
-    bad.select(*extract.columns).write.mode("overwrite").parquet(path)
-    wh.upsert(table, keyed.join(shared, keys, "left_anti"), keys, ent.merge_columns, target_empty=True if created else None)
-    found = extract.count()
-    return table, found, found - rows.count(), wh.spark.read.parquet(path).count(), wh.landing(table).count()
+    scratch = scratch_root(wh.spark)  # the doubtful rows are written once, as several steps read them
+    complete, key = all_not_null(keys), F.xxhash64(*keys)
+    # Most keys occur once. Their hashes tell, so that only the other rows are compared as a whole.
+    repeated = extract.where(complete).groupBy(key.alias("__key")).agg(F.count("*").alias("__n")).where("__n > 1").select("__key").persist()
+    try:
+        repeated.count()  # now Spark knows how small it is
+        keyed = extract.where(complete)
+        once = keyed.join(repeated, key == F.col("__key"), "left_anti")
+        doubtful = extract.where(~complete).unionByName(keyed.join(repeated, key == F.col("__key"), "left_semi"))
+        rows = doubtful.groupBy(*extract.columns).agg((F.count("*") - 1).alias("__repeats")).checkpoint()
+        whole = rows.where(complete).drop("__repeats")
+        shared = whole.groupBy(*keys).agg(F.count("*").alias("__n")).where("__n > 1").select(*keys)
+        bad = rows.where(~complete).drop("__repeats").unionByName(whole.join(shared, keys, "left_semi"))
+        path = wh.quarantine_path(table, ds)
+        bad.select(*extract.columns).write.mode("overwrite").parquet(path)
+        good = once.unionByName(whole.join(shared, keys, "left_anti"))
+        if not created:  # a merge reads its source several times, and Spark shares the shuffles of a plain scan
+            chosen = f"{scratch}/mergeable-{uuid.uuid4().hex}"
+            good.write.parquet(chosen)
+            good = wh.spark.read.parquet(chosen)
+        wh.upsert(table, good, keys, ent.merge_columns, target_empty=True if created else None)
+    finally:
+        repeated.unpersist()
+    dropped = rows.agg(F.coalesce(F.sum("__repeats"), F.lit(0))).first()[0]
+    return table, extract.count(), dropped, wh.spark.read.parquet(path).count(), wh.landing(table).count()
 
 
 def ingest_with_quarantine(
