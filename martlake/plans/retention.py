@@ -8,10 +8,12 @@ everything is done. After a stop they are still there, and :func:`delete_ids` ca
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.operators.key_filter import mark_likely
 from martlake.plans.daily import FEED_SCHEMAS, read_feed_csv
 from martlake.sources.warehouse import Warehouse
 
@@ -33,12 +35,20 @@ def inactive_ids(customers: DataFrame, orders: DataFrame, cutoff: str) -> dict[s
 
 
 def _without(rows: DataFrame, ids: dict[str, DataFrame]) -> DataFrame:
-    """The rows that hold none of the ids. NULL ids match nothing."""
-    kept = rows
-    for column, gone in ids.items():
-        if column in rows.columns:
-            kept = kept.join(gone, column, "left_anti")
-    return kept.select(*rows.columns)
+    """The rows that hold none of the ids. NULL ids match nothing.
+
+    Rows that a small filter of the ids clears stay where they are; only the others are shuffled and joined.
+    """
+    columns = [c for c in ids if c in rows.columns]
+    marks = {c: f"__{c}_gone" for c in columns}
+    marked = rows
+    for column, mark in marks.items():
+        marked = mark_likely(marked, ids[column], [column], mark)
+    likely = reduce(lambda a, b: a | b, [F.col(m) for m in marks.values()])
+    kept = marked.where(likely)
+    for column in columns:
+        kept = kept.join(ids[column], column, "left_anti")
+    return kept.select(*rows.columns).unionByName(marked.where(~likely).select(*rows.columns))
 
 
 def delete_ids(wh: Warehouse, ids_path: str) -> DataFrame:
