@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions import category_or_unknown, line_total, month_label
 from martlake.functions.expressions import LINE_TOTAL_TYPE
+from martlake.operators.key_filter import mark_likely
 from martlake.sources.warehouse import Warehouse
 
 TABLE = "sales_by_month"
@@ -43,6 +44,11 @@ def _fingerprints(orders: DataFrame) -> DataFrame:
         F.concat_ws(":", F.count("*"), F.sum(row)).alias("landed"))
 
 
+def _likely(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` isn't in ``wanted``, so that a join shuffles fewer."""
+    return mark_likely(rows, wanted, [column], "__likely").where("__likely").drop("__likely")
+
+
 def refresh_sales_mart(
     wh: Warehouse, orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame,
     run: str | _dt.date | None = None,
@@ -61,14 +67,17 @@ def refresh_sales_mart(
         return []
     months = wh.spark.createDataFrame(rows, "changed_month string, landed string")
     same_month = F.col("changed_month").eqNullSafe(F.col("month"))
-    placed = orders.select("order_id", "customer_id", month_label("order_purchase_timestamp").alias("month"))
+    placed = orders.select("order_id", "customer_id", month_label("order_purchase_timestamp").alias("month")).join(
+        F.broadcast(months), same_month, "left_semi")
+    sold = (
+        _likely(items.select("order_id", "product_id", line_total().alias("amount")), placed, "order_id")
+        .join(products.select("product_id", category_or_unknown().alias("product_category_name")), "product_id"))
+    group = ("month", "customer_state", "product_category_name")
     sales = (
-        placed.join(F.broadcast(months), same_month, "left_semi")
-        .join(items.select("order_id", "product_id", line_total().alias("amount")), "order_id")
-        .join(customers.select("customer_id", "customer_state"), "customer_id")
-        .join(products.select("product_id", category_or_unknown().alias("product_category_name")), "product_id")
-        .groupBy("month", "customer_state", "product_category_name")
-        .agg(F.count_distinct("order_id").alias("orders"), F.count("*").alias("items"), F.sum("amount").alias("revenue")))
+        placed.join(_likely(customers.select("customer_id", "customer_state"), placed, "customer_id"), "customer_id")
+        .join(sold, "order_id")
+        .groupBy("order_id", *group).agg(F.count("*").alias("items"), F.sum("amount").alias("revenue"))  # where the join left them
+        .groupBy(*group).agg(F.count("*").alias("orders"), F.sum("items").alias("items"), F.sum("revenue").alias("revenue")))
     day = None if run is None else str(run)
     months.join(sales, same_month, "left").select(
         "customer_state", "product_category_name", F.coalesce("orders", F.lit(0)), F.coalesce("items", F.lit(0)),
