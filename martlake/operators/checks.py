@@ -36,12 +36,18 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
     """Non-NULL child values missing from ``parent.field``: ``key_value, child_rows``.
 
     The child is counted per value before the anti join, so only one row per
-    distinct value is shuffled against the parent's distinct keys.
+    distinct value is shuffled against the parent's distinct keys. The parent is
+    counted as in :func:`check_unique`, so Spark shuffles its keys once when one job runs both.
     """
     counted = (
         child.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("key_value"))
         .agg(F.count(F.lit(1)).alias("child_rows"))
     )
-    parents = parent.where(F.col(field).isNotNull()).select(F.col(field).alias("key_value")).distinct()
+    parents = (
+        parent.where(F.col(field).isNotNull())
+        .groupBy(F.col(field).alias("key_value"))
+        .agg(F.count(F.lit(1)).alias("parent_rows"))
+        .where(F.col("parent_rows") > 0)
+    )
     return counted.join(parents, on="key_value", how="left_anti")

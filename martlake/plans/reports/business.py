@@ -116,18 +116,26 @@ def customer_dimension_rows(stg_customers: DataFrame, stg_geolocation: DataFrame
 def highest_ltv_from_weights(
     fact_order_items: DataFrame, fact_orders: DataFrame, people: DataFrame
 ) -> DataFrame:
-    """``highest_ltv_customer`` given the dimension's rows per (customer id, person) as ``dim_rows``."""
+    """``highest_ltv_customer`` given the dimension's rows per (customer id, person) as ``dim_rows``.
+
+    Orders of unknown customers are left out after the sums, not by the join. So the orders are read and shuffled
+    as in ``top_customers``, and a job with both reports does that once.
+    """
     per_order = fact_orders.select("order_id", "customer_id").join(
         order_totals(fact_order_items), "order_id"
     )
-    joined = per_order.join(people, "customer_id")
+    joined = per_order.join(people, "customer_id", "left")
+    known = F.col("dim_rows").isNotNull()
     value = F.col("order_total") * F.col("dim_rows").cast("decimal(20,0)")
     return (
         joined.groupBy("customer_unique_id")
         .agg(
             F.sum(value).cast(LINE_TOTAL_TYPE).alias("ltv"),
-            F.count_distinct("order_id").alias("total_orders"),
+            F.count_distinct(F.when(known, F.col("order_id"))).alias("total_orders"),
+            F.count("dim_rows").alias("matches"),
         )
+        .where(F.col("matches") > 0)
+        .select("customer_unique_id", "ltv", "total_orders")
         .orderBy(F.desc("ltv"), F.asc("customer_unique_id"))
         .limit(1)
     )
@@ -247,12 +255,15 @@ def _items_with_delivery(fact_orders: DataFrame, fact_order_items: DataFrame) ->
 def avg_delivery_by_category(
     fact_orders: DataFrame, fact_order_items: DataFrame, dim_products: DataFrame
 ) -> DataFrame:
-    """Mean delivery days per category, weighted by item, fastest first (NULL first)."""
-    pairs = _items_with_delivery(fact_orders, fact_order_items)
-    known = F.col("delivery_days").isNotNull()
-    per_product = pairs.groupBy("product_id").agg(
-        F.sum(F.col("delivery_days") * F.col("items")).alias("day_sum"),
-        F.sum(F.when(known, F.col("items")).otherwise(F.lit(0))).alias("day_n"),
+    """Mean delivery days per category, weighted by item, fastest first (NULL first).
+
+    Order rows are reduced to one sum per order id, so they are shuffled once.
+    """
+    days = fact_orders.groupBy("order_id").agg(
+        F.sum("delivery_days").alias("day_sum"), F.count("delivery_days").alias("day_n")
+    )
+    per_product = fact_order_items.select("order_id", "product_id").join(days, "order_id").groupBy("product_id").agg(
+        F.sum("day_sum").alias("day_sum"), F.sum("day_n").alias("day_n")
     )
     joined = per_product.join(_product_categories(dim_products), "product_id")
     return (

@@ -13,7 +13,8 @@ Stage tables point at the day's snapshot folder, so replacing a stage copies
 nothing. Landing, mart and feed tables are catalog tables over Parquet; a
 rebuild or an upsert writes a new version folder and then points the table
 at it. A job that fails while writing leaves the table as it was, and a
-table is never overwritten while a query reads it. A session whose catalog
+table is never overwritten while a query reads it. Snapshots and versions are
+compressed with ``COMPRESSION``, as each is written once and rows are mostly long ids. A session whose catalog
 does not know a table finds its newest complete version under the root.
 """
 
@@ -33,6 +34,10 @@ from pyspark.sql import types as T
 from martlake.operators.upsert import CONFLICT_MESSAGE, insert_all, upsert
 
 
+# Parquet's default leaves ids in hexadecimal digits at their full length; this takes about half of it.
+COMPRESSION = "zstd"
+
+
 class MergeConflictError(RuntimeError):
     """A landing row matched more than one source row; the landing table is unchanged."""
 
@@ -119,7 +124,7 @@ class Warehouse:
     def write_snapshot(self, df: DataFrame, table: str, ds: str | _dt.date) -> str:
         """Write ``df`` as the snapshot of ``ds``; a rerun replaces that date's folder only."""
         path = self.snapshot_path(table, ds)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
         return path
 
     def read_snapshots(
@@ -198,7 +203,7 @@ class Warehouse:
         """
         self.ensure_database(db)
         path = self._version_path(db, table, tag)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         self._written.setdefault((db, table), []).append(path)
         self._point(db, table, path, df)
         for view, (make, tables) in list(self._views.items()):

@@ -36,6 +36,18 @@ def test_on_time_with_no_orders_is_one_row(spark):
     assert [tuple(r) for r in R.avg_orders_per_customer(empty).collect()] == [(None,)]
 
 
+def test_lifetime_value_leaves_out_orders_of_unknown_customers(spark):
+    orders = spark.createDataFrame(
+        [("o1", "c1"), ("o2", "gone"), ("o3", None), ("o4", "c2")], "order_id string, customer_id string")
+    items = spark.createDataFrame(
+        [("o1", 5), ("o2", 90), ("o3", 70), ("o4", 8)], "order_id string, line_total int"
+    ).withColumn("line_total", F.col("line_total").cast("decimal(18,2)"))
+    people = spark.createDataFrame(
+        [("c1", "u1"), ("c2", None), ("c2", None)], "customer_id string, customer_unique_id string")
+    assert [tuple(r) for r in R.highest_ltv_customer(items, orders, people).collect()] == [(None, 16, 1)]
+    assert R.highest_ltv_customer(items, orders, people.limit(0)).collect() == []
+
+
 def test_key_checks_on_repeats_and_nulls(spark):
     keys = spark.createDataFrame([("a",), ("a",), ("a",), (None,), (None,)], "k string")
     assert check_not_null(keys, "k").count() == 2
